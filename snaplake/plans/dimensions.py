@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snaplake.operators.latest import latest_batch
 from snaplake.plans.quotes import load_quotes
+from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_history
 
 ATTRIBUTES = ["name", "symbol", "platform_id"]
@@ -180,7 +181,13 @@ def platform_hosting_depth(general: DataFrame, checkpoint: bool = True,
     is cut with ``checkpoint()`` after each round. A host carrying many tokens is a skewed join
     key on the left side only; adaptive execution splits that partition.
     """
-    nodes = _latest_asset_rows(general).select("id", F.col("platform_id").alias("host"))
+    latest = latest_batch(general, "ins_date")
+    order = F.struct(F.col("last_updated").isNull().alias("a"),
+                     (-F.unix_micros("last_updated")).alias("b"),
+                     F.col("platform_id").isNull().alias("c"),
+                     F.col("platform_id").alias("host"))
+    nodes = latest.groupBy("id").agg(F.min(order).alias("__r")).select(
+        "id", F.col("__r.host").alias("host"))
     ids = nodes.select("id")
     # A host absent from the latest load is a root of its own.
     hosts_known = nodes.join(ids.withColumnRenamed("id", "host"), "host", "left_semi")
@@ -192,7 +199,7 @@ def platform_hosting_depth(general: DataFrame, checkpoint: bool = True,
     # done: anc is the root (either the asset itself, or a host outside the load).
     unresolved = None
     for _ in range(max_rounds):
-        state = state.checkpoint() if checkpoint else state.cache()
+        state = cut_lineage(state) if checkpoint else state.cache()
         count = state.where(~F.col("done")).count()
         if count == 0 or count == unresolved:
             break
@@ -294,3 +301,106 @@ def run_supply_consistency_check(spark, root):
 
 def run_market_cap_consistency_check(spark, root):
     return market_cap_consistency_check(_g(spark, root), read_history(spark, root, "quote"))
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# --------------------------------------------------------------------------------------------
+
+# One row per (id, load date): newest last_updated (NULL last), then smallest trimmed name.
+LOAD_ROWS_SQL = """
+SELECT id, ins_date, name, symbol, platform_id FROM (
+  SELECT id, ins_date, trim(name) AS name, upper(trim(symbol)) AS symbol, platform_id,
+         row_number() OVER (PARTITION BY id, ins_date
+                            ORDER BY last_updated DESC NULLS LAST, trim(name) ASC,
+                                     upper(trim(symbol)) ASC, platform_id ASC NULLS FIRST) AS rn
+  FROM asset_history)
+WHERE rn = 1
+"""
+
+ASSET_DIMENSION_SCD2_SQL = f"""
+WITH f AS (
+  SELECT *, CASE WHEN name IS NOT DISTINCT FROM lag(name) OVER w
+                  AND symbol IS NOT DISTINCT FROM lag(symbol) OVER w
+                  AND platform_id IS NOT DISTINCT FROM lag(platform_id) OVER w
+                 THEN 0 ELSE 1 END AS is_new
+  FROM ({LOAD_ROWS_SQL}) WINDOW w AS (PARTITION BY id ORDER BY ins_date)),
+v AS (SELECT *, CAST(sum(is_new) OVER (PARTITION BY id ORDER BY ins_date
+                                       ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM f),
+s AS (SELECT id, version, arg_min(name, ins_date) AS name, arg_min(symbol, ins_date) AS symbol,
+             arg_min(platform_id, ins_date) AS platform_id, min(ins_date) AS valid_from
+      FROM v GROUP BY id, version)
+SELECT id, version, name, symbol, platform_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY version) IS NULL AS is_current
+FROM s
+"""
+
+ASSET_RENAMES_SQL = f"""
+SELECT id, valid_from AS change_date, old_name, name AS new_name, old_symbol, symbol AS new_symbol
+FROM (SELECT *, lag(name) OVER w AS old_name, lag(symbol) OVER w AS old_symbol,
+             lag(version) OVER w AS pv
+      FROM ({ASSET_DIMENSION_SCD2_SQL}) WINDOW w AS (PARTITION BY id ORDER BY version))
+WHERE pv IS NOT NULL
+  AND NOT (name IS NOT DISTINCT FROM old_name AND symbol IS NOT DISTINCT FROM old_symbol)
+"""
+
+ASSET_DIMENSION_UPSERT_SQL = f"""
+WITH r AS ({LOAD_ROWS_SQL}),
+latest AS (SELECT max(ins_date) AS d FROM asset_history),
+prior AS (SELECT id, arg_max(name, ins_date) AS name, arg_max(symbol, ins_date) AS symbol,
+                 arg_max(platform_id, ins_date) AS platform_id, min(ins_date) AS first_seen,
+                 max(ins_date) AS last_seen
+          FROM r WHERE ins_date < (SELECT d FROM latest) GROUP BY id),
+cur AS (SELECT * FROM r WHERE ins_date = (SELECT d FROM latest))
+SELECT coalesce(p.id, c.id) AS id,
+       CASE WHEN c.id IS NOT NULL THEN c.name ELSE p.name END AS name,
+       CASE WHEN c.id IS NOT NULL THEN c.symbol ELSE p.symbol END AS symbol,
+       CASE WHEN c.id IS NOT NULL THEN c.platform_id ELSE p.platform_id END AS platform_id,
+       coalesce(p.first_seen, c.ins_date) AS first_seen,
+       coalesce(c.ins_date, p.last_seen) AS last_seen,
+       CASE WHEN p.id IS NULL THEN 'insert' WHEN c.id IS NULL THEN 'absent'
+            WHEN p.name IS NOT DISTINCT FROM c.name AND p.symbol IS NOT DISTINCT FROM c.symbol
+             AND p.platform_id IS NOT DISTINCT FROM c.platform_id THEN 'unchanged'
+            ELSE 'update' END AS action
+FROM prior p FULL OUTER JOIN cur c ON p.id = c.id
+"""
+
+SYMBOL_COLLISIONS_SQL = """
+SELECT symbol, count(*) AS n_assets, list_sort(list(id)) AS ids FROM (
+  SELECT DISTINCT upper(trim(symbol)) AS symbol, id FROM asset_history
+  WHERE ins_date = (SELECT max(ins_date) FROM asset_history))
+GROUP BY symbol HAVING count(*) >= 2
+"""
+
+PLATFORM_TOKEN_COUNTS_SQL = """
+WITH l AS (SELECT * FROM asset_history WHERE ins_date = (SELECT max(ins_date) FROM asset_history)),
+h AS (SELECT id, trim(name) AS host_name, cmc_rank AS host_rank FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_updated DESC NULLS LAST,
+                                     trim(name), platform_id NULLS FIRST, cmc_rank NULLS FIRST)
+                    AS rn FROM l) WHERE rn = 1)
+SELECT t.platform_id, t.tokens, h.host_name, h.host_rank
+FROM (SELECT platform_id, count(DISTINCT id) AS tokens FROM l
+      WHERE platform_id IS NOT NULL GROUP BY platform_id) t
+LEFT JOIN h ON h.id = t.platform_id
+"""
+
+TAG_COUNTS_SQL = """
+SELECT tag, count(*) AS n_assets FROM (
+  SELECT DISTINCT id, lower(trim(tag)) AS tag
+  FROM (SELECT id, unnest(tags) AS tag FROM asset_history
+        WHERE ins_date = (SELECT max(ins_date) FROM asset_history))
+  WHERE tag IS NOT NULL AND lower(trim(tag)) <> '')
+GROUP BY tag
+"""
+
+SUPPLY_CONSISTENCY_CHECK_SQL = """
+SELECT DISTINCT id, ins_date, circulating_supply, total_supply, max_value, issue FROM (
+  SELECT id, ins_date, circulating_supply, total_supply, max_value,
+         CASE WHEN circulating_supply < 0 OR total_supply < 0 OR max_value < 0 THEN 'negative'
+              WHEN circulating_supply > total_supply THEN 'above_total'
+              WHEN max_value IS NOT NULL AND circulating_supply > max_value THEN 'above_max'
+         END AS issue
+  FROM (SELECT *, TRY_CAST(max_supply AS DOUBLE) AS max_value FROM asset_history))
+WHERE issue IS NOT NULL
+"""

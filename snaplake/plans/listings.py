@@ -120,3 +120,64 @@ def run_listing_gaps(spark, root):
 
 def run_cohort_survival(spark, root):
     return cohort_survival(_g(spark, root))
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# --------------------------------------------------------------------------------------------
+
+RANKED_LOAD_ROWS_SQL = """
+SELECT id, ins_date, min(cmc_rank) AS cmc_rank FROM asset_history
+WHERE cmc_rank IS NOT NULL GROUP BY id, ins_date
+"""
+
+RANK_CHANGES_SQL = f"""
+SELECT id, ins_date, prev_ins_date, cmc_rank, prev_rank, prev_rank - cmc_rank AS rank_change
+FROM (SELECT id, ins_date, cmc_rank,
+             lag(ins_date) OVER (PARTITION BY id ORDER BY ins_date) AS prev_ins_date,
+             lag(cmc_rank) OVER (PARTITION BY id ORDER BY ins_date) AS prev_rank
+      FROM ({RANKED_LOAD_ROWS_SQL}))
+WHERE prev_ins_date IS NOT NULL
+"""
+
+TOP_LISTING_MEMBERSHIP_SQL = f"""
+SELECT id, count(DISTINCT ins_date) AS days_in_top, min(ins_date) AS first_top_date,
+       max(ins_date) AS last_top_date, min(cmc_rank) AS best_rank
+FROM ({RANKED_LOAD_ROWS_SQL}) WHERE cmc_rank <= 100 GROUP BY id
+"""
+
+NEW_LISTINGS_SQL = """
+SELECT id, min(ins_date) AS first_seen, max(ins_date) AS last_seen,
+       count(DISTINCT ins_date) AS loads, min(date_added) AS date_added_min
+FROM asset_history GROUP BY id
+HAVING min(ins_date) > (SELECT min(ins_date) FROM asset_history)
+"""
+
+DELISTED_ASSETS_SQL = """
+SELECT id, max(ins_date) AS last_seen, count(DISTINCT ins_date) AS loads,
+       CAST((SELECT max(ins_date) FROM asset_history) - max(ins_date) AS INTEGER) AS days_missing
+FROM asset_history GROUP BY id
+HAVING max(ins_date) < (SELECT max(ins_date) FROM asset_history)
+"""
+
+LISTING_GAPS_SQL = """
+WITH d AS (SELECT ins_date, row_number() OVER (ORDER BY ins_date) AS i
+           FROM (SELECT DISTINCT ins_date FROM asset_history)),
+p AS (SELECT DISTINCT a.id, d.i FROM asset_history a JOIN d USING (ins_date)),
+r AS (SELECT id, i, lag(i) OVER (PARTITION BY id ORDER BY i) AS prev FROM p)
+SELECT r.id, ds.ins_date AS gap_start, de.ins_date AS gap_end,
+       CAST(r.i - r.prev - 1 AS BIGINT) AS missing_loads
+FROM r JOIN d ds ON ds.i = r.prev + 1 JOIN d de ON de.i = r.i - 1
+WHERE r.i - r.prev > 1
+"""
+
+COHORT_SURVIVAL_SQL = """
+WITH per_id AS (
+  SELECT id, min(date_added) AS added,
+         bool_or(ins_date = (SELECT max(ins_date) FROM asset_history)) AS listed
+  FROM asset_history GROUP BY id)
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', added) AS DATE)) AS DATE) AS cohort_month,
+       count(*) AS assets, count(*) FILTER (WHERE listed) AS still_listed,
+       count(*) FILTER (WHERE listed) / count(*) AS survival
+FROM per_id WHERE added IS NOT NULL GROUP BY 1
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from snaplake.functions.timestamps import utc_date, utc_hour_start, utc_month_start
 from snaplake.operators.latest import latest_batch
 from snaplake.operators.topk import top_k
+from snaplake.plans.models import QUOTE_REST_SQL, QUOTE_SERIES_SQL, tie_break_sql
 from snaplake.plans.quotes import (
     SQRT_YEAR,
     daily_close,
@@ -386,3 +387,213 @@ def run_stale_quotes(spark, root):
 
 def run_percent_change_reconciliation(spark, root):
     return percent_change_reconciliation(_q(spark, root))
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# --------------------------------------------------------------------------------------------
+
+UTC_DAY_SQL = "CAST(timezone('UTC', last_updated) AS DATE)"
+
+# One quote per (asset, load date): newest quote time, then greatest price.
+LOAD_QUOTES_SQL = f"""
+SELECT {QUOTE_REST_SQL} FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY quote_id, ins_date
+      ORDER BY last_updated DESC NULLS LAST, price DESC NULLS LAST,
+               {tie_break_sql(["quote_id", "ins_date", "last_updated", "price"])}) AS rn
+  FROM quote_history)
+WHERE rn = 1
+"""
+
+DAILY_CLOSE_SQL = f"""
+SELECT quote_id, {UTC_DAY_SQL} AS day, arg_max(price, last_updated) AS close,
+       max(last_updated) AS close_time, count(*) AS n_quotes
+FROM ({QUOTE_SERIES_SQL}) WHERE price IS NOT NULL
+GROUP BY quote_id, {UTC_DAY_SQL}
+"""
+
+DAILY_OHLC_SQL = f"""
+SELECT quote_id, {UTC_DAY_SQL} AS day, arg_min(price, last_updated) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, last_updated) AS close, count(*) AS n_quotes
+FROM ({QUOTE_SERIES_SQL}) WHERE price IS NOT NULL
+GROUP BY quote_id, {UTC_DAY_SQL}
+"""
+
+HOURLY_BARS_SQL = f"""
+SELECT quote_id, timezone('UTC', date_trunc('hour', timezone('UTC', last_updated))) AS hour_start,
+       arg_min(price, last_updated) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, last_updated) AS close, count(*) AS n_quotes,
+       avg(volume_24h) AS avg_volume_24h
+FROM ({QUOTE_SERIES_SQL}) WHERE price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DAILY_RETURNS_SQL = f"""
+SELECT quote_id, day, prev_day, CAST(day - prev_day AS INTEGER) AS gap_days,
+       CASE WHEN close > 0 AND prev_close > 0 THEN close / prev_close - 1 END AS simple_return,
+       CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS log_return
+FROM (SELECT quote_id, day, close,
+             lag(day) OVER (PARTITION BY quote_id ORDER BY day) AS prev_day,
+             lag(close) OVER (PARTITION BY quote_id ORDER BY day) AS prev_close
+      FROM ({DAILY_CLOSE_SQL}))
+WHERE prev_day IS NOT NULL
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT quote_id, day, vol_30, vol_30 * sqrt(365) AS vol_30_annual FROM (
+  SELECT quote_id, day,
+         count(log_return) OVER w AS n, stddev_samp(log_return) OVER w AS vol_30
+  FROM ({DAILY_RETURNS_SQL}) WHERE log_return IS NOT NULL
+  WINDOW w AS (PARTITION BY quote_id ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+WHERE n = 30
+"""
+
+MOVING_AVERAGES_SQL = f"""
+SELECT quote_id, day, close, sma_7, sma_30, close > sma_30 AS above_sma_30 FROM (
+  SELECT quote_id, day, close,
+         CASE WHEN count(close) OVER w7 = 7 THEN avg(close) OVER w7 END AS sma_7,
+         CASE WHEN count(close) OVER w30 = 30 THEN avg(close) OVER w30 END AS sma_30
+  FROM ({DAILY_CLOSE_SQL})
+  WINDOW w7 AS (PARTITION BY quote_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w30 AS (PARTITION BY quote_id ORDER BY day ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+"""
+
+DRAWDOWN_FROM_PEAK_SQL = f"""
+SELECT quote_id, day, close, running_peak, drawdown,
+       min(drawdown) OVER (PARTITION BY quote_id ORDER BY day
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_drawdown
+FROM (SELECT quote_id, day, close, running_peak,
+             CASE WHEN running_peak > 0 THEN close / running_peak - 1 END AS drawdown
+      FROM (SELECT quote_id, day, close,
+                   max(close) OVER (PARTITION BY quote_id ORDER BY day
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                     AS running_peak
+            FROM ({DAILY_CLOSE_SQL})))
+"""
+
+ALL_TIME_HIGH_SQL = f"""
+SELECT quote_id, max(price) AS ath_price,
+       first(last_updated ORDER BY price DESC, last_updated ASC) AS ath_time,
+       arg_max(price, last_updated) AS latest_price, max(last_updated) AS latest_time,
+       CASE WHEN max(price) > 0 THEN arg_max(price, last_updated) / max(price) - 1 END
+         AS pct_below_ath
+FROM ({QUOTE_SERIES_SQL}) WHERE price IS NOT NULL
+GROUP BY quote_id
+"""
+
+PRICE_CHANGE_CALENDAR_SQL = f"""
+WITH c AS ({DAILY_CLOSE_SQL})
+SELECT c.quote_id, c.day, c.close,
+       c.close - (SELECT p.close FROM c p WHERE p.quote_id = c.quote_id
+                  AND p.day <= c.day - INTERVAL 1 DAY ORDER BY p.day DESC LIMIT 1) AS change_1d,
+       c.close - (SELECT p.close FROM c p WHERE p.quote_id = c.quote_id
+                  AND p.day <= c.day - INTERVAL 7 DAY ORDER BY p.day DESC LIMIT 1) AS change_7d,
+       c.close - (SELECT p.close FROM c p WHERE p.quote_id = c.quote_id
+                  AND p.day <= c.day - INTERVAL 30 DAY ORDER BY p.day DESC LIMIT 1) AS change_30d,
+       c.close - (SELECT p.close FROM c p WHERE p.quote_id = c.quote_id
+                  AND p.day <= c.day - INTERVAL 365 DAY ORDER BY p.day DESC LIMIT 1) AS change_365d
+FROM c
+"""
+
+PRICE_ANOMALIES_SQL = f"""
+SELECT quote_id, day, log_return, z FROM (
+  SELECT quote_id, day, log_return, (log_return - m) / sd AS z, n, sd FROM (
+    SELECT quote_id, day, log_return, count(log_return) OVER w AS n, avg(log_return) OVER w AS m,
+           stddev_samp(log_return) OVER w AS sd
+    FROM ({DAILY_RETURNS_SQL}) WHERE log_return IS NOT NULL
+    WINDOW w AS (PARTITION BY quote_id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)))
+WHERE n = 30 AND sd > 0 AND abs(z) > 4
+"""
+
+MARKET_TOTALS_DAILY_SQL = f"""
+SELECT ins_date, count(*) AS n_assets, coalesce(sum(market_cap), 0) AS total_market_cap,
+       coalesce(sum(volume_24h), 0) AS total_volume_24h,
+       first(quote_id ORDER BY market_cap DESC, quote_id ASC)
+         FILTER (WHERE market_cap IS NOT NULL) AS top_id,
+       max(market_cap) / coalesce(sum(market_cap), 0) AS top_share
+FROM ({LOAD_QUOTES_SQL}) GROUP BY ins_date
+"""
+
+DOMINANCE_RECOMPUTED_SQL = f"""
+SELECT ins_date, quote_id, market_cap,
+       100 * market_cap / sum(market_cap) OVER (PARTITION BY ins_date) AS share_pct,
+       market_cap_dominance AS reported_pct,
+       100 * market_cap / sum(market_cap) OVER (PARTITION BY ins_date) - market_cap_dominance
+         AS diff_pct
+FROM ({LOAD_QUOTES_SQL}) WHERE market_cap IS NOT NULL
+"""
+
+TOP_MOVERS_DAILY_SQL = f"""
+WITH l AS (SELECT * FROM ({LOAD_QUOTES_SQL}) WHERE percent_change_24h IS NOT NULL)
+SELECT ins_date, 'gainer' AS direction, CAST(position AS INTEGER) AS position, quote_id,
+       percent_change_24h, price
+FROM (SELECT *, row_number() OVER (PARTITION BY ins_date
+                                   ORDER BY percent_change_24h DESC, quote_id) AS position FROM l)
+WHERE position <= 10
+UNION ALL
+SELECT ins_date, 'loser', CAST(position AS INTEGER), quote_id, percent_change_24h, price
+FROM (SELECT *, row_number() OVER (PARTITION BY ins_date
+                                   ORDER BY percent_change_24h ASC, quote_id) AS position FROM l)
+WHERE position <= 10
+"""
+
+VOLUME_LEADERS_SQL = f"""
+SELECT ins_date, CAST(position AS INTEGER) AS position, quote_id, volume_24h, volume_share FROM (
+  SELECT *, row_number() OVER (PARTITION BY ins_date ORDER BY volume_24h DESC, quote_id)
+              AS position,
+            volume_24h / sum(volume_24h) OVER (PARTITION BY ins_date) AS volume_share
+  FROM ({LOAD_QUOTES_SQL}) WHERE volume_24h IS NOT NULL)
+WHERE position <= 20
+"""
+
+MONTHLY_ASSET_SUMMARY_SQL = f"""
+SELECT quote_id, CAST(date_trunc('month', day) AS DATE) AS month, arg_min(close, day) AS first_close,
+       arg_max(close, day) AS last_close, min(close) AS min_close, max(close) AS max_close,
+       count(*) AS days,
+       CASE WHEN arg_min(close, day) > 0 THEN arg_max(close, day) / arg_min(close, day) - 1 END
+         AS month_return
+FROM ({DAILY_CLOSE_SQL}) GROUP BY quote_id, date_trunc('month', day)
+"""
+
+FULLY_DILUTED_RATIO_SQL = f"""
+SELECT quote_id, market_cap, fully_diluted_market_cap,
+       market_cap / fully_diluted_market_cap AS ratio
+FROM ({LOAD_QUOTES_SQL})
+WHERE ins_date = (SELECT max(ins_date) FROM quote_history)
+  AND market_cap IS NOT NULL AND fully_diluted_market_cap > 0
+"""
+
+LOG_PRICE_TREND_SQL = f"""
+SELECT quote_id, n_days, slope_per_day, r2, exp(365 * slope_per_day) - 1 AS annual_growth FROM (
+  SELECT quote_id, count(*) AS n_days,
+         regr_slope(ln(close), CAST(day - DATE '1970-01-01' AS DOUBLE)) AS slope_per_day,
+         CASE WHEN var_samp(ln(close)) > 0
+              THEN pow(corr(CAST(day - DATE '1970-01-01' AS DOUBLE), ln(close)), 2) END AS r2
+  FROM ({DAILY_CLOSE_SQL}) WHERE close > 0 GROUP BY quote_id)
+WHERE n_days >= 30
+"""
+
+STALE_QUOTES_SQL = f"""
+SELECT DISTINCT quote_id, ins_date, last_updated,
+       CAST(ins_date - {UTC_DAY_SQL} AS INTEGER) AS lag_days
+FROM quote_history
+WHERE last_updated IS NOT NULL AND ins_date - {UTC_DAY_SQL} > 1
+"""
+
+PERCENT_CHANGE_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT * FROM ({QUOTE_SERIES_SQL}) WHERE price IS NOT NULL),
+c AS (SELECT quote_id, {UTC_DAY_SQL} AS day, arg_max(price, last_updated) AS close,
+             arg_max_null(percent_change_24h, last_updated) AS reported
+      FROM s GROUP BY 1, 2),
+r AS (SELECT quote_id, day, reported, close,
+             lag(day) OVER (PARTITION BY quote_id ORDER BY day) AS pday,
+             lag(close) OVER (PARTITION BY quote_id ORDER BY day) AS pclose FROM c)
+SELECT quote_id, day, reported, computed, reported - computed AS diff FROM (
+  SELECT quote_id, day, reported,
+         CASE WHEN close > 0 AND pclose > 0 THEN 100 * (close / pclose - 1) END AS computed
+  FROM r WHERE day - pday = 1)
+WHERE reported IS NOT NULL AND computed IS NOT NULL AND abs(reported - computed) > 1
+"""
+
+DEDUPLICATE_QUOTE_HISTORY_SQL = QUOTE_SERIES_SQL

@@ -255,3 +255,144 @@ def run_latest_quote_per_asset(spark: SparkSession, root: str) -> DataFrame:
 
 def run_listing_slice(spark: SparkSession, root: str, start: int = 1, limit: int = 20) -> DataFrame:
     return listing_slice(read_history(spark, root, "general"), start, limit)
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# --------------------------------------------------------------------------------------------
+
+def _key_sql(*parts: str) -> str:
+    """DuckDB text of a surrogate key over SQL expressions already rendered as text."""
+    null = "'_dbt_utils_surrogate_key_null_'"
+    return "md5(concat_ws('-', " + ", ".join(f"coalesce({p}, {null})" for p in parts) + "))"
+
+
+def _ts_sql(col: str) -> str:
+    return f"strftime(timezone('UTC', {col}), '%Y-%m-%d %H:%M:%S.%g')"
+
+
+GENERAL_REST_SQL = ("name, symbol, slug, num_market_pairs, date_added, tags, max_supply, "
+                    "circulating_supply, total_supply, infinite_supply, cmc_rank, "
+                    "self_reported_circulating_supply, self_reported_market_cap, tvl_ratio, "
+                    "last_updated, platform_id, ins_date")
+QUOTE_REST_SQL = ("quote_id, price, volume_24h, volume_change_24h, percent_change_1h, "
+                  "percent_change_24h, percent_change_7d, percent_change_30d, percent_change_60d, "
+                  "percent_change_90d, market_cap, market_cap_dominance, fully_diluted_market_cap, "
+                  "tvl, last_updated, ins_date")
+
+STAGE_GENERAL_SQL = f"""
+SELECT {_key_sql("CAST(id AS VARCHAR)", "name", _ts_sql("last_updated"))} AS gen_key,
+       id AS gen_id, {GENERAL_REST_SQL}
+FROM asset_history WHERE ins_date = (SELECT max(ins_date) FROM asset_history)
+"""
+
+STAGE_PLATFORM_SQL = f"""
+SELECT {_key_sql("CAST(platform_id AS VARCHAR)", "name", "CAST(ins_date AS VARCHAR)")}
+         AS platform_key,
+       platform_id, name, symbol, slug, token_address, ins_date
+FROM platform_history WHERE ins_date = (SELECT max(ins_date) FROM platform_history)
+"""
+
+STAGE_QUOTE_SQL = f"""
+SELECT {_key_sql("CAST(quote_id AS VARCHAR)", _ts_sql("last_updated"))} AS quote_key,
+       {QUOTE_REST_SQL}
+FROM quote_history WHERE ins_date = (SELECT max(ins_date) FROM quote_history)
+"""
+
+STAGE_STATUS_SQL = f"""
+SELECT {_key_sql(_ts_sql('"timestamp"'), "error_message", "CAST(credit_count AS VARCHAR)",
+                 "CAST(elapsed AS VARCHAR)", "notice")} AS statuslog_key,
+       credit_count, elapsed, error_message, notice, "timestamp", total_count
+FROM status_history WHERE "timestamp" = (SELECT max("timestamp") FROM status_history)
+"""
+
+# Default build time: midnight UTC after the newest asset load.
+RUN_TS_SQL = ("timezone('UTC', CAST((SELECT max(ins_date) FROM asset_history) "
+              "+ INTERVAL 1 DAY AS TIMESTAMP))")
+
+FACT_GENERAL_SQL = f"SELECT {RUN_TS_SQL} AS fact_date, * FROM ({STAGE_GENERAL_SQL})"
+FACT_PLATFORM_SQL = f"SELECT {RUN_TS_SQL} AS fact_date, * FROM ({STAGE_PLATFORM_SQL})"
+FACT_QUOTE_SQL = f"SELECT {RUN_TS_SQL} AS fact_date, * FROM ({STAGE_QUOTE_SQL})"
+FACT_STATUS_SQL = f"SELECT {RUN_TS_SQL} AS fact_date, * FROM ({STAGE_STATUS_SQL})"
+
+LATEST_QUOTE_PER_ASSET_SQL = """
+SELECT * FROM quote_history q
+WHERE q.last_updated = (SELECT max(q2.last_updated) FROM quote_history q2
+                        WHERE q2.quote_id = q.quote_id)
+"""
+
+LISTING_SLICE_SQL = """
+SELECT ins_date, CAST(position AS INTEGER) AS position, id, cmc_rank, name, symbol FROM (
+  SELECT *, row_number() OVER (PARTITION BY ins_date ORDER BY cmc_rank ASC NULLS LAST, id ASC)
+         AS position
+  FROM asset_history)
+WHERE position BETWEEN 1 AND 20
+"""
+
+MART_NOMINAL_SQL = f"""
+WITH a AS ({STAGE_GENERAL_SQL}), q AS ({STAGE_QUOTE_SQL})
+SELECT {_key_sql("CAST(a.gen_id AS VARCHAR)", _ts_sql("q.last_updated"))} AS nominal_info_key,
+       a.gen_id, a.name, a.symbol, a.date_added, a.circulating_supply, q.price, q.volume_24h
+FROM a JOIN q ON a.gen_id = q.quote_id
+"""
+
+_CHANGES_SQL = ",\n       ".join(
+    f"q.price - lag(q.price, {n}) OVER w AS price_change_{n}d" for n in PRICE_CHANGE_OFFSETS)
+_DETAIL_TAIL_SQL = ", ".join(f"q.{c}" for c in DETAIL_QUOTE_COLUMNS)
+_KEY_DETAIL_SQL = _key_sql("CAST(a.gen_id AS VARCHAR)", "a.symbol", _ts_sql("q.last_updated"))
+
+MART_DETAIL_SQL = f"""
+WITH g AS ({STAGE_GENERAL_SQL}), f AS ({STAGE_QUOTE_SQL}),
+a AS (SELECT * FROM g WHERE last_updated = (SELECT max(g2.last_updated) FROM g g2
+                                            WHERE g2.gen_id = g.gen_id)),
+q AS (SELECT * FROM f WHERE last_updated = (SELECT max(f2.last_updated) FROM f f2
+                                            WHERE f2.quote_id = f.quote_id))
+SELECT {_KEY_DETAIL_SQL} AS delinfo_key, a.gen_id, a.symbol, q.price,
+       {_CHANGES_SQL},
+       {_DETAIL_TAIL_SQL}
+FROM a JOIN q ON a.gen_id = q.quote_id
+WINDOW w AS (PARTITION BY a.gen_id ORDER BY q.last_updated)
+"""
+
+def tie_break_sql(exclude: list[str]) -> str:
+    """Remaining quote columns, most complete row first: the order ``max(struct(...))`` uses."""
+    return ", ".join(f"{c} DESC NULLS LAST" for c in QUOTE_REST_SQL.split(", ")
+                     if c not in exclude)
+
+
+# One quote per (asset, quote time): greatest load date, then greatest price.
+QUOTE_SERIES_SQL = f"""
+SELECT {QUOTE_REST_SQL} FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY quote_id, last_updated
+      ORDER BY ins_date DESC, price DESC NULLS LAST,
+               {tie_break_sql(["quote_id", "last_updated", "ins_date", "price"])}) AS rn
+  FROM quote_history WHERE last_updated IS NOT NULL)
+WHERE rn = 1
+"""
+
+_SERIES_CHANGES_SQL = ",\n       ".join(
+    f"price - lag(price, {n}) OVER w AS price_change_{n}d" for n in PRICE_CHANGE_OFFSETS)
+
+PRICE_CHANGE_SERIES_SQL = f"""
+SELECT quote_id, last_updated, price,
+       {_SERIES_CHANGES_SQL}
+FROM ({QUOTE_SERIES_SQL})
+WINDOW w AS (PARTITION BY quote_id ORDER BY last_updated)
+"""
+
+_HISTORY_CHANGES_SQL = ", ".join(f"q.price_change_{n}d" for n in PRICE_CHANGE_OFFSETS)
+
+MART_DETAIL_HISTORY_SQL = f"""
+WITH s AS (SELECT *, {_SERIES_CHANGES_SQL} FROM ({QUOTE_SERIES_SQL})
+           WINDOW w AS (PARTITION BY quote_id ORDER BY last_updated)),
+q AS (SELECT * FROM s WHERE last_updated = (SELECT max(s2.last_updated) FROM s s2
+                                            WHERE s2.quote_id = s.quote_id)),
+g AS ({STAGE_GENERAL_SQL}),
+a AS (SELECT * FROM g WHERE last_updated = (SELECT max(g2.last_updated) FROM g g2
+                                            WHERE g2.gen_id = g.gen_id))
+SELECT {_KEY_DETAIL_SQL} AS delinfo_key, a.gen_id, a.symbol, q.price,
+       {_HISTORY_CHANGES_SQL},
+       {_DETAIL_TAIL_SQL}
+FROM a JOIN q ON a.gen_id = q.quote_id
+"""

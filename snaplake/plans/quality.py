@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.plans.models import (
+    RUN_TS_SQL,
+    STAGE_GENERAL_SQL,
+    STAGE_PLATFORM_SQL,
+    STAGE_QUOTE_SQL,
+    STAGE_STATUS_SQL,
     default_run_date,
     default_run_ts,
     stage_general,
@@ -20,6 +25,7 @@ from snaplake.plans.models import (
     stage_status,
     stamp_fact_time,
 )
+from snaplake.schemas import GENERAL_COLUMNS, PLATFORM_COLUMNS, QUOTE_COLUMNS, STATUS_COLUMNS
 from snaplake.sources.tables import HISTORY_TABLES, read_history
 
 
@@ -254,3 +260,99 @@ def run_api_credit_usage(spark, root):
 
 def run_status_errors(spark, root):
     return status_errors(read_history(spark, root, "statuslog"))
+
+
+# --------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their names)
+# --------------------------------------------------------------------------------------------
+
+RUN_DATE_SQL = "(SELECT max(ins_date) FROM asset_history)"
+
+STAGED_SQL = {"general_data": STAGE_GENERAL_SQL, "platform_data": STAGE_PLATFORM_SQL,
+              "quote_data": STAGE_QUOTE_SQL, "statuslog_data": STAGE_STATUS_SQL}
+MODEL_SQL = {**STAGED_SQL, **{FACT_OF[m]: f"SELECT {RUN_TS_SQL} AS fact_date, * FROM ({q})"
+                              for m, q in STAGED_SQL.items()}}
+
+HISTORY_COLUMNS = {"asset_history": GENERAL_COLUMNS, "platform_history": PLATFORM_COLUMNS,
+                   "quote_history": QUOTE_COLUMNS, "status_history": STATUS_COLUMNS}
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS null_rows, count(*) AS total_rows, '
+    f'count(*) FILTER (WHERE "{c}" IS NULL) > 0 AS failed FROM {t}'
+    for t, cols in HISTORY_COLUMNS.items() for c in cols)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, {k} AS key_value, count(*) AS occurrences FROM ({STAGED_SQL[m]}) "
+    f"WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for m, k in MODEL_KEYS.items())
+
+CHECK_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, ins_date, count(*) AS rows FROM ({MODEL_SQL[m]}) "
+    f"WHERE ins_date IS NOT NULL AND ins_date <> {RUN_DATE_SQL} GROUP BY ins_date"
+    for m in ["general_data", "platform_data", "quote_data", "gen_data_h", "pltf_data_h",
+              "quotes_data_h"])
+
+_RELATIONSHIPS = [
+    ("quote_data.quote_id -> general_data.gen_id", "quote_data", "quote_id", "general_data",
+     "gen_id"),
+    ("platform_data.platform_id -> general_data.platform_id", "platform_data", "platform_id",
+     "general_data", "platform_id"),
+    ("quotes_data_h.quote_id -> gen_data_h.gen_id", "quotes_data_h", "quote_id", "gen_data_h",
+     "gen_id"),
+]
+
+CHECK_RELATIONSHIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{rule}' AS rule, c.{cc} AS child_value, count(*) AS rows "
+    f"FROM ({MODEL_SQL[ct]}) c WHERE c.{cc} IS NOT NULL AND c.{cc} NOT IN "
+    f"(SELECT {pc} FROM ({MODEL_SQL[pt]}) WHERE {pc} IS NOT NULL) GROUP BY c.{cc}"
+    for rule, ct, cc, pt, pc in _RELATIONSHIPS)
+
+
+def _report_sql() -> str:
+    parts = []
+    for table, (not_null, unique, today, rel) in QUALITY_RULES.items():
+        src = f"({MODEL_SQL[table]})"
+        for c in not_null:
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"'not_null' AS \"check\", count(*) FILTER (WHERE \"{c}\" IS NULL) "
+                         f"AS failures FROM {src}")
+        parts.append(f"SELECT '{table}', '{unique}', 'unique', count(*) FROM "
+                     f"(SELECT {unique} FROM {src} WHERE {unique} IS NOT NULL "
+                     f"GROUP BY {unique} HAVING count(*) > 1)")
+        if today:
+            parts.append(f"SELECT '{table}', '{today}', 'is_today', count(*) FILTER (WHERE "
+                         f"{today} IS NOT NULL AND {today} <> {RUN_DATE_SQL}) FROM {src}")
+        if rel:
+            cc, pt, pc = rel
+            parts.append(f"SELECT '{table}', '{cc}', 'relationship', count(*) FROM {src} c "
+                         f"WHERE c.{cc} IS NOT NULL AND c.{cc} NOT IN (SELECT {pc} FROM "
+                         f"({MODEL_SQL[pt]}) WHERE {pc} IS NOT NULL)")
+    union = "\nUNION ALL\n".join(parts)
+    return f"SELECT *, failures = 0 AS passed FROM ({union})"
+
+
+QUALITY_REPORT_SQL = _report_sql()
+
+
+def _duplicates_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, ins_date, sum(c) AS rows, count(*) AS distinct_rows, "
+            f"sum(c) - count(*) AS repeated FROM (SELECT *, count(*) AS c FROM {table} "
+            f"GROUP BY ALL) GROUP BY ins_date HAVING sum(c) > count(*)")
+
+
+DUPLICATE_LOADS_SQL = "\nUNION ALL\n".join(_duplicates_sql(t) for t in HISTORY_COLUMNS)
+
+API_CREDIT_USAGE_SQL = """
+SELECT ins_date, count(*) AS responses, sum(credit_count) AS credits,
+       count(*) FILTER (WHERE error_message IS NOT NULL) AS errors,
+       avg(elapsed) AS avg_elapsed_ms, max(elapsed) AS max_elapsed_ms,
+       max(total_count) AS listed_assets
+FROM (SELECT DISTINCT * FROM status_history) GROUP BY ins_date
+"""
+
+STATUS_ERRORS_SQL = """
+SELECT DISTINCT ins_date, "timestamp", error_message, credit_count, total_count
+FROM status_history WHERE error_message IS NOT NULL
+"""
+
