@@ -138,42 +138,40 @@ QUALITY_RULES = {
 }
 
 
-def _rule_rows(table: str, pairs: list[tuple[str, str, DataFrame]]) -> list[DataFrame]:
-    return [df.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                      F.lit(check).alias("check"), F.col("failures"))
-            for check, col, df in pairs]
+def _table_rules(table: str, models: dict[str, DataFrame], run_date) -> DataFrame:
+    """All rules of one table from one aggregation pass, one output row per rule.
+
+    Uniqueness and relationship failures are scalar subqueries (a grouped count, an anti join)
+    evaluated alongside that pass.
+    """
+    not_null, unique, today, rel = QUALITY_RULES[table]
+    df = models[table]
+    rules = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in not_null]
+    dup = (df.where(F.col(unique).isNotNull()).groupBy(unique).count()
+           .where(F.col("count") > 1).select(F.count(F.lit(1))).scalar())
+    rules.append((unique, "unique", F.first(dup)))
+    if today:
+        stale = F.count_if(F.col(today).isNotNull() & (F.col(today) != F.lit(run_date)))
+        rules.append((today, "is_today", stale))
+    if rel:
+        child_col, parent_table, parent_col = rel
+        parent = models[parent_table].where(F.col(parent_col).isNotNull()).select(
+            F.col(parent_col).alias("__p")).distinct()
+        missing = (df.where(F.col(child_col).isNotNull())
+                   .join(parent, F.col(child_col) == F.col("__p"), "left_anti")
+                   .select(F.count(F.lit(1))).scalar())
+        rules.append((child_col, "relationship", F.first(missing)))
+    counts = df.agg(*[agg.alias(f"__r{i}") for i, (_, _, agg) in enumerate(rules)])
+    stacked = F.inline(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.lit(check).alias("check"),
+                 F.coalesce(F.col(f"__r{i}"), F.lit(0)).cast("long").alias("failures"))
+        for i, (col, check, _) in enumerate(rules)]))
+    return counts.select(F.lit(table).alias("table_name"), stacked)
 
 
 def quality_report(models: dict[str, DataFrame], run_date) -> DataFrame:
     """Every declared rule with its failure count and pass flag (40 rules)."""
-    parts = []
-    for table, (not_null, unique, today, rel) in QUALITY_RULES.items():
-        df = models[table]
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in not_null]
-        if today:
-            aggs.append(F.count_if(F.col(today).isNotNull()
-                                   & (F.col(today) != F.lit(run_date))).alias("today"))
-        counts = df.agg(*aggs)
-        rows = [counts.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                              F.lit("not_null").alias("check"),
-                              F.col(f"nn_{c}").alias("failures")) for c in not_null]
-        if today:
-            rows.append(counts.select(F.lit(table).alias("table_name"),
-                                      F.lit(today).alias("column_name"),
-                                      F.lit("is_today").alias("check"),
-                                      F.col("today").alias("failures")))
-        dup = (df.where(F.col(unique).isNotNull()).groupBy(unique).count()
-               .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("failures")))
-        rows += _rule_rows(table, [("unique", unique, dup)])
-        if rel:
-            child_col, parent_table, parent_col = rel
-            parent = models[parent_table].where(F.col(parent_col).isNotNull()).select(
-                F.col(parent_col).alias("__p")).distinct()
-            missing = (df.where(F.col(child_col).isNotNull())
-                       .join(parent, F.col(child_col) == F.col("__p"), "left_anti")
-                       .agg(F.count(F.lit(1)).alias("failures")))
-            rows += _rule_rows(table, [("relationship", child_col, missing)])
-        parts += rows
+    parts = [_table_rules(table, models, run_date) for table in QUALITY_RULES]
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
