@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.latest import latest_batch
+from snaplake.plans.market import LOAD_QUOTES_SQL
 from snaplake.plans.quotes import load_quotes
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_history
@@ -327,8 +328,8 @@ WITH f AS (
   FROM ({LOAD_ROWS_SQL}) WINDOW w AS (PARTITION BY id ORDER BY ins_date)),
 v AS (SELECT *, CAST(sum(is_new) OVER (PARTITION BY id ORDER BY ins_date
                                        ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM f),
-s AS (SELECT id, version, arg_min(name, ins_date) AS name, arg_min(symbol, ins_date) AS symbol,
-             arg_min(platform_id, ins_date) AS platform_id, min(ins_date) AS valid_from
+s AS (SELECT id, version, arg_min_null(name, ins_date) AS name, arg_min_null(symbol, ins_date) AS symbol,
+             arg_min_null(platform_id, ins_date) AS platform_id, min(ins_date) AS valid_from
       FROM v GROUP BY id, version)
 SELECT id, version, name, symbol, platform_id, valid_from,
        lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to,
@@ -348,8 +349,8 @@ WHERE pv IS NOT NULL
 ASSET_DIMENSION_UPSERT_SQL = f"""
 WITH r AS ({LOAD_ROWS_SQL}),
 latest AS (SELECT max(ins_date) AS d FROM asset_history),
-prior AS (SELECT id, arg_max(name, ins_date) AS name, arg_max(symbol, ins_date) AS symbol,
-                 arg_max(platform_id, ins_date) AS platform_id, min(ins_date) AS first_seen,
+prior AS (SELECT id, arg_max_null(name, ins_date) AS name, arg_max_null(symbol, ins_date) AS symbol,
+                 arg_max_null(platform_id, ins_date) AS platform_id, min(ins_date) AS first_seen,
                  max(ins_date) AS last_seen
           FROM r WHERE ins_date < (SELECT d FROM latest) GROUP BY id),
 cur AS (SELECT * FROM r WHERE ins_date = (SELECT d FROM latest))
@@ -404,3 +405,29 @@ SELECT DISTINCT id, ins_date, circulating_supply, total_supply, max_value, issue
   FROM (SELECT *, TRY_CAST(max_supply AS DOUBLE) AS max_value FROM asset_history))
 WHERE issue IS NOT NULL
 """
+
+TAG_MARKET_CAP_SQL = f"""
+WITH t AS (SELECT DISTINCT id, ins_date, lower(trim(tag)) AS tag
+           FROM (SELECT id, ins_date, unnest(tags) AS tag FROM asset_history)
+           WHERE tag IS NOT NULL AND lower(trim(tag)) <> ''),
+l AS ({LOAD_QUOTES_SQL})
+SELECT t.ins_date, t.tag, count(*) AS n_assets, coalesce(sum(l.market_cap), 0) AS market_cap
+FROM t JOIN l ON l.quote_id = t.id AND l.ins_date = t.ins_date
+GROUP BY t.ins_date, t.tag
+"""
+
+MARKET_CAP_CONSISTENCY_CHECK_SQL = f"""
+WITH s AS (SELECT id, ins_date, circulating_supply FROM (
+             SELECT *, row_number() OVER (PARTITION BY id, ins_date
+                                          ORDER BY last_updated DESC NULLS LAST,
+                                                   circulating_supply DESC NULLS LAST) AS rn
+             FROM asset_history) WHERE rn = 1),
+j AS (SELECT l.quote_id, l.ins_date, l.price, s.circulating_supply, l.market_cap,
+             l.price * s.circulating_supply AS implied
+      FROM ({LOAD_QUOTES_SQL}) l JOIN s ON s.id = l.quote_id AND s.ins_date = l.ins_date)
+SELECT quote_id, ins_date, price, circulating_supply, market_cap,
+       abs(market_cap - implied) / implied AS rel_diff
+FROM j
+WHERE implied IS NOT NULL AND implied > 0 AND market_cap IS NOT NULL
+  AND abs(market_cap - implied) / implied > 0.01
+"""

@@ -597,3 +597,24 @@ WHERE reported IS NOT NULL AND computed IS NOT NULL AND abs(reported - computed)
 """
 
 DEDUPLICATE_QUOTE_HISTORY_SQL = QUOTE_SERIES_SQL
+
+RETURN_CORRELATION_TOP_SQL = f"""
+WITH top AS (SELECT quote_id, row_number() OVER (ORDER BY market_cap DESC, quote_id) AS pos
+             FROM ({LOAD_QUOTES_SQL})
+             WHERE ins_date = (SELECT max(ins_date) FROM quote_history)
+               AND market_cap IS NOT NULL
+             QUALIFY pos <= 20),
+r AS (SELECT quote_id, day, log_return FROM ({DAILY_RETURNS_SQL})
+      WHERE log_return IS NOT NULL AND quote_id IN (SELECT quote_id FROM top)),
+pairs AS (SELECT a.quote_id AS id_a, b.quote_id AS id_b FROM top a JOIN top b
+          ON a.quote_id < b.quote_id),
+stats AS (SELECT ra.quote_id AS id_a, rb.quote_id AS id_b, count(*) AS n_days,
+                 corr(ra.log_return, rb.log_return) AS c, var_samp(ra.log_return) AS vx,
+                 var_samp(rb.log_return) AS vy
+          FROM r ra JOIN r rb ON ra.day = rb.day AND ra.quote_id < rb.quote_id
+          GROUP BY 1, 2)
+SELECT p.id_a, p.id_b, coalesce(s.n_days, 0) AS n_days,
+       CASE WHEN s.n_days >= 20 AND s.vx > 0 AND s.vy > 0 THEN s.c END AS corr
+FROM pairs p LEFT JOIN stats s USING (id_a, id_b)
+"""
+
