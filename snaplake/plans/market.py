@@ -40,13 +40,14 @@ def _ohlc() -> list:
 
 def daily_ohlc(quotes: DataFrame) -> DataFrame:
     """Open, high, low, close and quote count per asset and UTC day."""
-    s = priced_series(quotes).withColumn("day", utc_date("last_updated"))
+    s = priced_series(quotes, []).withColumn("day", utc_date("last_updated"))
     return s.groupBy("quote_id", "day").agg(*_ohlc())
 
 
 def hourly_bars(quotes: DataFrame) -> DataFrame:
     """Open, high, low, close, quote count and mean 24h volume per asset and UTC hour."""
-    s = priced_series(quotes).withColumn("hour_start", utc_hour_start("last_updated"))
+    s = priced_series(quotes, ["volume_24h"]).withColumn(
+        "hour_start", utc_hour_start("last_updated"))
     return s.groupBy("quote_id", "hour_start").agg(
         *_ohlc(), F.avg("volume_24h").alias("avg_volume_24h"))
 
@@ -91,7 +92,7 @@ def drawdown_from_peak(quotes: DataFrame) -> DataFrame:
 
 def all_time_high(quotes: DataFrame) -> DataFrame:
     """Highest price, its first time, and the newest price's distance below it, per asset."""
-    s = priced_series(quotes)
+    s = priced_series(quotes, [])
     ath = F.min(F.struct((-F.col("price")).alias("neg_price"), F.col("last_updated")))
     newest = F.max(F.struct("last_updated", "price"))
     agg = s.groupBy("quote_id").agg(ath.alias("__ath"), newest.alias("__new"))
@@ -208,15 +209,17 @@ def fully_diluted_ratio(quotes: DataFrame) -> DataFrame:
 def return_correlation_top(quotes: DataFrame, k: int = 20, min_days: int = 20) -> DataFrame:
     """Pearson correlation of daily log returns for every pair of the k largest assets."""
     lq = load_quotes(latest_batch(quotes, "ins_date")).where(F.col("market_cap").isNotNull())
-    top = top_k(lq, [], [F.desc("market_cap"), F.asc("quote_id")], k).select("quote_id")
-    # The top set holds at most k ids, so it and the pair list are bounded and broadcast.
-    top = F.broadcast(top)
+    # A global top-k keeps k rows per task before one small merge; the set (at most k ids) and
+    # its pair list are bounded and broadcast.
+    top = F.broadcast(lq.orderBy(F.desc("market_cap"), F.asc("quote_id")).limit(k)
+                      .select("quote_id"))
     ids = top.agg(F.array_sort(F.collect_list("quote_id")).alias("ids"))
     pairs = ids.select(F.inline(F.flatten(F.transform(
         "ids", lambda a: F.transform(F.filter("ids", lambda b: b > a),
                                      lambda b: F.struct(a.alias("id_a"), b.alias("id_b")))))))
-    r = (daily_returns(quotes).where(F.col("log_return").isNotNull())
-         .join(top, "quote_id", "left_semi").select("quote_id", "day", "log_return"))
+    # Restrict to the top set before any per-asset work, so only k assets are processed.
+    r = (daily_returns(quotes.join(top, "quote_id", "left_semi"))
+         .where(F.col("log_return").isNotNull()).select("quote_id", "day", "log_return"))
     ra, rb = r.alias("ra"), r.alias("rb")
     joined = ra.join(rb, (F.col("ra.day") == F.col("rb.day"))
                      & (F.col("ra.quote_id") < F.col("rb.quote_id")))

@@ -162,7 +162,7 @@ def mart_detail_history(assets: DataFrame, quote_history: DataFrame) -> DataFram
 
 def price_change_series(quote_history: DataFrame) -> DataFrame:
     """Nine row-offset price changes for every series row of every asset."""
-    s = quote_series(quote_history).select("quote_id", "last_updated", "price")
+    s = quote_series(quote_history, []).select("quote_id", "last_updated", "price")
     return row_offset_differences(s, "quote_id", "last_updated", "price", PRICE_CHANGE_COLUMNS)
 
 

@@ -28,11 +28,21 @@ def _pick_max(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in order + rest])
 
 
-def quote_series(quotes: DataFrame) -> DataFrame:
-    """One quote per (quote_id, last_updated): greatest ins_date, then greatest price."""
-    picked = _pick_max(quotes.where(F.col("last_updated").isNotNull()),
+SERIES_KEYS = ["quote_id", "last_updated", "ins_date", "price"]
+
+
+def quote_series(quotes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One quote per (quote_id, last_updated): greatest ins_date, then greatest price.
+
+    With ``columns``, only those measures are carried (plus the four series keys). The choice of
+    row depends on load date and price first, so the kept price is the same either way, and the
+    scan reads only the columns asked for.
+    """
+    keep = QUOTE_COLUMNS if columns is None else SERIES_KEYS + [
+        c for c in columns if c not in SERIES_KEYS]
+    picked = _pick_max(quotes.select(*keep).where(F.col("last_updated").isNotNull()),
                        ["quote_id", "last_updated"], ["ins_date", "price"])
-    return picked.select(*QUOTE_COLUMNS)
+    return picked.select(*[c for c in QUOTE_COLUMNS if c in keep])
 
 
 def load_quotes(quotes: DataFrame) -> DataFrame:
@@ -41,14 +51,14 @@ def load_quotes(quotes: DataFrame) -> DataFrame:
     return picked.select(*QUOTE_COLUMNS)
 
 
-def priced_series(quotes: DataFrame) -> DataFrame:
-    """Series rows with a price."""
-    return quote_series(quotes).where(F.col("price").isNotNull())
+def priced_series(quotes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Series rows with a price (carrying only ``columns`` when given)."""
+    return quote_series(quotes, columns).where(F.col("price").isNotNull())
 
 
 def daily_close(quotes: DataFrame) -> DataFrame:
     """Per (quote_id, UTC day): the last price of the day, its time and the day's quote count."""
-    s = priced_series(quotes).withColumn("day", utc_date("last_updated"))
+    s = priced_series(quotes, ["percent_change_24h"]).withColumn("day", utc_date("last_updated"))
     return (s.groupBy("quote_id", "day")
             .agg(F.max(F.struct("last_updated", "price", "percent_change_24h")).alias("__last"),
                  F.count(F.lit(1)).alias("n_quotes"))
@@ -58,8 +68,13 @@ def daily_close(quotes: DataFrame) -> DataFrame:
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:
-    """``daily_close`` with its public columns only."""
-    return daily_close(quotes).drop("__reported_24h")
+    """``daily_close`` with its public columns only, reading only the series keys."""
+    s = priced_series(quotes, []).withColumn("day", utc_date("last_updated"))
+    return (s.groupBy("quote_id", "day")
+            .agg(F.max(F.struct("last_updated", "price")).alias("__last"),
+                 F.count(F.lit(1)).alias("n_quotes"))
+            .select("quote_id", "day", F.col("__last.price").alias("close"),
+                    F.col("__last.last_updated").alias("close_time"), "n_quotes"))
 
 
 def daily_returns(quotes: DataFrame, closes: DataFrame | None = None) -> DataFrame:
