@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.keys import surrogate_key
+from snaplake.operators.joins import join_asset_quotes, join_latest
 from snaplake.operators.latest import latest_batch, latest_per_key
 from snaplake.operators.sequence import row_offset_differences
 from snaplake.operators.topk import positions
@@ -102,10 +103,16 @@ def fact_status(statuslog: DataFrame, run_ts: dt.datetime) -> DataFrame:
 # Marts
 # --------------------------------------------------------------------------------------------
 
+def price_change(n: int, column: str = "price", partition_by: str = "quote_id",
+                 order_by: str = "last_updated") -> Column:
+    """``column`` minus its value ``n`` rows earlier (rows, not days), as price_change_{n}d."""
+    w = Window.partitionBy(F.col(partition_by)).orderBy(F.col(order_by))
+    return (F.col(column) - F.lag(F.col(column), n).over(w)).alias(f"price_change_{n}d")
+
+
 def mart_nominal(assets: DataFrame, quotes: DataFrame) -> DataFrame:
     """Staged/fact assets joined to staged/fact quotes on id alone; every pair is a row."""
-    a, q = assets.alias("a"), quotes.alias("q")
-    joined = a.join(q, F.col("a.gen_id") == F.col("q.quote_id"), "inner")
+    joined = join_asset_quotes(assets, quotes)
     return joined.select(
         surrogate_key(joined, ["a.gen_id", "q.last_updated"]).alias("nominal_info_key"),
         F.col("a.gen_id"), F.col("a.name"), F.col("a.symbol"), F.col("a.date_added"),
@@ -122,14 +129,11 @@ def _detail_columns(joined: DataFrame, changes: list[str]) -> list:
 
 def mart_detail(assets: DataFrame, quotes: DataFrame) -> DataFrame:
     """Newest asset rows joined to newest latest-load quotes, then row-offset price changes."""
-    a = latest_per_key(assets, ["gen_id"], "last_updated").alias("a")
-    q = latest_per_key(quotes, ["quote_id"], "last_updated").alias("q")
-    joined = a.join(q, F.col("a.gen_id") == F.col("q.quote_id"), "inner")
+    a = latest_per_key(assets, ["gen_id"], "last_updated")
+    joined = join_latest(a, quotes, "gen_id", "quote_id", "last_updated")
     # After both "newest" filters an asset keeps only its tied rows, so this window is small.
-    w = Window.partitionBy(F.col("a.gen_id")).orderBy(F.col("q.last_updated"))
-    lagged = joined.select(
-        "*", *[(F.col("q.price") - F.lag(F.col("q.price"), n).over(w)).alias(name)
-               for name, n in PRICE_CHANGE_COLUMNS.items()])
+    lagged = joined.select("*", *[price_change(n, "q.price", "a.gen_id", "q.last_updated")
+                                  for n in PRICE_CHANGE_OFFSETS])
     return lagged.select(*_detail_columns(lagged, list(PRICE_CHANGE_COLUMNS)))
 
 
@@ -154,9 +158,9 @@ def newest_with_changes(series: DataFrame) -> DataFrame:
 
 def mart_detail_history(assets: DataFrame, quote_history: DataFrame) -> DataFrame:
     """Price changes over each asset's whole quote history, newest row joined to newest asset."""
-    q = newest_with_changes(quote_series(quote_history)).alias("q")
-    a = latest_per_key(assets, ["gen_id"], "last_updated").alias("a")
-    joined = a.join(q, F.col("a.gen_id") == F.col("q.quote_id"), "inner")
+    q = newest_with_changes(quote_series(quote_history))
+    a = latest_per_key(assets, ["gen_id"], "last_updated")
+    joined = join_asset_quotes(a, q)
     return joined.select(*_detail_columns(joined, [f"q.{c}" for c in PRICE_CHANGE_COLUMNS]))
 
 

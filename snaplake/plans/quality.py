@@ -50,6 +50,18 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows where ``column`` is NULL (an empty result passes)."""
+    return df.where(F.col(column).isNull())
+
+
+def unaccepted_values(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Non-NULL values of ``column`` outside ``values``, with their row counts."""
+    allowed = [F.lit(v) for v in values]
+    return (df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
+            .groupBy(column).count())
+
+
 def repeated_values(model: str, df: DataFrame, column: str) -> DataFrame:
     """Non-null values of ``column`` held by more than one row, with their row counts."""
     return (df.where(F.col(column).isNotNull()).groupBy(column).count()
@@ -88,8 +100,7 @@ def check_unique(models: dict[str, DataFrame]) -> DataFrame:
 
 def stale_loads(model: str, df: DataFrame, run_date) -> DataFrame:
     """Load dates other than ``run_date`` in a model, with row counts (NULL dates ignored)."""
-    return (df.where(F.col("ins_date").isNotNull() & (F.col("ins_date") != F.lit(run_date)))
-            .groupBy("ins_date").count()
+    return (unaccepted_values(df, "ins_date", [run_date])
             .select(F.lit(model).alias("model"), "ins_date", F.col("count").alias("rows")))
 
 

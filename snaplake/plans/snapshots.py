@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaplake.functions.timestamps import is_unparseable_instant, parse_instant
+from snaplake.operators.nested import explode_records
 from snaplake.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, QUOTE_MEASURES
 from snaplake.sources.tables import read_responses
 
@@ -97,8 +99,7 @@ def all_records(docs: DataFrame) -> DataFrame:
 
     An empty or missing ``data`` yields no rows (``posexplode``, not the outer form).
     """
-    return docs.select("response_id", "ins_date",
-                       F.posexplode("data").alias("record_index", "rec"))
+    return explode_records(docs, "data", ["response_id", "ins_date"], position="record_index")
 
 
 def has_required_fields(rec: Column) -> Column:
@@ -140,14 +141,15 @@ def platform_columns(rec: Column, ins_date: Column) -> list[Column]:
             ins_date.alias("ins_date")]
 
 
-def currency_entry(rec: Column, currency: str) -> Column:
+def select_currency(rec: Column, currency: str = DEFAULT_CURRENCY) -> Column:
     """The quote entry for ``currency`` (exact, case-sensitive key); NULL when absent."""
     return F.try_element_at(rec["quote"], F.lit(currency))
 
 
+
 def quote_columns(rec: Column, ins_date: Column, currency: str = DEFAULT_CURRENCY) -> list[Column]:
     """The ``quote`` table's columns: the currency's measures, its tvl text and its own time."""
-    q = currency_entry(rec, currency)
+    q = select_currency(rec, currency)
     return ([rec["id"].alias("quote_id")]
             + [q[m].alias(m) for m in QUOTE_MEASURES]
             + [q["tvl"].alias("tvl"), parse_instant(q["last_updated"]).alias("last_updated"),
@@ -214,7 +216,7 @@ def timestamp_parse_failures(docs: DataFrame) -> DataFrame:
         F.struct(F.lit("date_added").alias("field"), rec["date_added"].alias("raw_text")),
         F.struct(F.lit("last_updated").alias("field"), rec["last_updated"].alias("raw_text")),
         F.struct(F.lit("quote.USD.last_updated").alias("field"),
-                 currency_entry(rec, "USD")["last_updated"].alias("raw_text")))
+                 select_currency(rec, "USD")["last_updated"].alias("raw_text")))
     record_failures = (all_records(docs)
                        .select("response_id", F.col("record_index").cast("int"),
                                F.inline(fields)))
@@ -237,7 +239,7 @@ def currency_coverage(docs: DataFrame, currency: str = DEFAULT_CURRENCY) -> Data
 def snapshot_head(docs: DataFrame) -> DataFrame:
     """The first record of every accepted document, USD quote unwrapped, times as raw text."""
     head = F.get(F.col("data"), 0)
-    usd = currency_entry(head, "USD")
+    usd = select_currency(head, "USD")
     return docs.select(
         "response_id", "ins_date",
         head["id"].alias("id"), head["name"].alias("name"), head["symbol"].alias("symbol"),
@@ -256,6 +258,32 @@ def snapshot_head(docs: DataFrame) -> DataFrame:
         usd["last_updated"].alias("usd_last_updated"))
 
 
+def stamp_ingest_date(df: DataFrame, run_date=None) -> DataFrame:
+    """Set ``ins_date``: the given load date, or today's date when none is given."""
+    value = F.current_date() if run_date is None else F.lit(run_date).cast("date")
+    return df.withColumn("ins_date", value)
+
+
+FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+
+
+def read_snapshot_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read landed JSON documents from files with the explicit envelope schema.
+
+    ``multiline`` reads one (possibly pretty-printed) document per file; without it every line is
+    a document (JSON Lines). A document that does not parse fails the read instead of becoming a
+    row of NULLs. The listing day is taken from the date in the file name.
+    """
+    schema = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name != CORRUPT_COLUMN])
+    df = (spark.read.schema(schema).option("multiLine", str(multiline).lower())
+          .option("mode", "FAILFAST").json(path))
+    name = F.col("_metadata.file_name")
+    return df.select(
+        name.alias("source_file"),
+        F.to_date(F.regexp_extract(name, FILE_DATE_PATTERN, 1)).alias("ins_date"),
+        "status", "data")
+
+
 # --------------------------------------------------------------------------------------------
 # Jobs over a table folder
 # --------------------------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.operators.nested import conform_schema
 from snaplake.plans import models as M
 from snaplake.plans import snapshots as S
 from snaplake.plans.dimensions import (
@@ -45,14 +46,29 @@ FACT_MODELS = ["gen_data_h", "pltf_data_h", "quotes_data_h", "stlog_data_h"]
 MART_MODELS = ["nominal_info", "det_info"]
 
 
+# Columns that must never be NULL in a written base table.
+REQUIRED_COLUMNS = {
+    "general": ["id", "name", "symbol", "slug", "ins_date"],
+    "platform": ["ins_date"],
+    "quote": ["quote_id", "ins_date"],
+    "statuslog": ["credit_count", "timestamp", "total_count", "ins_date"],
+}
+
+
 def base_tables(docs: DataFrame, currency: str = S.DEFAULT_CURRENCY) -> dict[str, DataFrame]:
-    """The four normalized tables from accepted documents."""
-    return {
+    """The four normalized tables from accepted documents, bound to their schemas by name.
+
+    Invalid records and statuses are filtered out before this point, so a required NULL here
+    means a defect and fails the job rather than loading a bad row.
+    """
+    tables = {
         "general": S.normalize_general(docs),
         "platform": S.normalize_platform(docs),
         "quote": S.normalize_quote(docs, currency),
         "statuslog": S.normalize_status(docs),
     }
+    return {name: conform_schema(df, BASE_TABLES[name][0], REQUIRED_COLUMNS[name])
+            for name, df in tables.items()}
 
 
 def write_quarantine(responses: DataFrame, docs: DataFrame, root: str) -> None:

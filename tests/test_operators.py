@@ -7,8 +7,10 @@ import random
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaplake.operators.latest import latest_batch, latest_per_key
+from snaplake.operators.nested import conform_schema
 from snaplake.operators.sequence import chunked_offset_differences, row_offset_differences
 from snaplake.operators.topk import positions
 from snaplake.sources import files
@@ -100,3 +102,20 @@ def test_upsert_keeps_greatest_and_is_idempotent(spark, scratch):
     files.upsert(second, path, ["k"], ["o"], part)
     got = files.read_keyed(spark, path, ["k", "o", "x"])
     assert sorted(tuple(r) for r in got.collect()) == [(1, 10, "a"), (2, 7, "c"), (3, 1, "new")]
+
+
+def test_conform_schema_binds_by_name_and_fails_on_required_nulls(spark):
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.DoubleType())])
+    df = spark.createDataFrame([("x", 1)], "b string, a long")
+    out = conform_schema(df, schema, ["a"])
+    assert out.columns == ["a", "b", "c"]
+    assert out.schema["a"].dataType == T.IntegerType()
+    assert tuple(out.first()) == (1, "x", None)
+    bad = spark.createDataFrame([("x", None)], "b string, a long")
+    try:
+        conform_schema(bad, schema, ["a"]).collect()
+    except Exception as err:
+        assert "required column a is NULL" in str(err)
+    else:
+        raise AssertionError("a NULL required column must fail")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from snaplake.plans import snapshots as S
 from snaplake.schemas import GENERAL_COLUMNS, PLATFORM_COLUMNS, QUOTE_COLUMNS, STATUS_COLUMNS
@@ -125,3 +129,29 @@ def test_time_failures_coverage_and_head(spark, scale):
         ["ins_date", "records", "with_usd", "other_only", "no_quote"]))
     head_cols = S.run_snapshot_head(spark, folder).columns
     assert_same_rows(S.run_snapshot_head(spark, folder), frame(heads, head_cols))
+
+
+def test_reading_snapshot_files(spark, scratch):
+    # Documents made up for the test: one pretty-printed, one compact, with whole-number supplies
+    # and a NULL platform.
+    doc = {"status": {"timestamp": "2024-01-04T00:05:00.000Z", "credit_count": 1,
+                      "total_count": 1},
+           "data": [{"id": 7, "name": "Made", "symbol": "MD", "slug": "made",
+                     "max_supply": 21000000, "circulating_supply": 10000000000,
+                     "platform": None, "quote": {"USD": {"price": 1.5}}}]}
+    with open(f"{scratch}/crypto_data_2024-01-04.json", "w") as fh:
+        fh.write(json.dumps(doc, indent=2))
+    with open(f"{scratch}/crypto_data_2024-01-05.json", "w") as fh:
+        fh.write(json.dumps(doc))
+    rows = S.read_snapshot_files(spark, scratch).orderBy("ins_date").collect()
+    assert [str(r.ins_date) for r in rows] == ["2024-01-04", "2024-01-05"]
+    docs = S.read_snapshot_files(spark, scratch).withColumn("response_id", F.lit(1))
+    general = S.normalize_general(docs)
+    got = general.select("max_supply", "circulating_supply", "platform_id").distinct().collect()
+    assert [tuple(r) for r in got] == [("21000000", 1e10, None)]
+    truncated = f"{scratch}/broken"
+    os.makedirs(truncated)
+    with open(f"{truncated}/crypto_data_2024-01-06.json", "w") as fh:
+        fh.write(json.dumps(doc)[:40])
+    with pytest.raises(Exception):
+        S.read_snapshot_files(spark, truncated).collect()
