@@ -55,3 +55,18 @@ def test_no_python_in_models_and_market_plans(spark):
                 S.run_normalize_general):
         text = plan(run(spark, folder))
         assert not any(node in text for node in PYTHON_NODES), run.__name__
+
+
+def test_latest_load_filter_prunes_lake_partitions(spark, scratch):
+    from snaplake.operators.latest import latest_batch
+    from snaplake.sources import files
+
+    rows = [(i, f"2024-01-0{d}") for d in (1, 2, 3) for i in range(4)]
+    df = spark.createDataFrame(rows, "id int, d string").withColumn("ins_date", F.to_date("d"))
+    files.write_partitions(df.drop("d"), f"{scratch}/lake", "ins_date")
+    lake = spark.read.parquet(f"{scratch}/lake")
+    latest = latest_batch(lake, "ins_date")
+    scan = [line for line in scans(latest) if "id#" in line and "PartitionFilters" in line]
+    assert any("PartitionFilters: [isnotnull(ins_date" in s and "subquery" in s.lower()
+               for s in scan), scan
+    assert sorted(r.id for r in latest.collect()) == [0, 1, 2, 3]
