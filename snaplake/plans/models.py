@@ -137,28 +137,37 @@ def mart_detail(assets: DataFrame, quotes: DataFrame) -> DataFrame:
     return lagged.select(*_detail_columns(lagged, list(PRICE_CHANGE_COLUMNS)))
 
 
-def newest_with_changes(series: DataFrame) -> DataFrame:
-    """Each asset's newest series row with its nine row-offset price changes.
+def newest_price_changes(prices: DataFrame) -> DataFrame:
+    """Per asset, the nine row-offset price changes at its newest series row.
 
     Only the newest row's changes are needed, so instead of a window over the whole history this
     keeps the 366 newest rows of each asset (``row_number`` with a limit becomes a per-task
-    ``WindowGroupLimit`` before the shuffle) and reads the prices at ranks 1+n.
+    ``WindowGroupLimit`` before the shuffle) and reads the prices at ranks 1+n. ``prices`` needs
+    only quote_id, last_updated and price.
     """
     depth = max(PRICE_CHANGE_OFFSETS) + 1
     rn = F.row_number().over(Window.partitionBy("quote_id").orderBy(F.desc("last_updated")))
-    recent = series.withColumn("__rn", rn).where(F.col("__rn") <= depth)
+    recent = prices.select("quote_id", "last_updated", "price").withColumn("__rn", rn).where(
+        F.col("__rn") <= depth)
     newest_price = F.max(F.when(F.col("__rn") == 1, F.col("price")))
-    newest = F.max(F.when(F.col("__rn") == 1, F.struct(*series.columns))).alias("__row")
     changes = [(newest_price - F.max(F.when(F.col("__rn") == n + 1, F.col("price")))).alias(name)
                for name, n in PRICE_CHANGE_COLUMNS.items()]
-    agg = recent.groupBy("quote_id").agg(newest, *changes)
-    return agg.select(*[F.col(f"__row.{c}").alias(c) for c in series.columns],
-                      *PRICE_CHANGE_COLUMNS)
+    return recent.groupBy("quote_id").agg(*changes)
+
+
+def newest_quotes(quote_history: DataFrame) -> DataFrame:
+    """Each asset's newest series row with all its columns.
+
+    The newest quote time per asset is aggregated, matching rows are kept by a semi join (the
+    small per-asset side is broadcast), and only those rows go through the series choice.
+    """
+    return quote_series(latest_per_key(quote_history, ["quote_id"], "last_updated"))
 
 
 def mart_detail_history(assets: DataFrame, quote_history: DataFrame) -> DataFrame:
     """Price changes over each asset's whole quote history, newest row joined to newest asset."""
-    q = newest_with_changes(quote_series(quote_history))
+    changes = newest_price_changes(quote_series(quote_history, []))
+    q = newest_quotes(quote_history).join(changes, "quote_id")
     a = latest_per_key(assets, ["gen_id"], "last_updated")
     joined = join_asset_quotes(a, q)
     return joined.select(*_detail_columns(joined, [f"q.{c}" for c in PRICE_CHANGE_COLUMNS]))
