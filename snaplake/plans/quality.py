@@ -217,6 +217,20 @@ def status_errors(status: DataFrame) -> DataFrame:
             .distinct())
 
 
+def unquoted_listings(general: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Assets listed in a load with no quote row in the same load.
+
+    Such assets vanish from every asset-to-quote join of that day. One row per (ins_date, id) with
+    the asset's best rank and its trimmed name that day. The anti join is keyed by (id, ins_date),
+    so a heavily quoted asset is spread over its days.
+    """
+    listed = general.groupBy("ins_date", "id").agg(
+        F.min("cmc_rank").alias("cmc_rank"), F.min(F.trim(F.col("name"))).alias("name"))
+    quoted = quotes.select(F.col("quote_id").alias("id"), "ins_date")
+    return listed.join(quoted, ["id", "ins_date"], "left_anti").select(
+        "ins_date", "id", "name", "cmc_rank")
+
+
 # --------------------------------------------------------------------------------------------
 # Jobs over a table folder
 # --------------------------------------------------------------------------------------------
@@ -267,6 +281,10 @@ def run_api_credit_usage(spark, root):
     return api_credit_usage(read_history(spark, root, "statuslog"))
 
 
+def run_unquoted_listings(spark, root):
+    return unquoted_listings(read_history(spark, root, "general"), read_history(spark, root, "quote"))
+
+
 def run_status_errors(spark, root):
     return status_errors(read_history(spark, root, "statuslog"))
 
@@ -365,3 +383,10 @@ SELECT DISTINCT ins_date, "timestamp", error_message, credit_count, total_count
 FROM status_history WHERE error_message IS NOT NULL
 """
 
+UNQUOTED_LISTINGS_SQL = """
+SELECT a.ins_date, a.id, min(trim(a.name)) AS name, min(a.cmc_rank) AS cmc_rank
+FROM asset_history a
+WHERE NOT EXISTS (SELECT 1 FROM quote_history q
+                  WHERE q.quote_id = a.id AND q.ins_date = a.ins_date)
+GROUP BY a.ins_date, a.id
+"""

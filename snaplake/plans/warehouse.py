@@ -17,6 +17,7 @@ Locations under an output root::
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -324,9 +325,10 @@ def load_relational_copy(spark: SparkSession, responses: DataFrame, run_date, ur
 def run_load_relational_copy(spark: SparkSession, root: str, run_date=None, url: str | None = None,
                              props: dict[str, str] | None = None,
                              existing_max: dict[str, int] | None = None) -> DataFrame:
-    """Default target: an embedded in-memory Derby database, visible to this JVM only."""
+    """Default target: a new embedded in-memory Derby database, visible to this JVM only, so
+    the ids of a default run start at 1. Pass ``url`` to append to a lasting database."""
     responses = read_responses(spark, root)
     run_date = run_date or default_landing_date(responses)
-    url = url or "jdbc:derby:memory:snaplake;create=true"
+    url = url or f"jdbc:derby:memory:snaplake_{uuid.uuid4().hex};create=true"
     props = props or {"driver": DERBY_DRIVER}
     return load_relational_copy(spark, responses, run_date, url, props, existing_max)

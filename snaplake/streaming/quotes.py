@@ -28,6 +28,8 @@ from snaplake.sources import files
 
 LATEST_BUCKETS = 32
 ALERT_THRESHOLD = 5.0
+ALERT_SCHEMA = ("quote_id int, last_updated timestamp, price double, percent_change_1h double, "
+                "direction string")
 
 
 def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
@@ -160,7 +162,9 @@ def run_stream_hourly_bars(spark, root, out_root=None, max_files_per_trigger=Non
 def run_stream_price_alerts(spark, root, out_root=None, max_files_per_trigger=None):
     path = _run(spark, root, "stream_price_alerts", stream_price_alerts, out_root,
                 max_files_per_trigger)
-    return spark.read.parquet(path)
+    if not files.path_exists(spark, path):
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
 
 
 def run_stream_daily_market_totals(spark, root, out_root=None, max_files_per_trigger=None):
