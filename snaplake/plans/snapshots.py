@@ -69,6 +69,13 @@ def accepted_documents(responses: DataFrame) -> DataFrame:
                     F.col("env.status").alias("status"), F.col("env.data").alias("data")))
 
 
+def accepted_from_classified(classified: DataFrame) -> DataFrame:
+    """``accepted_documents`` taken from already classified responses (no second parse)."""
+    return (classified.where(~F.col("superseded") & F.col("parsed"))
+            .select("response_id", "source_file", "ins_date",
+                    F.col("env.status").alias("status"), F.col("env.data").alias("data")))
+
+
 def status_is_valid(status: Column) -> Column:
     """A status loads when its counts are present and its time parses."""
     return (status.isNotNull() & status["credit_count"].isNotNull()
@@ -194,10 +201,11 @@ def validate_required_fields(docs: DataFrame) -> DataFrame:
                     rec["id"].alias("id"), missing.alias("missing_fields")))
 
 
-def quarantine_bad_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+def quarantine_bad_responses(responses: DataFrame, keep_body: bool = False,
+                             classified: DataFrame | None = None) -> DataFrame:
     """Every landed response not loaded in full, with the first issue that applies:
     ``duplicate`` (superseded landing), ``unparseable`` or ``bad_status``."""
-    classified = classify_responses(responses)
+    classified = classify_responses(responses) if classified is None else classified
     issue = (F.when(F.col("superseded"), F.lit("duplicate"))
              .when(~F.col("parsed"), F.lit("unparseable"))
              .when(~status_is_valid(F.col("env.status")), F.lit("bad_status")))

@@ -72,14 +72,21 @@ def base_tables(docs: DataFrame, currency: str = S.DEFAULT_CURRENCY) -> dict[str
             for name, df in tables.items()}
 
 
-def write_quarantine(responses: DataFrame, docs: DataFrame, root: str) -> None:
+def write_quarantine(classified: DataFrame, docs: DataFrame, root: str) -> None:
     """Keep bad responses (with their raw body) and invalid records apart from loaded tables."""
-    files.write_partitions(S.quarantine_bad_responses(responses, keep_body=True),
-                           f"{root}/quarantine/responses", "ins_date")
+    bad = S.quarantine_bad_responses(classified, keep_body=True, classified=classified)
+    files.write_partitions(bad, f"{root}/quarantine/responses", "ins_date")
     files.write_partitions(S.validate_required_fields(docs),
                            f"{root}/quarantine/records", "ins_date")
 
 
+def parse_once(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classify (and parse) every landed response once; return it persisted with the accepted
+    documents derived from it, so loading and quarantine share one parse."""
+    classified = S.classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    return classified, S.accepted_from_classified(classified)
+
+
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], name: str = "table_name",
             count: str = "row_count") -> DataFrame:
     return spark.createDataFrame(rows, f"{name} string, {count} bigint")
@@ -90,16 +97,16 @@ def transform_snapshot(spark: SparkSession, responses: DataFrame, run_date, out:
     """Parse one listing day, write the four base tables as the current batch, quarantine the
     rest, and return (table_name, row_count) for the four tables."""
     day = responses.where(F.col("ins_date") == F.lit(run_date))
-    docs = S.accepted_documents(day).persist(StorageLevel.MEMORY_AND_DISK)
+    classified, docs = parse_once(day)
     try:
-        write_quarantine(day, docs, out)
+        write_quarantine(classified, docs, out)
         counts = []
         for name, df in base_tables(docs, currency).items():
             path = f"{out}/current/{name}"
             files.write_batch(df, path)
             counts.append((name, spark.read.parquet(path).count()))
     finally:
-        docs.unpersist()
+        classified.unpersist()
     return _counts(spark, counts)
 
 
@@ -175,13 +182,13 @@ def refresh_lake(spark: SparkSession, responses: DataFrame, lake: str, out: str,
                  currency: str = S.DEFAULT_CURRENCY) -> None:
     """Load every landed day into the lake: each day with accepted documents replaces its
     partitions table by table, from all of that day's documents."""
-    docs = S.accepted_documents(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    classified, docs = parse_once(responses)
     try:
-        write_quarantine(responses, docs, out)
+        write_quarantine(classified, docs, out)
         for name, df in base_tables(docs, currency).items():
             files.append_history(df, lake, name)
     finally:
-        docs.unpersist()
+        classified.unpersist()
 
 
 def lake_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
