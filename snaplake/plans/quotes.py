@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from snaplake.functions.timestamps import utc_date
 from snaplake.schemas import QUOTE_COLUMNS
 
+# Volatility is annualized over calendar days: the market trades every day.
+ANNUALIZE_DAYS = 365
+SQRT_YEAR = math.sqrt(ANNUALIZE_DAYS)
+
 
 def _pick_max(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row greatest by ``order`` (NULL sorts lowest), then by the remaining columns."""
@@ -95,7 +99,3 @@ def daily_returns(quotes: DataFrame, closes: DataFrame | None = None) -> DataFra
                     F.datediff("day", "prev_day").cast("int").alias("gap_days"),
                     F.when(positive, ratio - 1).alias("simple_return"),
                     F.when(positive, F.ln(ratio)).alias("log_return")))
-
-
-ANNUALIZE_DAYS = 365
-SQRT_YEAR = math.sqrt(ANNUALIZE_DAYS)

@@ -201,11 +201,14 @@ def validate_required_fields(docs: DataFrame) -> DataFrame:
                     rec["id"].alias("id"), missing.alias("missing_fields")))
 
 
-def quarantine_bad_responses(responses: DataFrame, keep_body: bool = False,
-                             classified: DataFrame | None = None) -> DataFrame:
+def quarantine_bad_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """Every landed response not loaded in full, with the first issue that applies:
     ``duplicate`` (superseded landing), ``unparseable`` or ``bad_status``."""
-    classified = classify_responses(responses) if classified is None else classified
+    return quarantine_from_classified(classify_responses(responses), keep_body)
+
+
+def quarantine_from_classified(classified: DataFrame, keep_body: bool = False) -> DataFrame:
+    """``quarantine_bad_responses`` over responses already classified (no second parse)."""
     issue = (F.when(F.col("superseded"), F.lit("duplicate"))
              .when(~F.col("parsed"), F.lit("unparseable"))
              .when(~status_is_valid(F.col("env.status")), F.lit("bad_status")))

@@ -74,7 +74,7 @@ def base_tables(docs: DataFrame, currency: str = S.DEFAULT_CURRENCY) -> dict[str
 
 def write_quarantine(classified: DataFrame, docs: DataFrame, root: str) -> None:
     """Keep bad responses (with their raw body) and invalid records apart from loaded tables."""
-    bad = S.quarantine_bad_responses(classified, keep_body=True, classified=classified)
+    bad = S.quarantine_from_classified(classified, keep_body=True)
     files.write_partitions(bad, f"{root}/quarantine/responses", "ins_date")
     files.write_partitions(S.validate_required_fields(docs),
                            f"{root}/quarantine/records", "ins_date")
