@@ -184,6 +184,21 @@ def volume_leaders(quotes: DataFrame, k: int = 20) -> DataFrame:
                     F.try_divide(F.col("volume_24h"), F.col("__total")).alias("volume_share")))
 
 
+def market_breadth_daily(quotes: DataFrame) -> DataFrame:
+    """Per load day: assets up, down and flat over 24 hours, and the advance/decline ratio.
+
+    Breadth shows whether a move of the total market cap is broad or carried by a few leaders.
+    Load quotes without a reported 24h change are left out; the ratio is NULL without decliners.
+    """
+    lq = load_quotes(quotes).where(F.col("percent_change_24h").isNotNull())
+    pct = F.col("percent_change_24h")
+    agg = lq.groupBy("ins_date").agg(F.count_if(pct > 0).alias("advancers"),
+                                     F.count_if(pct < 0).alias("decliners"),
+                                     F.count_if(pct == 0).alias("unchanged"))
+    return agg.withColumn("advance_decline_ratio",
+                          F.try_divide(F.col("advancers"), F.col("decliners")).cast("double"))
+
+
 def monthly_asset_summary(quotes: DataFrame) -> DataFrame:
     """Per asset and UTC month: first, last, lowest and highest close, days, and the return."""
     c = daily_closes(quotes).withColumn("month", utc_month_start("day"))
@@ -364,6 +379,10 @@ def run_volume_leaders(spark, root):
     return volume_leaders(_q(spark, root))
 
 
+def run_market_breadth_daily(spark, root):
+    return market_breadth_daily(_q(spark, root))
+
+
 def run_monthly_asset_summary(spark, root):
     return monthly_asset_summary(_q(spark, root))
 
@@ -621,3 +640,14 @@ SELECT p.id_a, p.id_b, coalesce(s.n_days, 0) AS n_days,
 FROM pairs p LEFT JOIN stats s USING (id_a, id_b)
 """
 
+MARKET_BREADTH_DAILY_SQL = f"""
+SELECT ins_date, count(*) FILTER (WHERE percent_change_24h > 0) AS advancers,
+       count(*) FILTER (WHERE percent_change_24h < 0) AS decliners,
+       count(*) FILTER (WHERE percent_change_24h = 0) AS unchanged,
+       CASE WHEN count(*) FILTER (WHERE percent_change_24h < 0) > 0
+            THEN count(*) FILTER (WHERE percent_change_24h > 0)
+                 / count(*) FILTER (WHERE percent_change_24h < 0) END AS advance_decline_ratio
+FROM ({LOAD_QUOTES_SQL}) WHERE percent_change_24h IS NOT NULL
+GROUP BY ins_date
+"""
+
