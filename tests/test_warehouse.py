@@ -98,6 +98,18 @@ def test_register_lake_tables_sees_every_stored_row(spark, scratch):
         assert got == dict(expected)
 
 
+def test_register_follows_a_moved_lake(spark, scratch):
+    small, larger = data_dir("sf0.001"), data_dir("sf0.01")
+    first = {r.table_name: r.row_count for r in
+             W.run_register_lake_tables(spark, small, out_root=f"{scratch}/a").collect()}
+    second = {r.table_name: r.row_count for r in
+              W.run_register_lake_tables(spark, larger, out_root=f"{scratch}/b").collect()}
+    expected = Counter()
+    for (table, _), n in history_counts(larger).items():
+        expected[table] += n
+    assert second == dict(expected) and first != second
+
+
 def test_refresh_warehouse_replaces_landed_days_and_is_repeatable(spark, scratch):
     folder = data_dir("sf0.01")
     lake = dict(history_counts(folder))
