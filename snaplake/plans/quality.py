@@ -109,15 +109,23 @@ def check_freshness(models: dict[str, DataFrame], run_date) -> DataFrame:
     return _union([stale_loads(m, df, run_date) for m, df in models.items()])
 
 
+def child_counts(child: DataFrame, child_col: str) -> DataFrame:
+    """Rows per non-null child value; counted before any join so a hot value is one row."""
+    return (child.where(F.col(child_col).isNotNull())
+            .groupBy(F.col(child_col).alias("child_value")).agg(F.count(F.lit(1)).alias("rows")))
+
+
+def parent_values(parent: DataFrame, parent_col: str) -> DataFrame:
+    return (parent.where(F.col(parent_col).isNotNull())
+            .select(F.col(parent_col).alias("child_value")).distinct())
+
+
 def orphans(rule: str, child: DataFrame, child_col: str, parent: DataFrame,
             parent_col: str) -> DataFrame:
     """Non-null child values absent from the parent column, with child row counts."""
-    kids = child.where(F.col(child_col).isNotNull()).select(F.col(child_col).alias("child_value"))
-    parents = parent.where(F.col(parent_col).isNotNull()).select(
-        F.col(parent_col).alias("child_value")).distinct()
-    return (kids.join(parents, "child_value", "left_anti").groupBy("child_value")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(rule).alias("rule"), F.col("child_value").cast("int"), "rows"))
+    missing = child_counts(child, child_col).join(
+        parent_values(parent, parent_col), "child_value", "left_anti")
+    return missing.select(F.lit(rule).alias("rule"), F.col("child_value").cast("int"), "rows")
 
 
 def check_relationship(staged: dict[str, DataFrame], facts: dict[str, DataFrame]) -> DataFrame:
@@ -166,11 +174,10 @@ def _table_rules(table: str, models: dict[str, DataFrame], run_date) -> DataFram
         rules.append((today, "is_today", stale))
     if rel:
         child_col, parent_table, parent_col = rel
-        parent = models[parent_table].where(F.col(parent_col).isNotNull()).select(
-            F.col(parent_col).alias("__p")).distinct()
-        missing = (df.where(F.col(child_col).isNotNull())
-                   .join(parent, F.col(child_col) == F.col("__p"), "left_anti")
-                   .select(F.count(F.lit(1))).scalar())
+        missing = (child_counts(df, child_col)
+                   .join(parent_values(models[parent_table], parent_col), "child_value",
+                         "left_anti")
+                   .select(F.sum("rows")).scalar())
         rules.append((child_col, "relationship", F.first(missing)))
     counts = df.agg(*[agg.alias(f"__r{i}") for i, (_, _, agg) in enumerate(rules)])
     stacked = F.inline(F.array(*[
@@ -226,7 +233,7 @@ def unquoted_listings(general: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     listed = general.groupBy("ins_date", "id").agg(
         F.min("cmc_rank").alias("cmc_rank"), F.min(F.trim(F.col("name"))).alias("name"))
-    quoted = quotes.select(F.col("quote_id").alias("id"), "ins_date")
+    quoted = quotes.select(F.col("quote_id").alias("id"), "ins_date").distinct()
     return listed.join(quoted, ["id", "ins_date"], "left_anti").select(
         "ins_date", "id", "name", "cmc_rank")
 

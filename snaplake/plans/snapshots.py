@@ -12,7 +12,7 @@ position so quarantine rows can name the record. Everything stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,16 @@ DEFAULT_CURRENCY = "USD"
 def mark_superseded(responses: DataFrame) -> DataFrame:
     """Add ``superseded``: true when the same source_file landed again later.
 
-    The window is keyed by file name, whose groups hold only the re-landings of one file.
+    The newest landing of each file is a partially aggregated ``max`` (so a file landed a great
+    many times collapses inside each task), and it is joined back on ``response_id``, which is
+    unique, so no file's copies gather in one task.
     """
-    newest = F.max(F.struct("landed_at", "response_id")).over(Window.partitionBy("source_file"))
-    return responses.withColumn(
-        "superseded", F.struct("landed_at", "response_id") != newest)
+    newest = (responses.groupBy("source_file")
+              .agg(F.max(F.struct("landed_at", "response_id")).alias("__n"))
+              .select(F.col("__n.response_id").alias("response_id"),
+                      F.lit(False).alias("superseded")))
+    return (responses.join(newest, "response_id", "left")
+            .withColumn("superseded", F.coalesce(F.col("superseded"), F.lit(True))))
 
 
 def parse_envelope(body: Column) -> Column:
