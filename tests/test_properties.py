@@ -27,3 +27,40 @@ def test_serial_ids_do_not_depend_on_partition_count(spark):
         df = spark.range(0, 500, numPartitions=parts)
         ids = sorted(r.row_id for r in assign_serial_ids(df, 10).collect())
         assert ids == list(range(11, 511))
+
+
+def test_time_parsing_matches_reference_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from snaplake.functions.timestamps import parse_instant
+    from tests.listing_reference import parse_time
+
+    shaped = st.builds(
+        lambda y, mo, d, h, mi, s, frac, zone: f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}"
+                                               f"{frac}{zone}",
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+        st.integers(0, 61), st.integers(0, 61),
+        st.sampled_from(["", ".1", ".12", ".123", ".1234", "."]),
+        st.sampled_from(["Z", "+02:00", "-05:30", "+14:00", "+0200", "", "z", " Z"]))
+    texts = st.lists(st.one_of(shaped, st.text(max_size=30)), min_size=1, max_size=200)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
+        got = {r.i: r.p for r in df.select("i", parse_instant("t").alias("p")).collect()}
+        for i, v in enumerate(values):
+            expected = parse_time(v)
+            assert got[i] == expected, (v, got[i], expected)
+
+    check()
+
+
+def test_surrogate_keys_keep_null_positions_apart(spark):
+    from snaplake.functions.keys import surrogate_key
+
+    df = spark.createDataFrame([(None, "a"), ("a", None), (None, None)], "x string, y string")
+    keys = [r.k for r in df.select(surrogate_key(df, ["x", "y"]).alias("k")).collect()]
+    assert len(set(keys)) == 3
