@@ -84,18 +84,22 @@ def stamp_fact_time(staged: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def fact_general(general: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact table of the staged assets, stamped with the build time ``run_ts``."""
     return stamp_fact_time(stage_general(general), run_ts)
 
 
 def fact_platform(platform: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact table of the staged platforms, stamped with the build time ``run_ts``."""
     return stamp_fact_time(stage_platform(platform), run_ts)
 
 
 def fact_quote(quote: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact table of the staged quotes, stamped with the build time ``run_ts``."""
     return stamp_fact_time(stage_quote(quote), run_ts)
 
 
 def fact_status(statuslog: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact table of the staged newest response status, stamped with the build time ``run_ts``."""
     return stamp_fact_time(stage_status(statuslog), run_ts)
 
 

@@ -169,16 +169,20 @@ def quote_columns(rec: Column, ins_date: Column, currency: str = DEFAULT_CURRENC
 
 
 def normalize_general(docs: DataFrame) -> DataFrame:
+    """The ``general`` table: one typed row of asset attributes per accepted record."""
     recs = accepted_records(docs)
     return recs.select(*general_columns(F.col("rec"), F.col("ins_date")))
 
 
 def normalize_platform(docs: DataFrame) -> DataFrame:
+    """The ``platform`` table: the host chain and token address of every accepted record."""
     recs = accepted_records(docs)
     return recs.select(*platform_columns(F.col("rec"), F.col("ins_date")))
 
 
 def normalize_quote(docs: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
+    """The ``quote`` table: one row per accepted record with the currency's measures (NULL when
+    the record has no entry for it)."""
     recs = accepted_records(docs)
     return recs.select(*quote_columns(F.col("rec"), F.col("ins_date"), currency))
 

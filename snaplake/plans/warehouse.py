@@ -201,6 +201,7 @@ def lake_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
 # --------------------------------------------------------------------------------------------
 
 def run_land_snapshots(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land every response of ``root`` in the raw zone and return the zone's rows."""
     out = output_root(spark, root, out_root)
     files.land_snapshots(read_responses(spark, root), f"{out}/raw")
     return files.read_raw_zone(spark, f"{out}/raw")
@@ -242,6 +243,8 @@ def run_build_models(spark: SparkSession, root: str, run_ts: dt.datetime | None
 
 def run_refresh_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                           out_root: str | None = None) -> DataFrame:
+    """The whole daily flow: seed the lake from history (once), load every landed day into it,
+    write quarantine, publish staging, facts and marts; return row counts per output."""
     out = f"{output_root(spark, root, out_root)}/refresh_warehouse"
     lake = f"{out}/lake"
     seed_lake(spark, root, lake)

@@ -56,6 +56,7 @@ def ingest_new_snapshots(spark: SparkSession, landing: str, lake: str, checkpoin
 
 def run_ingest_new_snapshots(spark: SparkSession, root: str, out_root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the files landed in ``root`` (resuming from the checkpoint); return lake counts."""
     out = f"{output_root(spark, root, out_root)}/ingest_new_snapshots"
     lake = f"{out}/lake"
     seed_lake(spark, root, lake)

@@ -141,18 +141,21 @@ def _run(spark: SparkSession, root: str, name: str, starter, out_root: str | Non
 
 
 def run_stream_latest_quotes(spark, root, out_root=None, max_files_per_trigger=None):
+    """Run the latest-quote stream over ``root`` to the end of its files; return the table."""
     path = _run(spark, root, "stream_latest_quotes", stream_latest_quotes, out_root,
                 max_files_per_trigger)
     return files.read_keyed(spark, path, QUOTE_COLUMNS)
 
 
 def run_stream_dedup_quotes(spark, root, out_root=None, max_files_per_trigger=None):
+    """Run the deduplicating stream over ``root``; return (quote_id, last_updated, price, ins_date)."""
     path = _run(spark, root, "stream_dedup_quotes", stream_dedup_quotes, out_root,
                 max_files_per_trigger)
     return files.read_keyed(spark, path, ["quote_id", "last_updated", "price", "ins_date"])
 
 
 def run_stream_hourly_bars(spark, root, out_root=None, max_files_per_trigger=None):
+    """Run the hourly-bar stream over ``root``; return the bars table."""
     path = _run(spark, root, "stream_hourly_bars", stream_hourly_bars, out_root,
                 max_files_per_trigger)
     return files.read_keyed(spark, path, ["quote_id", "hour_start", "open", "high", "low",
@@ -160,6 +163,7 @@ def run_stream_hourly_bars(spark, root, out_root=None, max_files_per_trigger=Non
 
 
 def run_stream_price_alerts(spark, root, out_root=None, max_files_per_trigger=None):
+    """Run the price-alert stream over ``root``; return every alert emitted so far."""
     path = _run(spark, root, "stream_price_alerts", stream_price_alerts, out_root,
                 max_files_per_trigger)
     if not files.path_exists(spark, path):
@@ -168,6 +172,7 @@ def run_stream_price_alerts(spark, root, out_root=None, max_files_per_trigger=No
 
 
 def run_stream_daily_market_totals(spark, root, out_root=None, max_files_per_trigger=None):
+    """Run the market-totals stream over ``root``; return the per-day totals."""
     path = _run(spark, root, "stream_daily_market_totals", stream_daily_market_totals, out_root,
                 max_files_per_trigger)
     return files.read_keyed(spark, path, ["ins_date", "n_assets", "total_market_cap",
