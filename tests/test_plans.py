@@ -70,3 +70,8 @@ def test_latest_load_filter_prunes_lake_partitions(spark, scratch):
     assert any("PartitionFilters: [isnotnull(ins_date" in s and "subquery" in s.lower()
                for s in scan), scan
     assert sorted(r.id for r in latest.collect()) == [0, 1, 2, 3]
+
+
+def test_nine_lags_share_one_window(spark):
+    text = plan(M.run_price_change_series(spark, data_dir("sf0.01")))
+    assert text.count("+- Window [") + text.startswith("Window [") == 1, text
