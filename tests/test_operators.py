@@ -119,3 +119,32 @@ def test_conform_schema_binds_by_name_and_fails_on_required_nulls(spark):
         assert "required column a is NULL" in str(err)
     else:
         raise AssertionError("a NULL required column must fail")
+
+
+def test_chunked_offsets_random_shapes(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    shapes = st.tuples(
+        st.lists(st.integers(1, 400), min_size=1, max_size=4),   # rows per key
+        st.integers(1, 90),                                       # chunk rows
+        st.lists(st.integers(1, 120), min_size=1, max_size=3, unique=True),  # offsets
+        st.integers(10, 2000))                                    # minutes between rows
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(shapes)
+    def check(shape):
+        sizes, chunk, offsets, step = shape
+        start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+        rows = [(k, start + dt.timedelta(minutes=step * i), float((i * 7919 + k) % 101))
+                for k, n in enumerate(sizes) for i in range(n)]
+        df = spark.createDataFrame(rows, "k int, t timestamp, v double").repartition(3)
+        named = {f"d{n}": n for n in offsets}
+        pdf = df.toPandas().sort_values(["k", "t"])
+        for name, n in named.items():
+            pdf[name] = pdf["v"] - pdf.groupby("k")["v"].shift(n)
+        expected = pdf.astype(object).where(pdf.notna(), None)[["k", "t", "v", *named]]
+        got = chunked_offset_differences(df, "k", "t", "v", named, chunk_rows=chunk)
+        assert_same_rows(got.select("k", "t", "v", *named), expected)
+
+    check()
