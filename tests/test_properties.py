@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from snaplake.operators.latest import latest_batch, latest_per_key
 from snaplake.plans import models as M
 from snaplake.sources.jdbc import assign_serial_ids
@@ -64,3 +66,33 @@ def test_surrogate_keys_keep_null_positions_apart(spark):
     df = spark.createDataFrame([(None, "a"), ("a", None), (None, None)], "x string, y string")
     keys = [r.k for r in df.select(surrogate_key(df, ["x", "y"]).alias("k")).collect()]
     assert len(set(keys)) == 3
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from snaplake.plans import market as K
+    from snaplake.plans import snapshots as S
+
+    folder = data_dir("odd")
+    jobs = [K.run_daily_close, K.run_hourly_bars, K.run_stale_quotes, M.run_stage_general,
+            S.run_normalize_general]
+
+    def as_epoch(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name)
+                if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                for f in df.schema.fields]
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                       for r in df.select(*cols).collect())
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        baseline = [as_epoch(run(spark, folder)) for run in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")  # a half-hour offset
+        shifted = [as_epoch(run(spark, folder)) for run in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for run, a, b in zip(jobs, baseline, shifted):
+        assert a == b, run.__name__
