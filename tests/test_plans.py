@@ -32,8 +32,11 @@ def test_day_scoped_parsing_pushes_the_date_into_the_scan(spark):
     responses = spark.read.parquet(f"{data_dir('sf0.01')}/listing_responses.parquet")
     docs = S.accepted_documents(responses.where(F.col("ins_date") == F.lit("2025-01-05")
                                                 .cast("date")))
-    (scan,) = scans(docs)
-    assert "PushedFilters: [IsNotNull(ins_date), EqualTo(ins_date" in scan
+    found = scans(docs)
+    assert found
+    for scan in found:
+        pushed = scan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+        assert "EqualTo(ins_date,2025-01-05)" in pushed, scan
 
 
 def test_newest_rows_use_a_group_limit_before_the_shuffle(spark):
