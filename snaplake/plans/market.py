@@ -199,6 +199,21 @@ def market_breadth_daily(quotes: DataFrame) -> DataFrame:
                           F.try_divide(F.col("advancers"), F.col("decliners")).cast("double"))
 
 
+def volume_concentration_daily(quotes: DataFrame) -> DataFrame:
+    """Per load day: how concentrated 24h volume is across assets.
+
+    ``hhi`` is the Herfindahl index (sum of squared volume shares, 1 when one asset has all the
+    volume) and ``effective_assets`` its inverse, the number of equal-volume assets that would
+    give the same concentration. One partially aggregated pass: sum(v^2) / sum(v)^2.
+    """
+    lq = load_quotes(quotes).where(F.col("volume_24h") > 0)
+    v = F.col("volume_24h")
+    agg = lq.groupBy("ins_date").agg(F.count(F.lit(1)).alias("n_assets"),
+                                     F.sum(v * v).alias("__sq"), F.sum(v).alias("__total"))
+    hhi = F.col("__sq") / (F.col("__total") * F.col("__total"))
+    return agg.select("ins_date", "n_assets", hhi.alias("hhi"), (1 / hhi).alias("effective_assets"))
+
+
 def monthly_asset_summary(quotes: DataFrame) -> DataFrame:
     """Per asset and UTC month: first, last, lowest and highest close, days, and the return."""
     c = daily_closes(quotes).withColumn("month", utc_month_start("day"))
@@ -383,6 +398,10 @@ def run_market_breadth_daily(spark, root):
     return market_breadth_daily(_q(spark, root))
 
 
+def run_volume_concentration_daily(spark, root):
+    return volume_concentration_daily(_q(spark, root))
+
+
 def run_monthly_asset_summary(spark, root):
     return monthly_asset_summary(_q(spark, root))
 
@@ -651,3 +670,11 @@ FROM ({LOAD_QUOTES_SQL}) WHERE percent_change_24h IS NOT NULL
 GROUP BY ins_date
 """
 
+VOLUME_CONCENTRATION_DAILY_SQL = f"""
+SELECT ins_date, count(*) AS n_assets,
+       sum(volume_24h * volume_24h) / (sum(volume_24h) * sum(volume_24h)) AS hhi,
+       (sum(volume_24h) * sum(volume_24h)) / sum(volume_24h * volume_24h) AS effective_assets
+FROM ({LOAD_QUOTES_SQL}) WHERE volume_24h > 0
+GROUP BY ins_date
+"""
+
