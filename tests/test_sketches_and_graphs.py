@@ -133,3 +133,29 @@ def test_return_clusters_cover_assets_with_history(spark):
     feats = SK.return_features(spark.read.parquet(f"{folder}/quote_history.parquet")).count()
     assert len(clusters) == feats
     assert all(0 <= r.cluster < 4 for r in clusters)
+
+
+def test_return_clusters_separate_two_regimes(spark):
+    import datetime as dt
+    import random
+
+    from snaplake.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA
+
+    # Made-up quotes in two regimes that differ in both return and volatility: assets 1-4 rise
+    # about 0.2% a day with 0.1% noise, assets 5-8 fall about 3% a day with 8% noise.
+    rng = random.Random(17)
+    base = {c: None for c in QUOTE_COLUMNS}
+    rows = []
+    for asset in range(1, 9):
+        drift, scale = (0.002, 0.001) if asset <= 4 else (-0.03, 0.08)
+        price = 100.0
+        for day in range(60):
+            price *= 1 + drift + rng.gauss(0, scale)
+            ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+            rows.append(tuple({**base, "quote_id": asset, "price": price, "last_updated": ts,
+                               "ins_date": ts.date()}[c] for c in QUOTE_COLUMNS))
+    quotes = spark.createDataFrame(rows, QUOTE_SCHEMA)
+    got = {r.quote_id: r.cluster for r in SK.asset_return_clusters(quotes, k=2).collect()}
+    assert len(got) == 8
+    calm, volatile = {got[a] for a in range(1, 5)}, {got[a] for a in range(5, 9)}
+    assert len(calm) == 1 and len(volatile) == 1 and calm != volatile
