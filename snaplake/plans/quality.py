@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.plans.models import (
@@ -238,6 +238,25 @@ def unquoted_listings(general: DataFrame, quotes: DataFrame) -> DataFrame:
         "ins_date", "id", "name", "cmc_rank")
 
 
+def quote_gap_report(general: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Runs of consecutive load days in which a listed asset had no quote (feed outages).
+
+    Load days are the distinct load dates of the asset history, numbered in order (one row per
+    day, so the numbering window and its broadcast are bounded by the length of the history).
+    Within an asset, unquoted days whose numbers are consecutive form one run: the day number minus
+    the row number is constant along a run. The per-asset window holds at most one row per day.
+    """
+    days = general.select("ins_date").distinct()
+    numbered = F.broadcast(days.select(
+        "ins_date", F.row_number().over(Window.orderBy("ins_date")).alias("__i")))
+    missing = unquoted_listings(general, quotes).select("id", "ins_date").join(numbered, "ins_date")
+    run = F.col("__i") - F.row_number().over(Window.partitionBy("id").orderBy("__i"))
+    return (missing.withColumn("__run", run).groupBy("id", "__run")
+            .agg(F.min("ins_date").alias("gap_start"), F.max("ins_date").alias("gap_end"),
+                 F.count(F.lit(1)).alias("missing_loads"))
+            .select("id", "gap_start", "gap_end", "missing_loads"))
+
+
 # --------------------------------------------------------------------------------------------
 # Jobs over a table folder
 # --------------------------------------------------------------------------------------------
@@ -292,6 +311,10 @@ def run_unquoted_listings(spark, root):
     return unquoted_listings(read_history(spark, root, "general"), read_history(spark, root, "quote"))
 
 
+def run_quote_gap_report(spark, root):
+    return quote_gap_report(read_history(spark, root, "general"), read_history(spark, root, "quote"))
+
+
 def run_status_errors(spark, root):
     return status_errors(read_history(spark, root, "statuslog"))
 
@@ -397,3 +420,13 @@ WHERE NOT EXISTS (SELECT 1 FROM quote_history q
                   WHERE q.quote_id = a.id AND q.ins_date = a.ins_date)
 GROUP BY a.ins_date, a.id
 """
+
+QUOTE_GAP_REPORT_SQL = f"""
+WITH d AS (SELECT ins_date, row_number() OVER (ORDER BY ins_date) AS i
+           FROM (SELECT DISTINCT ins_date FROM asset_history)),
+m AS (SELECT u.id, u.ins_date, d.i FROM ({UNQUOTED_LISTINGS_SQL}) u JOIN d USING (ins_date)),
+r AS (SELECT id, ins_date, i - row_number() OVER (PARTITION BY id ORDER BY i) AS run FROM m)
+SELECT id, min(ins_date) AS gap_start, max(ins_date) AS gap_end, count(*) AS missing_loads
+FROM r GROUP BY id, run
+"""
+

@@ -96,3 +96,23 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for run, a, b in zip(jobs, baseline, shifted):
         assert a == b, run.__name__
+
+
+def test_quote_gap_runs(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from snaplake.plans import quality as Q
+
+    # Made-up listings over six load days: asset 1 lacks quotes on days 2, 3 and 5, asset 2 on
+    # day 6 only, asset 3 is always quoted.
+    days = [dt.date(2024, 1, d) for d in range(1, 7)]
+    listed = [(a, d) for a in (1, 2, 3) for d in days]
+    missing = {(1, days[1]), (1, days[2]), (1, days[4]), (2, days[5])}
+    general = spark.createDataFrame(listed, "id int, ins_date date").withColumn(
+        "name", F.lit("x")).withColumn("cmc_rank", F.lit(1))
+    quotes = spark.createDataFrame([r for r in listed if r not in missing],
+                                   "quote_id int, ins_date date")
+    got = sorted(tuple(r) for r in Q.quote_gap_report(general, quotes).collect())
+    assert got == [(1, days[1], days[2], 2), (1, days[4], days[4], 1), (2, days[5], days[5], 1)]
