@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.llm.shared_tables import settle
 from snaplake.llm.text_columns import bind, words
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_table
@@ -96,10 +97,11 @@ def host_verdicts(measured: DataFrame, host: str = "source",
     m, v = F.col("__m"), F.col("__v")
     strength = F.when(v > 0, F.greatest(m * (1 - m) / v - 1, F.lit(0.0))).otherwise(F.col("__n"))
     shrunk = (F.col("host_failures") + strength * m) / (F.col("host_docs") + strength)
-    # The moments are a single row.
-    return hosts.join(F.broadcast(moments)).select(
+    # The moments are a single row. The result has a row per host, so it is mostly small enough to go
+    # to the documents; a host with most of them is then no burden.
+    return settle(hosts.join(F.broadcast(moments)).select(
         "host", "host_docs", "host_failures", shrunk.alias("host_rate"),
-        (shrunk > max_failure_rate).alias("host_failed"))
+        (shrunk > max_failure_rate).alias("host_failed")), "host-verdicts")
 
 
 def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> DataFrame:

@@ -132,6 +132,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", "simhash", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                         shingle_words: int = SHINGLE_WORDS,
+                         max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows without a doc_id come last. Of rows that share doc_id and text, one stays.
+    """
+    row = F.struct(F.col(f"`{doc_id}`").isNull().alias("none"), F.col(f"`{doc_id}`").alias("id"),
+                   F.xxhash64(f"`{text}`").alias("tag"))
+    rows = docs.withColumn("__row", row)
+    groups = near_duplicates(rows, "__row", text, shingle_words, max_distance)
+    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+
+
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: doc_id, fingerprint (hexadecimal), component_id."""
     found = near_duplicates(read_table(spark, root, "documents"))

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_table
@@ -39,7 +40,8 @@ SORTED_STARTS = 200_000
 # More segments around one pivot than this are compared by hashes of their strings instead.
 MAX_SEGMENTS = 20_000
 
-SEGMENT = "key long, seg_a long, seg_b long, first int, starts int, pivot int"
+SEGMENT = StructType.fromDDL(
+    "key long, seg_a long, seg_b long, first int, starts int, pivot int")
 
 
 def cut_segments(data: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
@@ -99,9 +101,7 @@ def _list_segments(data: bytes, length: int) -> list[tuple]:
 
 def segments(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """All segments of ``texts`` (doc_id, tag, text): doc_id, tag and the columns of ``SEGMENT``."""
-    out = texts.select("doc_id", "tag").schema
-    for field in SEGMENT.split(", "):
-        out = out.add(*field.split(" "))
+    out = StructType([*texts.select("doc_id", "tag").schema, *SEGMENT])
     arrow = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,3 +215,179 @@ def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         cuts = np.flatnonzero(np.diff(starts) != 1) + 1
         for run in np.split(starts, cuts):
             yield int(run[0]), int(run[-1]) + 1
+
+
+def _fetch_segments(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The columns of ``SEGMENT`` and ``data``, the text of each wanted segment."""
+    listed = wanted.groupBy("doc_id", "tag").agg(
+        F.collect_list(F.struct(*SEGMENT.names)).alias("cut"))
+    schema = StructType([*SEGMENT, StructField("data", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, cut in zip(*batch.columns, strict=True):
+                data, rows = text.as_buffer().to_pybytes(), cut.values
+                spans = zip(rows.field("first").to_pylist(), rows.field("starts").to_pylist(),
+                            strict=True)
+                parts = pa.array([data[a:a + n - 1 + length] for a, n in spans], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.flatten(), parts], schema.names)
+
+    joined = texts.join(listed, texts["doc_id"].eqNullSafe(listed["doc_id"])
+                        & (texts["tag"] == listed["tag"]))
+    return joined.select("text", "cut").mapInArrow(run, schema)
+
+
+def _sort_groups(length: int):
+    """Repeated starts of segments that arrive sorted by key: seg_a, seg_b, start, end."""
+    def results(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
+        # A group is sorted in slices of equal distance to the pivot: only those strings can match.
+        total = sum(s[2] for s in group)
+        nearest, furthest = min(s[3] - s[2] + 1 for s in group), max(s[3] for s in group)
+        slices = -(-total // SORTED_STARTS)
+        width = -(-(furthest - nearest + 1) // slices)
+        for low in range(nearest, furthest + 1, width):
+            part = [(s, max(0, s[3] - low - width + 1), min(s[2] - 1, s[3] - low)) for s in group]
+            part = [p for p in part if p[1] <= p[2]]
+            if part:
+                found = repeated_starts([p[0][4] for p in part], [p[1] for p in part],
+                                        [p[2] for p in part], length)
+                for (segment, _, _), starts in zip(part, found, strict=True):
+                    for start, end in _runs(starts):
+                        yield segment[0], segment[1], start, end
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        key, seen, starts, out = None, None, 0, []
+
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
+                ["seg_a", "seg_b", "start", "end"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                # Whole groups are sorted together until there are enough starts for one go.
+                if row[0] != key and starts >= SORTED_STARTS // 4:
+                    out += results(held)
+                    held, starts = [], 0
+                    if len(out) > 10_000:
+                        yield packed()
+                        out = []
+                if row[:3] != seen:
+                    held.append(row[1:])
+                    starts += row[3]
+                key, seen = row[0], row[:3]
+        if held:
+            out += results(held)
+        if out:
+            yield packed()
+
+    return run
+
+
+def _hash_strings(length: int):
+    """Every string of a segment as its hash: seg_a, seg_b, start, hash_a, hash_b."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, starts, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                hashes = np.frombuffer(b"".join(
+                    xxhash.xxh3_128_digest(data[i:i + length]) for i in range(starts)), "<i8")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(starts, a)), pa.array(np.full(starts, b)),
+                     pa.array(np.arange(starts, dtype=np.int32)), pa.array(hashes[::2].copy()),
+                     pa.array(hashes[1::2].copy())], ["seg_a", "seg_b", "start", "hash_a", "hash_b"])
+    return run
+
+
+def repeated_passages(texts: DataFrame, length: int = LENGTH,
+                      max_segments: int = MAX_SEGMENTS) -> DataFrame:
+    """Where texts (doc_id, tag, text as binary) repeat: doc_id, tag and ``runs``.
+
+    ``runs`` is an array of (start, end): starts of strings of ``length`` bytes that occur elsewhere
+    too, end exclusive. Texts without any are left out. ``tag`` tells texts of one doc_id apart; rows
+    that agree in both are copies.
+    """
+    cut = segments(texts, length)
+    common = cut.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    cut = cut_lineage(cut.join(common, "key", "left_semi"))
+
+    names = SEGMENT.names
+    distinct = cut.groupBy("key", "seg_a", "seg_b").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "tag", *names[3:])).alias("s"))
+    around = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    contested = distinct.join(around, "key").select(
+        "s.doc_id", "s.tag", "key", "seg_a", "seg_b", *[f"s.{c}" for c in names[3:]], "n")
+
+    ordinary = _fetch_segments(texts, contested.where(F.col("n") <= max_segments), length)
+    hits = "seg_a long, seg_b long, start int, end int"
+    sorted_hits = (ordinary.repartition("key").sortWithinPartitions("key", "seg_a", "seg_b")
+                   .select("key", "seg_a", "seg_b", "starts", "pivot", "data")
+                   .mapInArrow(_sort_groups(length), hits))
+    # A pivot with very many different surroundings would outgrow a task. Its strings are spread by
+    # their own hashes.
+    crowded = _fetch_segments(texts, contested.where(F.col("n") > max_segments), length)
+    strings = crowded.select("seg_a", "seg_b", "starts", "data").mapInArrow(
+        _hash_strings(length), "seg_a long, seg_b long, start int, hash_a long, hash_b long").distinct()
+    twice = strings.groupBy("hash_a", "hash_b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    hashed_hits = strings.join(twice, ["hash_a", "hash_b"]).select(
+        "seg_a", "seg_b", "start", (F.col("start") + 1).alias("end"))
+    copied = distinct.where("copies > 1").select(
+        "seg_a", "seg_b", F.lit(0).alias("start"), F.col("s.starts").alias("end"))
+
+    found = (sorted_hits.union(hashed_hits).union(copied).groupBy("seg_a", "seg_b")
+             .agg(F.collect_list(F.struct("start", "end")).alias("hits")))
+    return (cut.join(found, ["seg_a", "seg_b"])
+            .select("doc_id", "tag", F.explode(F.transform("hits", lambda h: F.struct(
+                (h["start"] + F.col("first")).alias("start"), (h["end"] + F.col("first")).alias("end"))))
+                .alias("run"))
+            .groupBy("doc_id", "tag").agg(F.sort_array(F.collect_set("run")).alias("runs")))
+
+
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   length: int = LENGTH) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that stay.
+
+    A null text counts as an empty one. Since texts are cut between bytes, ``kept`` may hold parts of
+    a character at a cut.
+    """
+    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(body).alias("tag"),
+                        body.cast("binary").alias("text"))
+    runs = repeated_passages(texts, length).withColumnsRenamed({"doc_id": "__id", "tag": "__tag"})
+    schema = texts.select("doc_id").schema
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(name, "long")
+    schema = schema.add("kept", "binary")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(schema)
+        for batch in batches:
+            rows = [_without(t.as_buffer().to_pybytes(), r.as_py() or [], length)
+                    for t, r in zip(*batch.columns[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(c, f.type) for c, f in
+                                    zip(zip(*rows), list(arrow)[1:], strict=True)]], schema=arrow)
+
+    joined = texts.join(runs, texts["doc_id"].eqNullSafe(F.col("__id"))
+                        & (texts["tag"] == F.col("__tag")), "left")
+    return joined.select("doc_id", "text", "runs").mapInArrow(run, schema)
+
+
+def _without(data: bytes, runs: list[dict], length: int) -> tuple[int, int, int, bytes]:
+    spans: list[list[int]] = []
+    for run in runs:
+        end = run["end"] - 1 + length
+        if spans and run["start"] <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], end)
+        else:
+            spans.append([run["start"], end])
+    edges = [0, *(e for s in spans for e in s), len(data)]
+    kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return len(data), len(data) - len(kept), len(spans), kept
+
+
+def run_repeat_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Remove repeated passages from every document: doc_id, sizes, and a digest of what stays."""
+    docs = read_table(spark, root, "documents")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                       F.sha2("kept", 256).alias("kept_sha256"))
