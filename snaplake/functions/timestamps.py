@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # The accepted shape of a time text; the calendar check is left to the parser.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,3})?(Z|[+-]\d{2}:\d{2})$"
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 
 
@@ -33,14 +35,24 @@ def is_unparseable_instant(text: Column | str) -> Column:
     return t.isNotNull() & parse_instant(t).isNull()
 
 
+def _start_of(ts: Column | str, micros: int) -> Column:
+    """Microseconds since 1970 at which the instant's period of length ``micros`` began.
+
+    Counted on the instant itself: local wall time repeats an hour when clocks go back.
+    """
+    since_epoch = F.unix_micros(_col(ts))
+    return since_epoch - F.pmod(since_epoch, F.lit(micros))
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
+    return F.date_from_unix_date((_start_of(ts, DAY_MICROS) / DAY_MICROS).cast("int"))
 
 
 def utc_month_start(ts_or_date: Column | str) -> Column:
@@ -50,8 +62,7 @@ def utc_month_start(ts_or_date: Column | str) -> Column:
 
 def utc_hour_start(ts: Column | str) -> Column:
     """The instant truncated to the start of its UTC hour."""
-    wall = F.date_trunc("hour", utc_wall_clock(ts))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    return F.timestamp_micros(_start_of(ts, HOUR_MICROS))
 
 
 def utc_text(ts: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:

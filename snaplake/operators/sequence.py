@@ -4,8 +4,8 @@
 one task. When one key holds a large share of the data (a leading asset quoted all day long),
 that task holds it all. This operator computes the same result with bounded groups:
 
-1. **Position.** Rows are numbered within ``(key, block)`` where ``block`` is a coarse time bucket
-   (one UTC day by default). Block sizes are counted (partial aggregation) and turned into
+1. **Position.** Rows are numbered within ``(key, block)`` where ``block`` is a time bucket (one
+   UTC hour by default). Block sizes are counted (partial aggregation) and turned into
    starting offsets on that small per-block table, then joined back on ``(key, block)``, giving
    each row its 0-based position in its key's series.
 2. **Chunks with a halo.** Positions are cut into chunks of ``chunk_rows`` rows. The last ``h``
@@ -16,9 +16,6 @@ that task holds it all. This operator computes the same result with bounded grou
 Every shuffle is keyed by (key, block) or (key, chunk), so no task receives more than one block or
 one chunk plus its halo, however the rows are spread over keys. The result equals the plain
 window exactly; ``order`` must be unique within a key.
-
-The chunked plan costs about five shuffles against one for the plain window, so the size of the
-largest key is measured first and the plain window is kept while every key fits one task.
 """
 
 from __future__ import annotations
@@ -26,17 +23,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.functions.timestamps import utc_date
+from snaplake.functions.timestamps import utc_hour_start
 
 DEFAULT_CHUNK_ROWS = 1 << 16
-# Largest key a single window task is allowed to hold before the chunked plan is used.
-DEFAULT_MAX_KEY_ROWS = 2_000_000
 
 
 def series_positions(df: DataFrame, key: str, order: str, block: Column | None = None,
                      name: str = "__pos") -> DataFrame:
     """Add ``name``: 0-based position of each row within its key, ordered by ``order``."""
-    block = utc_date(order) if block is None else block
+    block = utc_hour_start(order) if block is None else block
     blocked = df.withColumn("__block", block)
     sizes = blocked.groupBy(key, "__block").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(key).orderBy("__block").rowsBetween(
@@ -49,37 +44,15 @@ def series_positions(df: DataFrame, key: str, order: str, block: Column | None =
             .drop("__block", "__start"))
 
 
-def largest_key_rows(df: DataFrame, key: str) -> int:
-    """Rows of the largest key (a partially aggregated count; one number reaches the driver)."""
-    value = df.groupBy(key).count().agg(F.max("count")).first()[0]
-    return int(value or 0)
-
-
 def row_offset_differences(df: DataFrame, key: str, order: str, value: str,
                            offsets: dict[str, int], block: Column | None = None,
-                           chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                           max_key_rows: int | None = DEFAULT_MAX_KEY_ROWS) -> DataFrame:
+                           chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Add one column per ``offsets`` entry: ``value`` minus ``value`` that many rows earlier in
-    the key's series ordered by ``order``; NULL when there is no such row or either is NULL.
-
-    When every key holds at most ``max_key_rows`` rows (measured first), one window per key is
-    the cheapest exact plan. Otherwise, or with ``max_key_rows=None``, the chunked plan runs.
-    """
+    the key's series ordered by ``order``; NULL when there is no such row or either is NULL."""
     if not offsets:
         return df
     if min(offsets.values()) < 1:
         raise ValueError("offsets must be positive")
-    if max_key_rows is not None and largest_key_rows(df, key) <= max_key_rows:
-        w = Window.partitionBy(key).orderBy(order)
-        return df.select("*", *[(F.col(value) - F.lag(value, n).over(w)).alias(name)
-                                for name, n in offsets.items()])
-    return chunked_offset_differences(df, key, order, value, offsets, block, chunk_rows)
-
-
-def chunked_offset_differences(df: DataFrame, key: str, order: str, value: str,
-                               offsets: dict[str, int], block: Column | None = None,
-                               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """The bounded-group plan described in the module docstring."""
     halo_rows = max(offsets.values())
     chunk = max(int(chunk_rows), halo_rows)
     positioned = (series_positions(df, key, order, block)

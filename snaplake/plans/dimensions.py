@@ -17,6 +17,9 @@ from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_history
 
 ATTRIBUTES = ["name", "symbol", "platform_id"]
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+# Plain or scientific notation; other texts that a cast would take, such as 1d, are no numbers.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def normalized_name(c: Column) -> Column:
@@ -24,11 +27,11 @@ def normalized_name(c: Column) -> Column:
 
 
 def normalized_symbol(c: Column) -> Column:
-    return F.upper(F.trim(c))
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def normalized_tag(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def load_rows(general: DataFrame) -> DataFrame:
@@ -124,20 +127,6 @@ def merge_load(dimension: DataFrame, load: DataFrame) -> DataFrame:
     return j.select(*cols)
 
 
-def prior_dimension(general: DataFrame, before) -> DataFrame:
-    """Current-state dimension from all loads before date ``before``."""
-    rows = load_rows(general).where(F.col("ins_date") < before)
-    return current_state(rows).withColumn("action", F.lit(None).cast("string"))
-
-
-def asset_dimension_upsert(general: DataFrame) -> DataFrame:
-    """Dimension from all loads before the latest, merged with the latest load."""
-    latest = general.select(F.max("ins_date")).scalar()
-    rows = load_rows(general)
-    merged = merge_load(prior_dimension(general, latest), rows.where(F.col("ins_date") == latest))
-    return merged.select(*DIMENSION_COLUMNS)
-
-
 def symbol_collisions(general: DataFrame) -> DataFrame:
     """Normalized symbols held by two or more assets in the latest load."""
     latest = latest_batch(general, "ins_date")
@@ -148,13 +137,15 @@ def symbol_collisions(general: DataFrame) -> DataFrame:
 
 
 def _latest_asset_rows(general: DataFrame) -> DataFrame:
-    """Per id of the latest load, its row with the newest last_updated, then smallest name."""
+    """Per id of the latest load, its row with the newest last_updated, then smallest name, then
+    best rank (null last)."""
     latest = latest_batch(general, "ins_date")
     order = F.struct(F.col("last_updated").isNull().alias("a"),
                      (-F.unix_micros("last_updated")).alias("b"),
                      normalized_name(F.col("name")).alias("name"),
-                     F.col("platform_id").alias("platform_id"),
-                     F.col("cmc_rank").alias("cmc_rank"))
+                     F.col("cmc_rank").isNull().alias("unranked"),
+                     F.col("cmc_rank").alias("cmc_rank"),
+                     F.col("platform_id").alias("platform_id"))
     return latest.groupBy("id").agg(F.min(order).alias("__r")).select(
         "id", F.col("__r.name").alias("name"), F.col("__r.platform_id").alias("platform_id"),
         F.col("__r.cmc_rank").alias("cmc_rank"))
@@ -172,15 +163,14 @@ def platform_token_counts(general: DataFrame) -> DataFrame:
         "platform_id", "tokens", "host_name", "host_rank")
 
 
-def platform_hosting_depth(general: DataFrame, checkpoint: bool = True,
-                           max_rounds: int = 64) -> DataFrame:
+def platform_hosting_depth(general: DataFrame) -> DataFrame:
     """Root chain and hosting depth of every asset in the latest load, by pointer doubling.
 
     Each round joins every unresolved asset to the entry of the ancestor it points at, doubling
     the distance covered, so a chain of length L resolves in about log2(L) rounds. Rounds stop
     when no more assets resolve; what remains is on or leads into a cycle and gets NULL. Lineage
-    is cut with ``checkpoint()`` after each round. A host carrying many tokens is a skewed join
-    key on the left side only; adaptive execution splits that partition.
+    is cut with ``checkpoint()`` after each round. Assets resolved once are not joined again, so a
+    root that carries most tokens is no hot key.
     """
     latest = latest_batch(general, "ins_date")
     order = F.struct(F.col("last_updated").isNull().alias("a"),
@@ -199,21 +189,20 @@ def platform_hosting_depth(general: DataFrame, checkpoint: bool = True,
                      (F.col("host").isNull() | F.col("__known").isNull()).alias("done")))
     # done: anc is the root (either the asset itself, or a host outside the load).
     unresolved = None
-    for _ in range(max_rounds):
-        state = cut_lineage(state) if checkpoint else state.cache()
+    while True:
+        state = cut_lineage(state)
         count = state.where(~F.col("done")).count()
         if count == 0 or count == unresolved:
             break
         unresolved = count
         other = state.select(F.col("id").alias("anc"), F.col("anc").alias("anc2"),
                              F.col("dist").alias("dist2"), F.col("done").alias("done2"))
-        stepped = state.join(other, "anc", "left")
-        jump = ~F.col("done") & F.col("anc2").isNotNull()
-        state = stepped.select(
-            "id",
-            F.when(jump, F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
+        jump = F.col("anc2").isNotNull()
+        stepped = state.where(~F.col("done")).join(other, "anc", "left").select(
+            "id", F.when(jump, F.col("anc2")).otherwise(F.col("anc")).alias("anc"),
             F.when(jump, F.col("dist") + F.col("dist2")).otherwise(F.col("dist")).alias("dist"),
-            (F.col("done") | (jump & F.col("done2"))).alias("done"))
+            (jump & F.col("done2")).alias("done"))
+        state = state.where("done").union(stepped)
     return state.select("id", F.when(F.col("done"), F.col("anc")).alias("root_id"),
                         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"))
 
@@ -241,7 +230,8 @@ def tag_market_cap(general: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def supply_consistency_check(general: DataFrame) -> DataFrame:
     """Asset rows whose supplies contradict each other (negative, above total, above max)."""
-    max_value = F.expr("try_cast(max_supply AS DOUBLE)")
+    max_value = F.when(F.col("max_supply").rlike(NUMBER_PATTERN),
+                       F.col("max_supply").try_cast("double"))
     rows = general.select("id", "ins_date", "circulating_supply", "total_supply",
                           max_value.alias("max_value"))
     circ, total, mx = F.col("circulating_supply"), F.col("total_supply"), F.col("max_value")

@@ -23,6 +23,8 @@ from snaplake.operators.latest import latest_batch, latest_per_key
 from snaplake.operators.sequence import row_offset_differences
 from snaplake.operators.topk import positions
 from snaplake.plans.quotes import quote_series
+from snaplake.session import output_root
+from snaplake.sources import catalog
 from snaplake.sources.tables import read_history
 
 # Row offsets of the detail marts' price changes, named price_change_{n}d.
@@ -215,51 +217,80 @@ def _run_ts(spark: SparkSession, root: str, run_ts: dt.datetime | None) -> dt.da
     return run_ts or default_run_ts(default_run_date(spark, root))
 
 
+def _publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Rebuild the table ``<namespace>.<model>`` below the job's output folder and return it."""
+    namespace, model = name.split(".")
+    folder = f"{output_root(spark, root)}/models"
+    catalog.create_namespace(spark, namespace, f"{folder}/{namespace}.db")
+    catalog.publish_table(df, name, f"{folder}/{namespace}/{model}")
+    return spark.table(name)
+
+
+def _staged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    catalog.publish_view(df, name)
+    return spark.table(name)
+
+
 def run_stage_general(spark: SparkSession, root: str) -> DataFrame:
-    return stage_general(read_history(spark, root, "general"))
+    """Publish the view general_data and return it."""
+    return _staged(spark, "general_data", stage_general(read_history(spark, root, "general")))
 
 
 def run_stage_platform(spark: SparkSession, root: str) -> DataFrame:
-    return stage_platform(read_history(spark, root, "platform"))
+    """Publish the view platform_data and return it."""
+    return _staged(spark, "platform_data", stage_platform(read_history(spark, root, "platform")))
 
 
 def run_stage_quote(spark: SparkSession, root: str) -> DataFrame:
-    return stage_quote(read_history(spark, root, "quote"))
+    """Publish the view quote_data and return it."""
+    return _staged(spark, "quote_data", stage_quote(read_history(spark, root, "quote")))
 
 
 def run_stage_status(spark: SparkSession, root: str) -> DataFrame:
-    return stage_status(read_history(spark, root, "statuslog"))
+    """Publish the view statuslog_data and return it."""
+    return _staged(spark, "statuslog_data", stage_status(read_history(spark, root, "statuslog")))
 
 
 def run_fact_general(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    return fact_general(read_history(spark, root, "general"), _run_ts(spark, root, run_ts))
+    """Rebuild the table facts.gen_data_h and return it."""
+    return _publish(spark, root, "facts.gen_data_h", fact_general(
+        read_history(spark, root, "general"), _run_ts(spark, root, run_ts)))
 
 
 def run_fact_platform(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    return fact_platform(read_history(spark, root, "platform"), _run_ts(spark, root, run_ts))
+    """Rebuild the table facts.pltf_data_h and return it."""
+    return _publish(spark, root, "facts.pltf_data_h", fact_platform(
+        read_history(spark, root, "platform"), _run_ts(spark, root, run_ts)))
 
 
 def run_fact_quote(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    return fact_quote(read_history(spark, root, "quote"), _run_ts(spark, root, run_ts))
+    """Rebuild the table facts.quotes_data_h and return it."""
+    return _publish(spark, root, "facts.quotes_data_h", fact_quote(
+        read_history(spark, root, "quote"), _run_ts(spark, root, run_ts)))
 
 
 def run_fact_status(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    return fact_status(read_history(spark, root, "statuslog"), _run_ts(spark, root, run_ts))
+    """Rebuild the table facts.stlog_data_h and return it."""
+    return _publish(spark, root, "facts.stlog_data_h", fact_status(
+        read_history(spark, root, "statuslog"), _run_ts(spark, root, run_ts)))
 
 
 def run_mart_nominal(spark: SparkSession, root: str) -> DataFrame:
-    return mart_nominal(stage_general(read_history(spark, root, "general")),
-                        stage_quote(read_history(spark, root, "quote")))
+    """Rebuild the table marts.nominal_info from freshly built facts and return it."""
+    return _publish(spark, root, "marts.nominal_info", mart_nominal(
+        run_fact_general(spark, root), run_fact_quote(spark, root)))
 
 
 def run_mart_detail(spark: SparkSession, root: str) -> DataFrame:
-    return mart_detail(stage_general(read_history(spark, root, "general")),
-                       stage_quote(read_history(spark, root, "quote")))
+    """Rebuild the table marts.det_info from freshly built facts and return it."""
+    return _publish(spark, root, "marts.det_info", mart_detail(
+        run_fact_general(spark, root), run_fact_quote(spark, root)))
 
 
 def run_mart_detail_history(spark: SparkSession, root: str) -> DataFrame:
-    return mart_detail_history(stage_general(read_history(spark, root, "general")),
-                               read_history(spark, root, "quote"))
+    """Rebuild the table marts.det_info_history and return it."""
+    return _publish(spark, root, "marts.det_info_history", mart_detail_history(
+        run_fact_general(spark, root), read_history(spark, root, "quote")))
 
 
 def run_price_change_series(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from snaplake.plans.models import (
     stamp_fact_time,
 )
 from snaplake.schemas import GENERAL_COLUMNS, PLATFORM_COLUMNS, QUOTE_COLUMNS, STATUS_COLUMNS
+from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import HISTORY_TABLES, read_history
 
 
@@ -265,11 +266,14 @@ def history_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_history(spark, root, base) for base, name in HISTORY_TABLES.items()}
 
 
+def fact_frames(staged: dict[str, DataFrame], run_ts: dt.datetime) -> dict[str, DataFrame]:
+    return {FACT_OF[m]: stamp_fact_time(df, run_ts) for m, df in staged.items()}
+
+
 def model_frames(spark: SparkSession, root: str, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """Staging models and their fact tables (staged rows stamped with ``run_ts``)."""
     staged = staged_models(spark, root)
-    facts = {FACT_OF[m]: stamp_fact_time(df, run_ts) for m, df in staged.items()}
-    return {**staged, **facts}
+    return {**staged, **fact_frames(staged, run_ts)}
 
 
 def run_check_not_null(spark, root):
@@ -295,8 +299,10 @@ def run_check_relationship(spark, root):
 
 
 def run_quality_report(spark, root, run_date=None):
+    """Check staging and facts. Each staged model is computed once and serves both layers."""
     run_date = run_date or default_run_date(spark, root)
-    return quality_report(model_frames(spark, root, default_run_ts(run_date)), run_date)
+    staged = {m: cut_lineage(df) for m, df in staged_models(spark, root).items()}
+    return quality_report({**staged, **fact_frames(staged, default_run_ts(run_date))}, run_date)
 
 
 def run_duplicate_loads(spark, root):

@@ -14,11 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snaplake.functions.timestamps import is_unparseable_instant, parse_instant
 from snaplake.operators.nested import explode_records
-from snaplake.schemas import CORRUPT_COLUMN, ENVELOPE_SCHEMA, QUOTE_MEASURES
+from snaplake.schemas import ENVELOPE_SCHEMA, QUOTE_MEASURES, with_text_values
 from snaplake.sources.tables import read_responses
 
 REQUIRED_FIELDS = ["id", "name", "slug", "symbol"]  # alphabetical, the order they are reported in
@@ -45,31 +44,40 @@ def mark_superseded(responses: DataFrame) -> DataFrame:
 
 
 def parse_envelope(body: Column) -> Column:
-    """Parse a body with the explicit envelope schema, recording parse failures."""
-    return F.from_json(body, ENVELOPE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The document of a body, by the explicit envelope schema.
 
+    Values are read as text and then converted one by one, so a value of the wrong type is null
+    and costs neither its record nor its page.
+    """
+    text = F.from_json(body, with_text_values(ENVELOPE_SCHEMA))
+    return text.try_cast(ENVELOPE_SCHEMA)
+
+
+def is_complete_object(body: Column) -> Column:
+    """Whether a body is one complete JSON object, whatever its fields hold.
 
-def is_complete_object(body: Column, env: Column) -> Column:
-    """True when the body parsed as one complete JSON object (truncation and non-objects fail)."""
-    return (env.isNotNull() & env[CORRUPT_COLUMN].isNull()
-            & F.rtrim(body).endswith("}") & F.ltrim(body).startswith("{"))
+    The body is read as a value inside another object. What follows it is only found if the body
+    ends where its own object does.
+    """
+    whole = F.from_json(F.concat(F.lit('{"doc":'), body, F.lit(',"sentinel":1}')),
+                        "doc string, sentinel int, _corrupt_record string",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce((whole["sentinel"] == 1) & whole["_corrupt_record"].isNull()
+                      & whole["doc"].startswith("{"), F.lit(False))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every landed response with ``superseded``, ``parsed`` (complete object) and ``env``."""
-    marked = mark_superseded(responses)
-    env = parse_envelope(F.col("body"))
-    return (marked.withColumn("env", env)
-            .withColumn("parsed", is_complete_object(F.col("body"), F.col("env"))))
+    return (mark_superseded(responses).withColumn("env", parse_envelope(F.col("body")))
+            .withColumn("parsed", is_complete_object(F.col("body"))))
 
 
 def accepted_documents(responses: DataFrame) -> DataFrame:
     """Counted, parseable documents: response_id, source_file, ins_date, status, data."""
     marked = mark_superseded(responses).where(~F.col("superseded"))
-    env = parse_envelope(F.col("body"))
-    return (marked.select("response_id", "source_file", "ins_date", "body", env.alias("env"))
-            .where(is_complete_object(F.col("body"), F.col("env")))
+    return (marked.where(is_complete_object(F.col("body")))
+            .select("response_id", "source_file", "ins_date",
+                    parse_envelope(F.col("body")).alias("env"))
             .select("response_id", "source_file", "ins_date",
                     F.col("env.status").alias("status"), F.col("env.data").alias("data")))
 
@@ -278,12 +286,6 @@ def snapshot_head(docs: DataFrame) -> DataFrame:
         usd["last_updated"].alias("usd_last_updated"))
 
 
-def stamp_ingest_date(df: DataFrame, run_date=None) -> DataFrame:
-    """Set ``ins_date``: the given load date, or today's date when none is given."""
-    value = F.current_date() if run_date is None else F.lit(run_date).cast("date")
-    return df.withColumn("ins_date", value)
-
-
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
 
@@ -294,8 +296,7 @@ def read_snapshot_files(spark: SparkSession, path: str, multiline: bool = True)
     a document (JSON Lines). A document that does not parse fails the read instead of becoming a
     row of NULLs. The listing day is taken from the date in the file name.
     """
-    schema = T.StructType([f for f in ENVELOPE_SCHEMA.fields if f.name != CORRUPT_COLUMN])
-    df = (spark.read.schema(schema).option("multiLine", str(multiline).lower())
+    df = (spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", str(multiline).lower())
           .option("mode", "FAILFAST").json(path))
     name = F.col("_metadata.file_name")
     return df.select(
@@ -333,14 +334,6 @@ def run_normalize_status(spark: SparkSession, root: str) -> DataFrame:
     return normalize_status(_docs(spark, root))
 
 
-def run_validate_required_fields(spark: SparkSession, root: str) -> DataFrame:
-    return validate_required_fields(_docs(spark, root))
-
-
-def run_quarantine_bad_responses(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_bad_responses(read_responses(spark, root))
-
-
 def run_timestamp_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return timestamp_parse_failures(_docs(spark, root))
 

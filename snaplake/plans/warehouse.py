@@ -73,11 +73,14 @@ def base_tables(docs: DataFrame, currency: str = S.DEFAULT_CURRENCY) -> dict[str
 
 
 def write_quarantine(classified: DataFrame, docs: DataFrame, root: str) -> None:
-    """Keep bad responses (with their raw body) and invalid records apart from loaded tables."""
-    bad = S.quarantine_from_classified(classified, keep_body=True)
-    files.write_partitions(bad, f"{root}/quarantine/responses", "ins_date")
-    files.write_partitions(S.validate_required_fields(docs),
-                           f"{root}/quarantine/records", "ins_date")
+    """Keep bad responses (with their raw body) and invalid records apart from loaded tables.
+
+    Every processed day is replaced: one that landed again without faults has none left.
+    """
+    files.replace_days(S.quarantine_from_classified(classified, keep_body=True), classified,
+                       f"{root}/quarantine/responses")
+    files.replace_days(S.validate_required_fields(docs), classified,
+                       f"{root}/quarantine/records")
 
 
 def parse_once(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -215,6 +218,25 @@ def run_transform_snapshot(spark: SparkSession, root: str, run_date=None,
     return transform_snapshot(spark, responses, run_date, out)
 
 
+def run_quarantine_bad_responses(spark: SparkSession, root: str,
+                                 out_root: str | None = None) -> DataFrame:
+    """Write every landed response that isn't loaded in full, with its body; return the list."""
+    path = f"{output_root(spark, root, out_root)}/bad_responses"
+    responses = read_responses(spark, root)
+    files.replace_days(S.quarantine_bad_responses(responses, keep_body=True), responses, path)
+    return files.read_days(spark, path).select("response_id", "source_file", "ins_date", "issue")
+
+
+def run_validate_required_fields(spark: SparkSession, root: str,
+                                 out_root: str | None = None) -> DataFrame:
+    """Write the records that lack a required field apart from the loaded tables; return them."""
+    path = f"{output_root(spark, root, out_root)}/bad_records"
+    responses = read_responses(spark, root)
+    files.replace_days(S.validate_required_fields(S.accepted_documents(responses)), responses, path)
+    return files.read_days(spark, path).select("response_id", "ins_date", "record_index", "id",
+                                               "missing_fields")
+
+
 def run_append_history(spark: SparkSession, root: str, run_date=None,
                        out_root: str | None = None) -> DataFrame:
     responses = read_responses(spark, root)
@@ -258,10 +280,10 @@ def run_refresh_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime |
 
 def run_deduplicate_quote_history(spark: SparkSession, root: str,
                                   out_root: str | None = None) -> DataFrame:
-    """Write the cleaned quote history partitioned by ins_date and return it."""
+    """Rebuild the cleaned quote history, partitioned by ins_date, and return it."""
     path = f"{output_root(spark, root, out_root)}/quote_history_clean"
     cleaned = quote_series(read_history(spark, root, "quote"))
-    files.write_partitions(cleaned, path, "ins_date")
+    files.rebuild_partitions(cleaned, path, "ins_date")
     return files.read_partitioned(spark, path, {"ins_date": "date"}).select(*QUOTE_COLUMNS)
 
 
@@ -275,21 +297,32 @@ def run_asset_dimension_scd2(spark: SparkSession, root: str,
 
 def run_asset_dimension_upsert(spark: SparkSession, root: str,
                                out_root: str | None = None) -> DataFrame:
-    """Build the dimension from all loads before the latest, then merge the latest load into it
-    in place: only the key buckets the load touches are rewritten."""
-    general = read_history(spark, root, "general")
+    """Merge new loads into the stored dimension, rewriting only the key buckets they touch.
+
+    The first run builds it from all loads before the latest. Later runs merge the loads that came
+    since, in order; without any, the latest is merged again and changes nothing.
+    """
     path = f"{output_root(spark, root, out_root)}/asset_dimension"
-    latest = general.agg(F.max("ins_date")).first()[0]
-    rows = load_rows(general)
-    prior = current_state(rows.where(F.col("ins_date") < F.lit(latest))).withColumn(
-        "action", F.lit(None).cast("string"))
+    rows = load_rows(read_history(spark, root, "general"))
+    # One entry per load date.
+    loads = sorted(r.ins_date for r in rows.select("ins_date").distinct().collect())
+    if not loads:
+        return current_state(rows).withColumn("action", F.lit(None).cast("string"))
     buckets = 64
-    prior = prior.withColumn("__part", files.key_bucket(["id"], buckets))
-    prior.hint("rebalance", "__part").write.mode("overwrite").partitionBy("__part").parquet(path)
-    merge_dimension(spark, path, rows.where(F.col("ins_date") == F.lit(latest)), buckets)
-    # Buckets the load did not touch hold only ids absent from it.
+    if not files.path_exists(spark, f"{path}/_SUCCESS"):
+        prior = current_state(rows.where(F.col("ins_date") < F.lit(loads[-1]))).withColumn(
+            "action", F.lit(None).cast("string")).withColumn("__part", files.key_bucket(["id"], buckets))
+        prior.hint("rebalance", "__part").write.mode("overwrite").partitionBy("__part").parquet(path)
+        pending = loads[-1:]
+    else:
+        merged = files.read_keyed(spark, path, DIMENSION_COLUMNS).agg(F.max("last_seen")).first()[0]
+        pending = [d for d in loads if merged is None or d > merged] or loads[-1:]
+    for load_date in pending:
+        merge_dimension(spark, path, rows.where(F.col("ins_date") == F.lit(load_date)), buckets)
+    # Buckets without an asset of the latest load were left alone: theirs are absent from it.
+    gone = F.col("last_seen") < F.lit(loads[-1])
     return files.read_keyed(spark, path, DIMENSION_COLUMNS).withColumn(
-        "action", F.coalesce(F.col("action"), F.lit("absent")))
+        "action", F.when(gone, "absent").otherwise(F.col("action")))
 
 
 def merge_dimension(spark: SparkSession, path: str, load: DataFrame, buckets: int = 64) -> None:

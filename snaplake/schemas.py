@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 STATUS_STRUCT = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("error_message", T.StringType()),
@@ -62,14 +60,23 @@ RECORD_STRUCT = T.StructType([
     T.StructField("quote", T.MapType(T.StringType(), QUOTE_ENTRY_STRUCT)),
 ])
 
-# One landed listing document. The corrupt-record field is filled by the JSON reader when a body
-# does not parse, so broken documents are caught instead of becoming rows of nulls.
+# One landed listing document.
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("status", STATUS_STRUCT),
     T.StructField("data", T.ArrayType(RECORD_STRUCT)),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
+
+def with_text_values(dtype: T.DataType) -> T.DataType:
+    """The same nesting with every single value read as text."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, with_text_values(f.dataType)) for f in dtype])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(with_text_values(dtype.elementType))
+    if isinstance(dtype, T.MapType):
+        return T.MapType(T.StringType(), with_text_values(dtype.valueType))
+    return T.StringType()
+
 GENERAL_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()),
     T.StructField("name", T.StringType()),

@@ -35,8 +35,28 @@ def write_batch(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_batch(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def replace_days(df: DataFrame, days: DataFrame, path: str, day: str = "ins_date") -> None:
+    """Replace the partitions of all ``days``, also of those for which ``df`` has no rows.
+
+    Such a day could not be overwritten by nothing, so each day gets one more row, empty but for the
+    mark ``__day_only``. ``read_days`` leaves these rows out.
+    """
+    marks = days.select(day).where(F.col(day).isNotNull()).distinct().withColumn(
+        "__day_only", F.lit(True))
+    write_partitions(df.withColumn("__day_only", F.lit(False)).unionByName(
+        marks, allowMissingColumns=True), path, day)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by ``replace_days``."""
+    return (spark.read.option("basePath", path).parquet(path).where(~F.col("__day_only"))
+            .drop("__day_only"))
+
+
+def rebuild_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace a whole partitioned table; partitions that ``df`` lacks are gone afterwards."""
+    (df.hint("rebalance", partition_by).sortWithinPartitions(partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, partition_types: dict[str, str]) -> DataFrame:
@@ -60,11 +80,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def land_snapshots(responses: DataFrame, raw_path: str) -> None:
     """Keep each source file's newest landing under its listing day; a day rewrite replaces it.
 
-    Bodies are stored byte for byte, parseable or not, one row per (ins_date, source_file).
+    Bodies are stored byte for byte, parseable or not, one row per source file. A file that landed
+    for two days counts for the day of its newest landing.
     """
-    newest = (responses.groupBy("ins_date", "source_file")
-              .agg(F.max(F.struct("landed_at", "response_id", "body")).alias("__r"))
-              .select("ins_date", "source_file", F.col("__r.body").alias("document")))
+    newest = (responses.groupBy("source_file")
+              .agg(F.max(F.struct("landed_at", "response_id", "ins_date", "body")).alias("__r"))
+              .select("__r.ins_date", "source_file", F.col("__r.body").alias("document")))
     write_partitions(newest, raw_path, "ins_date")
 
 

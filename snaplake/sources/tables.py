@@ -28,9 +28,3 @@ def read_responses(spark: SparkSession, root: str) -> DataFrame:
 def read_history(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Flat history of base table ``table`` (general, platform, quote or statuslog)."""
     return read_table(spark, root, HISTORY_TABLES[table])
-
-
-def read_lake_table(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
-    """A partitioned lake table ``<lake_root>/<table>/ins_date=.../``."""
-    return (spark.read.option("basePath", f"{lake_root}/{table}")
-            .parquet(f"{lake_root}/{table}"))

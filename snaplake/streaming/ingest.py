@@ -42,10 +42,10 @@ def ingest_new_snapshots(spark: SparkSession, landing: str, lake: str, checkpoin
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
-        touched = F.broadcast(batch.select("ins_date").distinct())  # days of one batch
+        # The days of one batch are few; named in the filter, they let the scan skip other files.
+        days = [r[0] for r in batch.select("ins_date").distinct().collect()]
         landed = session.read.schema(LANDING_SCHEMA).parquet(landing)
-        day_files = landed.join(touched, "ins_date", "left_semi").select(*LANDING_SCHEMA.names)
-        refresh_lake(session, day_files, lake, out)
+        refresh_lake(session, landed.where(F.col("ins_date").isin(days)), lake, out)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -8,9 +8,9 @@ table, and the checkpoint makes a restart skip files already processed.
 
 * latest quotes  - key quote_id; newest quote time, then load date, then price.
 * deduplicated   - key (quote_id, last_updated); greatest load date, then price.
-* hourly bars    - recomputed for every touched (asset, hour) from the deduplicated table,
-                   so late quotes update their hour instead of being dropped.
-* price alerts   - appended once per (quote_id, last_updated), checked against earlier alerts.
+* hourly bars    - rebuilt for every touched quote day from the deduplicated table, so late quotes
+                   update their hour and a bar whose quotes were withdrawn is gone.
+* price alerts   - rebuilt likewise: one per deduplicated quote, corrected or withdrawn with it.
 * market totals  - per load day, recomputed from one quote per (asset, load day).
 """
 
@@ -21,15 +21,12 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.timestamps import utc_date
 from snaplake.plans.market import hourly_bars, market_totals_daily
-from snaplake.plans.quotes import quote_series
 from snaplake.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA
 from snaplake.session import output_root
 from snaplake.sources import files
 
 LATEST_BUCKETS = 32
 ALERT_THRESHOLD = 5.0
-ALERT_SCHEMA = ("quote_id int, last_updated timestamp, price double, percent_change_1h double, "
-                "direction string")
 
 
 def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
@@ -59,10 +56,15 @@ def merge_series(batch: DataFrame, path: str) -> DataFrame:
                         utc_date("last_updated"), "__day")
 
 
-def _replace_rows(rows: DataFrame, path: str, keys: list[str], partition, epoch_id: int) -> None:
-    """Upsert where the newest micro-batch wins (recomputed results replace older ones)."""
-    files.upsert(rows.withColumn("__epoch", F.lit(epoch_id)), path, keys, ["__epoch"],
-                 partition, "__day")
+def _stored_days(merged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """The days that a merge touched, and all rows the merged table now holds for them.
+
+    The days of a micro-batch are few; named in the filter, they keep the scan to their partitions.
+    """
+    days = [r[0] for r in merged.select("__day").distinct().collect() if r[0] is not None]
+    spark = merged.sparkSession
+    stored = spark.read.option("basePath", path).parquet(path).where(F.col("__day").isin(days))
+    return spark.createDataFrame([(d,) for d in days], "__day date"), stored.select(*QUOTE_COLUMNS)
 
 
 def stream_latest_quotes(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
@@ -79,27 +81,29 @@ def stream_hourly_bars(spark: SparkSession, source: str, path: str, checkpoint:
     series_path = f"{path}_series"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        touched_days = merge_series(batch, series_path).select("__day").distinct()
-        stored = (batch.sparkSession.read.option("basePath", series_path).parquet(series_path)
-                  .join(F.broadcast(touched_days), "__day", "left_semi").select(*QUOTE_COLUMNS))
-        bars = hourly_bars(stored)
-        _replace_rows(bars, path, ["quote_id", "hour_start"], utc_date("hour_start"), epoch_id)
+        days, stored = _stored_days(merge_series(batch, series_path), series_path)
+        bars = hourly_bars(stored).withColumn("__day", utc_date("hour_start"))
+        files.replace_days(bars, days, path, "__day")
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
 
 
+def price_alerts(series: DataFrame) -> DataFrame:
+    """Quotes whose reported one-hour move reaches the threshold either way."""
+    moved = series.where(F.abs(F.col("percent_change_1h")) >= ALERT_THRESHOLD)
+    return moved.select(
+        "quote_id", "last_updated", "price", "percent_change_1h",
+        F.when(F.col("percent_change_1h") > 0, "up").otherwise("down").alias("direction"))
+
+
 def stream_price_alerts(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
+    series_path = f"{path}_series"
+
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = quote_series(batch).where(F.abs(F.col("percent_change_1h")) >= ALERT_THRESHOLD)
-        alerts = rows.select(
-            "quote_id", "last_updated", "price", "percent_change_1h",
-            F.when(F.col("percent_change_1h") > 0, "up").otherwise("down").alias("direction"))
-        session = batch.sparkSession
-        if files.path_exists(session, path):
-            seen = session.read.parquet(path).select("quote_id", "last_updated")
-            alerts = alerts.join(seen, ["quote_id", "last_updated"], "left_anti")
-        alerts.write.mode("append").parquet(path)
+        days, stored = _stored_days(merge_series(batch, series_path), series_path)
+        alerts = price_alerts(stored).withColumn("__day", utc_date("last_updated"))
+        files.replace_days(alerts, days, path, "__day")
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
@@ -112,11 +116,9 @@ def stream_daily_market_totals(spark: SparkSession, source: str, path: str, chec
     def process(batch: DataFrame, epoch_id: int) -> None:
         merged = files.upsert(batch, loads_path, ["quote_id", "ins_date"],
                               ["last_updated", "price"], F.col("ins_date"), "__day")
-        touched = merged.select("__day").distinct()
-        stored = (batch.sparkSession.read.option("basePath", loads_path).parquet(loads_path)
-                  .join(F.broadcast(touched), "__day", "left_semi").select(*QUOTE_COLUMNS))
-        _replace_rows(market_totals_daily(stored), path, ["ins_date"], F.col("ins_date"),
-                      epoch_id)
+        days, stored = _stored_days(merged, loads_path)
+        totals = market_totals_daily(stored).withColumn("__day", F.col("ins_date"))
+        files.replace_days(totals, days, path, "__day")
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
@@ -158,22 +160,21 @@ def run_stream_hourly_bars(spark, root, out_root=None, max_files_per_trigger=Non
     """Run the hourly-bar stream over ``root``; return the bars table."""
     path = _run(spark, root, "stream_hourly_bars", stream_hourly_bars, out_root,
                 max_files_per_trigger)
-    return files.read_keyed(spark, path, ["quote_id", "hour_start", "open", "high", "low",
-                                          "close", "n_quotes", "avg_volume_24h"])
+    return files.read_days(spark, path).select("quote_id", "hour_start", "open", "high", "low",
+                                               "close", "n_quotes", "avg_volume_24h")
 
 
 def run_stream_price_alerts(spark, root, out_root=None, max_files_per_trigger=None):
-    """Run the price-alert stream over ``root``; return every alert emitted so far."""
+    """Run the price-alert stream over ``root``; return the alerts that stand."""
     path = _run(spark, root, "stream_price_alerts", stream_price_alerts, out_root,
                 max_files_per_trigger)
-    if not files.path_exists(spark, path):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+    return files.read_days(spark, path).select("quote_id", "last_updated", "price",
+                                               "percent_change_1h", "direction")
 
 
 def run_stream_daily_market_totals(spark, root, out_root=None, max_files_per_trigger=None):
     """Run the market-totals stream over ``root``; return the per-day totals."""
     path = _run(spark, root, "stream_daily_market_totals", stream_daily_market_totals, out_root,
                 max_files_per_trigger)
-    return files.read_keyed(spark, path, ["ins_date", "n_assets", "total_market_cap",
-                                          "total_volume_24h", "top_id", "top_share"])
+    return files.read_days(spark, path).select("ins_date", "n_assets", "total_market_cap",
+                                               "total_volume_24h", "top_id", "top_share")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from snaplake.operators.latest import latest_batch, latest_per_key
 from snaplake.operators.nested import conform_schema
-from snaplake.operators.sequence import chunked_offset_differences, row_offset_differences
+from snaplake.operators.sequence import row_offset_differences
 from snaplake.operators.topk import positions
 from snaplake.sources import files
 from snaplake.sources.jdbc import assign_serial_ids
@@ -43,17 +43,17 @@ def test_chunked_offsets_match_plain_lags(spark):
     df = _series(spark)
     expected = _brute_lags(df.toPandas())
     # Chunks of 40 rows force many halos across chunk and day boundaries.
-    got = chunked_offset_differences(df, "k", "t", "v", OFFSETS, chunk_rows=40)
+    got = row_offset_differences(df, "k", "t", "v", OFFSETS, chunk_rows=40)
     assert_same_rows(got.select("k", "t", "v", *OFFSETS), expected[["k", "t", "v", *OFFSETS]])
 
 
-def test_row_offset_plan_choice_gives_same_rows(spark):
-    df = _series(spark, seed=5)
+def test_row_offsets_of_a_key_quoted_within_one_day(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, start + dt.timedelta(seconds=20 * i), float(i % 97)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, t timestamp, v double").repartition(5)
     expected = _brute_lags(df.toPandas())[["k", "t", "v", *OFFSETS]]
-    plain = row_offset_differences(df, "k", "t", "v", OFFSETS)
-    chunked = row_offset_differences(df, "k", "t", "v", OFFSETS, chunk_rows=64, max_key_rows=100)
-    assert_same_rows(plain.select("k", "t", "v", *OFFSETS), expected)
-    assert_same_rows(chunked.select("k", "t", "v", *OFFSETS), expected)
+    got = row_offset_differences(df, "k", "t", "v", OFFSETS, chunk_rows=500)
+    assert_same_rows(got.select("k", "t", "v", *OFFSETS), expected)
 
 
 def test_latest_per_key_keeps_ties_and_drops_nulls(spark):
@@ -144,7 +144,7 @@ def test_chunked_offsets_random_shapes(spark):
         for name, n in named.items():
             pdf[name] = pdf["v"] - pdf.groupby("k")["v"].shift(n)
         expected = pdf.astype(object).where(pdf.notna(), None)[["k", "t", "v", *named]]
-        got = chunked_offset_differences(df, "k", "t", "v", named, chunk_rows=chunk)
+        got = row_offset_differences(df, "k", "t", "v", named, chunk_rows=chunk)
         assert_same_rows(got.select("k", "t", "v", *named), expected)
 
     check()

@@ -40,7 +40,8 @@ def test_day_scoped_parsing_pushes_the_date_into_the_scan(spark):
 
 
 def test_newest_rows_use_a_group_limit_before_the_shuffle(spark):
-    text = plan(M.run_mart_detail_history(spark, data_dir("sf0.01")))
+    history = spark.read.parquet(f"{data_dir('sf0.01')}/quote_history.parquet")
+    text = plan(M.newest_price_changes(history))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 

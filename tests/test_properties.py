@@ -116,3 +116,25 @@ def test_quote_gap_runs(spark):
                                    "quote_id int, ins_date date")
     got = sorted(tuple(r) for r in Q.quote_gap_report(general, quotes).collect())
     assert got == [(1, days[1], days[2], 2), (1, days[4], days[4], 1), (2, days[5], days[5], 1)]
+
+
+def test_utc_days_and_hours_when_clocks_go_back(spark):
+    from pyspark.sql import functions as F
+
+    from snaplake.functions import timestamps as TS
+
+    # 05:30 and 06:30 UTC both read 01:30 in New York on that day.
+    micros = [1730611800_000000, 1730615400_120000, -1_000]
+    df = spark.createDataFrame([(m,) for m in micros], "m bigint").withColumn(
+        "t", F.timestamp_micros("m"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [tuple(r) for r in df.select(
+            TS.utc_text("t"), TS.utc_date("t").cast("string"),
+            F.unix_micros(TS.utc_hour_start("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2024-11-03 05:30:00.000", "2024-11-03", 1730610000_000000),
+                   ("2024-11-03 06:30:00.120", "2024-11-03", 1730613600_000000),
+                   ("1969-12-31 23:59:59.999", "1969-12-31", -3600_000000)]

@@ -127,12 +127,29 @@ def test_ewma_matches_recursion(spark, scale):
             prev = expected
 
 
-def test_return_clusters_cover_assets_with_history(spark):
+def test_return_clusters_cover_every_quoted_asset(spark):
     folder = data_dir("sf0.01")
     clusters = SK.run_asset_return_clusters(spark, folder).collect()
-    feats = SK.return_features(spark.read.parquet(f"{folder}/quote_history.parquet")).count()
-    assert len(clusters) == feats
-    assert all(0 <= r.cluster < 4 for r in clusters)
+    quotes = spark.read.parquet(f"{folder}/quote_history.parquet")
+    assert len(clusters) == quotes.select("quote_id").distinct().count()
+    assert all((r.cluster is None) == (r.n_days < 30) for r in clusters)
+
+
+def test_assets_with_few_returns_have_no_cluster(spark):
+    import datetime as dt
+
+    from snaplake.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA
+
+    # Made-up quotes: assets 1, 2 and 3 have 0, 1 and 5 daily returns.
+    base, rows = {c: None for c in QUOTE_COLUMNS}, []
+    for asset, days in ((1, 1), (2, 2), (3, 6)):
+        for day in range(days):
+            ts = dt.datetime(2024, 1, 1 + day, tzinfo=dt.timezone.utc)
+            rows.append(tuple({**base, "quote_id": asset, "price": 10.0 + day, "last_updated": ts,
+                               "ins_date": ts.date()}[c] for c in QUOTE_COLUMNS))
+    got = SK.asset_return_clusters(spark.createDataFrame(rows, QUOTE_SCHEMA)).collect()
+    assert sorted((r.quote_id, r.cluster, r.n_days) for r in got) == [
+        (1, None, 0), (2, None, 1), (3, None, 5)]
 
 
 def test_return_clusters_separate_two_regimes(spark):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplake.plans import snapshots as S
+from snaplake.plans import warehouse as W
 from snaplake.schemas import GENERAL_COLUMNS, PLATFORM_COLUMNS, QUOTE_COLUMNS, STATUS_COLUMNS
 from tests import listing_reference as R
 from tests.support import assert_same_rows, data_dir
@@ -75,7 +76,7 @@ def test_quarantine_and_required_fields(spark, scale):
         else:
             continue
         issues.append((r["response_id"], r["source_file"], r["ins_date"], issue))
-    assert_same_rows(S.run_quarantine_bad_responses(spark, folder),
+    assert_same_rows(W.run_quarantine_bad_responses(spark, folder),
                      frame(issues, ["response_id", "source_file", "ins_date", "issue"]))
     missing = []
     for r, doc in R.accepted(rows):
@@ -84,7 +85,7 @@ def test_quarantine_and_required_fields(spark, scale):
             if names:
                 missing.append((r["response_id"], r["ins_date"], i, R._int(rec.get("id")),
                                 ",".join(names)))
-    assert_same_rows(S.run_validate_required_fields(spark, folder), frame(
+    assert_same_rows(W.run_validate_required_fields(spark, folder), frame(
         missing, ["response_id", "ins_date", "record_index", "id", "missing_fields"]))
 
 
@@ -155,3 +156,39 @@ def test_reading_snapshot_files(spark, scratch):
         fh.write(json.dumps(doc)[:40])
     with pytest.raises(Exception):
         S.read_snapshot_files(spark, truncated).collect()
+
+
+# Bodies made up for the test, and whether each is one complete JSON object.
+BODIES = [
+    ('{"status": {"elapsed": 12}, "data": []}', True),
+    ('\n\t{"status": {"elapsed": 12}}\r\n', True),
+    ('{\n  "status": {"elapsed": 12.5}\n}', True),
+    ('{"status": {"elapsed": "soon"}, "data": [{"id": 1, "cmc_rank": "5"}]}', True),
+    ('{"status": {}, "data": [{"id": 3000000000}, {"id": 2}]}', True),
+    ("{}", True),
+    ('{"status": {"elapsed": 12}', False),
+    ('{"status": 1} {"status": 2}', False),
+    ('{"status": {"elapsed": 12}} trailing}', False),
+    ("{'status': {'elapsed': 12}}", False),
+    ("[1]", False), ("12", False), ("null", False), ("", False), (None, False),
+]
+
+
+def test_only_complete_objects_are_accepted_whatever_they_hold(spark):
+    df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(BODIES)], "i int, body string")
+    got = {r.i: r.ok for r in df.select(
+        "i", S.is_complete_object(F.col("body")).alias("ok")).collect()}
+    assert got == {i: ok for i, (_, ok) in enumerate(BODIES)}
+
+
+def test_a_cut_body_is_never_complete(spark):
+    body = BODIES[3][0]
+    df = spark.createDataFrame([(body[:i],) for i in range(len(body))], "body string")
+    assert df.where(S.is_complete_object(F.col("body"))).count() == 0
+
+
+def test_a_bad_value_costs_neither_its_record_nor_its_page(spark):
+    df = spark.createDataFrame([(BODIES[4][0],), (BODIES[3][0],)], "body string")
+    ids = [[r.id for r in row.e.data] for row in df.select(
+        S.parse_envelope(F.col("body")).alias("e")).collect()]
+    assert ids == [[None, 2], [1]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections import Counter
 
@@ -156,3 +157,63 @@ def test_relational_copy_continues_serial_ids(spark):
         stored = spark.read.jdbc(url, f"listing_{table}", properties=props)
         ids = sorted(r[0] for r in stored.select("row_id").collect())
         assert ids == list(range(1, 2 * a.appended_rows + 1))
+
+
+def test_a_day_landed_again_without_faults_leaves_quarantine(spark, scratch):
+    schema = ("response_id bigint, source_file string, ins_date date, landed_at timestamp, "
+              "body string")
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 6)
+    # Responses made up for the test.
+    good = '{"status": {"timestamp": "2024-01-01T00:00:00Z", "credit_count": 1, "total_count": 0}}'
+    for body, expected in (("{broken", 1), (good, 0)):
+        landed = spark.createDataFrame([(1, "a.json", day, at, body)], schema)
+        W.transform_snapshot(spark, landed, day, scratch)
+        assert files.read_days(spark, f"{scratch}/quarantine/responses").count() == expected
+
+
+def test_a_file_landed_for_two_days_counts_once(spark, scratch):
+    schema = ("response_id bigint, source_file string, ins_date date, landed_at timestamp, "
+              "body string")
+    rows = [(i, "a.json", dt.date(2024, 1, i), dt.datetime(2024, 1, i), "{}") for i in (1, 2)]
+    files.land_snapshots(spark.createDataFrame(rows, schema), f"{scratch}/raw")
+    assert [r.ins_date for r in files.read_raw_zone(spark, f"{scratch}/raw").collect()] == [
+        dt.date(2024, 1, 2)]
+
+
+def test_clean_history_drops_a_quote_that_moved_to_a_later_load(spark, scratch):
+    from snaplake.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA
+
+    base = {c: None for c in QUOTE_COLUMNS}
+    for load in (1, 2):
+        row = {**base, "quote_id": 1, "price": 1.0, "last_updated": dt.datetime(2024, 1, 1),
+               "ins_date": dt.date(2024, 1, load)}
+        spark.createDataFrame([tuple(row[c] for c in QUOTE_COLUMNS)], QUOTE_SCHEMA).write.mode(
+            "append").parquet(f"{scratch}/in/quote_history.parquet")
+        got = W.run_deduplicate_quote_history(spark, f"{scratch}/in", out_root=f"{scratch}/out")
+        assert [r.ins_date.day for r in got.collect()] == [load]
+
+
+def test_models_are_published_and_replaced(spark):
+    folder = data_dir("sf0.001")
+    for run, name in ((M.run_stage_quote, "quote_data"), (M.run_fact_quote, "facts.quotes_data_h"),
+                      (M.run_mart_nominal, "marts.nominal_info")):
+        expected = run(spark, folder).count()
+        run(spark, folder)
+        assert spark.table(name).count() == expected
+
+
+def test_dimension_takes_up_later_loads(spark, scratch):
+    schema = ("id int, name string, symbol string, platform_id int, last_updated timestamp, "
+              "ins_date date")
+    # Assets made up for the test: 1 is renamed, 2 vanishes, 3 appears.
+    loads = [[(1, "A"), (2, "B")], [(1, "A"), (2, "B")], [(1, "AA"), (3, "C")]]
+    for day, assets in enumerate(loads, 1):
+        rows = [(i, n, n, None, None, dt.date(2024, 1, day)) for i, n in assets]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(
+            f"{scratch}/in/asset_history.parquet")
+        if day == 1:
+            continue
+        for _ in range(2):
+            got = {r.id: (r.name, r.action) for r in W.run_asset_dimension_upsert(
+                spark, f"{scratch}/in", out_root=f"{scratch}/out").collect()}
+    assert got == {1: ("AA", "update"), 2: ("B", "absent"), 3: ("C", "insert")}
