@@ -52,7 +52,7 @@ class LanguageModel:
         # costs[state, byte class, language]; state 0 is the empty context before any statistics.
         costs = np.full((1, size, len(texts)), 8.0, dtype=np.float32)
         states = np.zeros(1, dtype=np.int32)
-        for order in range(ORDER + 1):
+        for order in range(ORDER + 1 if texts else 0):
             costs, states = self._deepen(texts, order, costs, states)
         self.costs, self.states = costs, states
 

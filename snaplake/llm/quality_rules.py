@@ -25,6 +25,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # A host goes if more than this share of its documents is expected to fail.
 MAX_HOST_FAILURE_RATE = 0.8
+# The prior weighs as much as this many documents at least: fewer can't condemn a host.
+MIN_PRIOR_DOCS = 5.0
 
 
 def repeated_window_words(w: Column) -> Column:
@@ -95,7 +97,8 @@ def host_verdicts(measured: DataFrame, host: str = "source",
     moments = hosts.agg(F.avg(rate).alias("__m"), F.var_pop(rate).alias("__v"),
                         F.avg("host_docs").alias("__n"))
     m, v = F.col("__m"), F.col("__v")
-    strength = F.when(v > 0, F.greatest(m * (1 - m) / v - 1, F.lit(0.0))).otherwise(F.col("__n"))
+    strength = F.greatest(F.when(v > 0, m * (1 - m) / v - 1).otherwise(F.col("__n")),
+                          F.lit(MIN_PRIOR_DOCS))
     shrunk = (F.col("host_failures") + strength * m) / (F.col("host_docs") + strength)
     # The moments are a single row. The result has a row per host, so it is mostly small enough to go
     # to the documents; a host with most of them is then no burden.

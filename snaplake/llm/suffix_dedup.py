@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_table
@@ -40,8 +40,10 @@ SORTED_STARTS = 200_000
 # More segments around one pivot than this are compared by hashes of their strings instead.
 MAX_SEGMENTS = 20_000
 
-SEGMENT = StructType.fromDDL(
-    "key long, seg_a long, seg_b long, first int, starts int, pivot int")
+# What the pivot's surroundings and the whole segment hash to, and where the segment lies: its first
+# start in the text, the number of starts, and the pivot's distance from the first.
+SEGMENT = StructType([StructField(name, LongType()) for name in ("key", "seg_a", "seg_b")]
+                     + [StructField(name, IntegerType()) for name in ("first", "starts", "pivot")])
 
 
 def cut_segments(data: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
