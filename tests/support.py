@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 INPUT_TABLES = ["listing_responses", "asset_history", "platform_history", "quote_history",
-                "status_history"]
+                "status_history", "asset_platforms", "intraday_quotes"]
 
 
 def data_dir(scale: str) -> str:

@@ -217,3 +217,24 @@ def test_dimension_takes_up_later_loads(spark, scratch):
             got = {r.id: (r.name, r.action) for r in W.run_asset_dimension_upsert(
                 spark, f"{scratch}/in", out_root=f"{scratch}/out").collect()}
     assert got == {1: ("AA", "update"), 2: ("B", "absent"), 3: ("C", "insert")}
+
+
+def test_landed_pages_are_the_newest_good_answers(spark):
+    from snaplake.plans.fetched_pages import landed_pages, missing_pages
+
+    def at(day, hour):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    # Requests made up for the test: a retry, a failed refetch, a cut body, and a page never got.
+    rows = [(1, 1, at(1, 1), 500, None), (2, 1, at(1, 2), 200, '{"a": 1}'), (3, 1, at(1, 3), 429, "{}"),
+            (4, 2, at(1, 1), 200, '{"b": 1}'), (5, 2, at(1, 2), 200, '{"b": 2}'),
+            (6, 2, at(1, 3), 200, '{"b": 3'), (7, 3, at(1, 1), None, "{}"), (8, 1234567, at(2, 1), 200, "{}")]
+    fetches = spark.createDataFrame(
+        rows, "fetch_id bigint, page bigint, fetched_at timestamp, status_code int, body string")
+    landed = landed_pages(fetches)
+    assert sorted((r.response_id, r.source_file, r.body) for r in landed.collect()) == [
+        (2, "listing_2024-01-01_000001.json", '{"a": 1}'),
+        (5, "listing_2024-01-01_000002.json", '{"b": 2}'),
+        (8, "listing_2024-01-02_1234567.json", "{}")]
+    assert [(r.source_file, r.requests) for r in missing_pages(fetches, landed).collect()] == [
+        ("listing_2024-01-01_000003.json", 1)]
