@@ -49,8 +49,8 @@ def replace_days(df: DataFrame, days: DataFrame, path: str, day: str = "ins_date
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table written by ``replace_days``."""
-    return (spark.read.option("basePath", path).parquet(path).where(~F.col("__day_only"))
-            .drop("__day_only"))
+    return (spark.read.option("basePath", path).parquet(path)
+            .where(~F.coalesce("__day_only", F.lit(False))).drop("__day_only"))
 
 
 def rebuild_partitions(df: DataFrame, path: str, partition_by: str) -> None:
