@@ -31,6 +31,21 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+# A private key runs from its BEGIN line to its END line. Where the END line is missing, the key takes
+# its headers, long runs of base64 with the shorter rest after them, and whole lines of base64, up to
+# closing equals signs. Line breaks may be escaped and lines quoted or indented. Repeats are
+# possessive, so that Java matches them in a loop and a long key can't exhaust the stack.
+KEY_LINE = r"[A-Z ]{0,20}PRIVATE KEY-----"
+KEY_GAP = r"""(?:\\+[nrt]|[\s"'>#*|,\\])"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LINE}(?:"
+    rf"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {KEY_LINE}"
+    rf"|(?:{KEY_GAP}*+[A-Z][A-Za-z]*+-[A-Za-z-]++:\x20*+[^\s\\\"']++)*+"
+    rf"(?:(?<!=)(?:{KEY_GAP}*+[A-Za-z0-9+/=]{{20,}}+"
+    rf"|(?<=[A-Za-z0-9+/]{{20}}){KEY_GAP}++[A-Za-z0-9+/=]++"
+    r"""|(?:[\x20\t\r]*+\n|(?:\\+r)?+\\+n)[\x20\t"'>#*|]*+[A-Za-z0-9+/=]++(?=[\x20\t"',]*+(?:[\r\n\\]|\z))"""
+    r"))*+)")
+
 # The first three are the base rules; the others add well-known key formats.
 BASE_KINDS = ("assign", "access", "hex")
 RULES = (
@@ -38,7 +53,7 @@ RULES = (
                    r"""([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
@@ -154,7 +169,8 @@ def redact(found: DataFrame, text: str = "text", mask: str = "[secret]",
     Clean texts stay as they are, nulls included.
     """
     masked = F.col(text)
-    for rule in rules:
+    # Private keys go first: other rules may match inside one and would break it up.
+    for rule in sorted(rules, key=lambda r: r.kind != "private_key"):
         masked = _mask_rule(masked, rule, mask)
     return found.withColumn(text, F.when(F.size("secret_spans") > 0, masked)
                             .otherwise(F.col(text)))
