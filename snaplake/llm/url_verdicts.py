@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm.components import connected_components
+from snaplake.llm.text_columns import bind
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_table
 
@@ -42,6 +43,8 @@ CANONICAL_TAG = r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 CANONICAL_URL = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH_TAG = r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
 REFRESH_URL = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
+# Where a page has its relative addresses start from, if not from its own.
+BASE_TAG = r"(?i)<base\b[^>]*\bhref\b[^>]*>"
 
 
 def url_host(url: Column) -> Column:
@@ -55,10 +58,34 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def plain_path(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, name: Column) -> Column:
+        return (F.when(name == ".", taken)
+                .when(name == "..", F.slice(taken, 1, F.greatest(F.size(taken) - 1, F.lit(0))))
+                .otherwise(F.concat(taken, F.array(name))))
+
+    names = F.split(F.regexp_replace(path, "^/", ""), "/")
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(
+        F.aggregate(names, F.array().cast("array<string>"), step), "/"))).otherwise(path)
+
+
 def page_key(url: Column) -> Column:
     """What urls of the same page share: host and path without a closing slash; null if no url."""
     host = url_host(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(url_path(url), "/+$", "")))
+    return F.when(host != "", F.concat(host, F.regexp_replace(bind(url_path(url), plain_path), "/+$", "")))
+
+
+def resolve(base: Column, address: Column) -> Column:
+    """The url that ``address`` means on a page at ``base``; null if it leads to no other page."""
+    root = F.when(url_host(base) != "", F.concat(F.lit("http://"), url_host(base)))
+    folder = F.regexp_extract(url_path(base), "(?s)^.*/", 0)
+    return (F.when(address.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), address)
+            .when((address == "") | address.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+            .when(address.startswith("//"), F.concat(F.lit("http:"), address))
+            .when(address.startswith("/"), F.concat(root, address))
+            .when(address.startswith("?"), F.concat(root, url_path(base), address))
+            .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), address)))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -74,20 +101,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) ->
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Redirects and canonical links in page sources, as edges (a, b) of page keys.
 
-    Addresses relative to the page's host are completed; other relative ones are left out.
+    Relative addresses are completed from the page's base address, which is its url unless it names
+    another.
     """
     def target(tag: str, address: str) -> Column:
         return F.regexp_extract(F.regexp_extract(F.col(html), tag, 0), address, 1)
 
-    def whole(found: Column) -> Column:
-        return (F.when(found.contains("://"), found)
-                .when(found.startswith("//"), F.concat(F.lit("http:"), found))
-                .when(found.startswith("/"), F.concat(F.lit("http://"), url_host(F.col(url)), found)))
-
     return (pages.where(F.col(html).rlike(f"{CANONICAL_TAG}|{REFRESH_TAG}"))
-            .select(F.col(url), F.explode(F.array(
-                target(CANONICAL_TAG, CANONICAL_URL), target(REFRESH_TAG, REFRESH_URL))).alias("to"))
-            .select(page_key(F.col(url)).alias("a"), page_key(whole(F.col("to"))).alias("b"))
+            .select(F.col(url).alias("url"), target(BASE_TAG, CANONICAL_URL).alias("base"),
+                    F.explode(F.array(target(CANONICAL_TAG, CANONICAL_URL),
+                                      target(REFRESH_TAG, REFRESH_URL))).alias("to"))
+            .select(page_key(F.col("url")).alias("a"), bind(
+                F.coalesce(bind(F.col("base"), lambda x: resolve(F.col("url"), x)), "url"),
+                lambda base: bind(bind(F.col("to"), lambda x: resolve(base, x)), page_key)).alias("b"))
             .where("a IS NOT NULL AND b IS NOT NULL AND a <> b"))
 
 
