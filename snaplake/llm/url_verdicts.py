@@ -71,9 +71,11 @@ def plain_path(path: Column) -> Column:
 
 
 def page_key(url: Column) -> Column:
-    """What urls of the same page share: host and path without a closing slash; null if no url."""
+    """What urls of the same page share: host, path without a closing slash, query; null if no url."""
     host = url_host(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(bind(url_path(url), plain_path), "/+$", "")))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
+    return F.when(host != "", F.concat(
+        host, F.regexp_replace(bind(url_path(url), plain_path), "/+$", ""), query))
 
 
 def resolve(base: Column, address: Column) -> Column:
@@ -105,7 +107,9 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     another.
     """
     def target(tag: str, address: str) -> Column:
-        return F.regexp_extract(F.regexp_extract(F.col(html), tag, 0), address, 1)
+        found = F.regexp_extract(F.regexp_extract(F.col(html), tag, 0), address, 1)
+        # Queries join their parts by an ampersand, which page sources escape.
+        return F.regexp_replace(found, "(?i)&(amp|#0*38|#x0*26);", "&")
 
     return (pages.where(F.col(html).rlike(f"{CANONICAL_TAG}|{REFRESH_TAG}"))
             .select(F.col(url).alias("url"), target(BASE_TAG, CANONICAL_URL).alias("base"),
@@ -128,9 +132,10 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     groups = cut_lineage(connected_components(links))
     # The smallest member stands for the group and belongs to it.
     members = groups.union(groups.select("component", F.col("component")).distinct())
-    address = F.concat(F.lit("http://"), F.col("node"), F.lit("/"))
+    address = F.concat(F.lit("http://"), F.col("node"))
+    path = F.concat(url_path(address), F.lit("/"))
     decided = F.col("decision.verdict")
-    verdicts = (members.select("component", matching_rule(url_host(address), url_path(address), rules)
+    verdicts = (members.select("component", matching_rule(url_host(address), path, rules)
                                .alias("decision"))
                 .groupBy("component").agg(F.bool_or(decided == "allow").alias("allowed"),
                                           F.bool_or(decided == "block").alias("blocked"))
