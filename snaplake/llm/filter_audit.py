@@ -28,7 +28,7 @@ FILTERS = "ABCDE"
 # Populations whose losses are counted apart: all documents, good ones, toxic ones.
 ALL, GOOD, TOXIC = range(3)
 # Ids of one range stay together.
-RANGE = 1 << 17
+RANGE = 1 << 11
 
 
 def failures(text: Column) -> Column:
