@@ -4,7 +4,7 @@ A file is a row of records, each framed as TFRecord readers expect it, all numbe
 
     length of the data        8 bytes
     checksum of the length    4 bytes
-    data                      token ids, 4 bytes each
+    data                      token ids, 2 bytes each, or 4 for vocabularies that need them
     checksum of the data      4 bytes
 
 Checksums are CRC-32C, rotated and shifted by a constant, so that data which holds checksums itself
@@ -18,7 +18,7 @@ that failed.
 
 from __future__ import annotations
 
-import os
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -31,16 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snaplake.llm.bpe import pieces, share_tokenizer
+from snaplake.llm.bpe import WORD_PATTERN, byte_letters, share_tokenizer
 from snaplake.session import checkpoint_dir
 from snaplake.sources.tables import read_table
 
 END_ID = 2
 FILE_BYTES = 256 << 20
-# Documents encoded at a time, and pieces of text whose ids a worker remembers.
+# Documents encoded, written or read at a time.
 ROWS = 500
-REMEMBERED = 300_000
-REMEMBERED_CHARS = 200
 # Bytes of the frame before and after the data.
 HEAD, TAIL = 12, 4
 
@@ -63,9 +61,9 @@ def _advance(tables: np.ndarray, state: np.ndarray) -> np.ndarray:
 
 
 def _steps() -> list[np.ndarray]:
-    """Tables that carry a checksum over 1, 2, 4, 8, ... words of zeros."""
+    """Tables that carry a checksum over 1, 2, 4, 8, ... pairs of zero bytes."""
     images = np.uint32(1) << np.arange(32, dtype=np.uint32)
-    for _ in range(32):
+    for _ in range(16):
         images = (images >> 1) ^ np.where(images & 1, np.uint32(POLYNOMIAL), np.uint32(0))
     steps = [_tables(images)]
     while len(steps) < 40:
@@ -77,13 +75,13 @@ def _steps() -> list[np.ndarray]:
 STEPS = _steps()
 
 
-def checksums(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Masked CRC-32C of many strings at once.
+def checksums(data: bytes, counts: np.ndarray) -> bytes:
+    """Masked CRC-32C of many strings at once, 4 bytes each.
 
-    ``words`` holds the strings one after the other as 32-bit words, ``counts`` their numbers of
-    words, at least one each. Neighbouring parts are joined pairwise until one is left per string.
+    ``data`` holds the strings one after the other, ``counts`` their numbers of byte pairs, at least one
+    each. Neighbouring parts are joined pairwise until one is left per string.
     """
-    values = words.astype(np.uint32)
+    values = np.frombuffer(data, dtype="<u2").astype(np.uint32)
     values[np.cumsum(counts) - counts] ^= ONES
     level = 0
     while len(counts) and counts.max() > 1:
@@ -94,62 +92,46 @@ def checksums(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         values = _advance(STEPS[level], pairs[::2]) ^ pairs[1::2]
         counts, level = halves, level + 1
     crc = _advance(STEPS[0], values) ^ ONES
-    return (crc >> np.uint32(15) | crc << np.uint32(17)) + MASK
+    return ((crc >> np.uint32(15) | crc << np.uint32(17)) + MASK).astype("<u4").tobytes()
 
 
 def frames(records: list[bytes]) -> list[bytes]:
-    """Each record in its frame. Records are whole 32-bit words, at least one."""
+    """Each record in its frame. Records have an even number of bytes, at least two."""
     lengths = np.array([len(r) for r in records], dtype="<u8")
-    of_lengths = checksums(lengths.view("<u4"), np.full(len(records), 2)).astype("<u4").tobytes()
-    of_data = checksums(np.frombuffer(b"".join(records), dtype="<u4"),
-                        lengths.astype(np.int64) // 4).astype("<u4").tobytes()
     heads = lengths.tobytes()
+    of_lengths = checksums(heads, np.full(len(records), 4))
+    of_data = checksums(b"".join(records), lengths.astype(np.int64) // 2)
     return [heads[8 * i:8 * i + 8] + of_lengths[4 * i:4 * i + 4] + r + of_data[4 * i:4 * i + 4]
             for i, r in enumerate(records)]
 
 
-class PieceEncoder:
-    """Ids of texts as bytes, from the tokenizers library.
+def open_encoder(file: bytes):
+    """A fast encoder with the vocabulary, merges and added tokens of a byte-level BPE tokenizer file.
 
-    Words recur, so the library is only asked for pieces of text not met lately, many at a time.
+    tiktoken joins neighbours if their union is a token, the file's own library if it lists that merge.
+    Their ids differ only for a vocabulary where the two rules do.
     """
+    import tiktoken
 
-    def __init__(self, file: bytes):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_buffer(file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, 4 bytes little-endian each, without special tokens around them."""
-        cut = [pieces(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({p for parts in cut for p in parts if p} - self.known.keys())
-        if new:
-            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, dtype="<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(new)), side="right")
-            start = 0
-            for piece, end in zip(new, ends.tolist(), strict=True):
-                self.known[piece] = ids[start:end]
-                start = end
-        self.known[""] = b""
-        encoded = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-        for piece in new:
-            if len(piece) > REMEMBERED_CHARS:
-                del self.known[piece]
-        return encoded
-
-
-def encoder(shared: Broadcast) -> PieceEncoder:
+    settings = json.loads(file)
+    byte_of = {c: b for b, c in enumerate(byte_letters())}
+    added = {t["content"]: t["id"] for t in settings["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in settings["model"]["vocab"].items()
+             if token not in added}
+    return tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encoder(shared: Broadcast):
     """The worker process's encoder, kept for later tasks."""
     held = shared.value
-    if "pieces" not in held:
-        held["pieces"] = PieceEncoder(held["file"])
-    return held["pieces"]
+    if "encoder" not in held:
+        held["encoder"] = open_encoder(held["file"])
+    return held["encoder"]
+
+
+def id_type(largest: int) -> str:
+    """How ids up to ``largest`` are stored."""
+    return "<u2" if largest < 1 << 16 else "<u4"
 
 
 def write_records(docs: DataFrame, shared: Broadcast, folder: str, doc_id: str = "doc_id",
@@ -162,14 +144,16 @@ def write_records(docs: DataFrame, shared: Broadcast, folder: str, doc_id: str =
     pyarrow's file systems (a shared volume, hdfs://, s3://, gs://).
 
     The index, also stored as ``<folder>/index``, has doc_id, file, place (of the record in its file,
-    in bytes), n_tokens and start (tokens of all documents before).
+    in bytes), n_bytes (of its frame), n_tokens and start (tokens of all documents before).
     """
     index = StructType([docs.select(F.col(f"`{doc_id}`").alias("doc_id")).schema[0]]).add(
-        "file", "string").add("place", "long").add("n_tokens", "long").add("before", "long")
+        "file", "string").add("place", "long").add("n_bytes", "long").add("n_tokens", "long").add("before", "long")
     FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1], recursive=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(shared).encode, np.array([end_id], dtype="<u4").tobytes()
+        coder = encoder(shared)
+        kind = id_type(max(coder.max_token_value, end_id))
+        end = np.array([end_id], dtype=kind).tobytes()
         system, base = FileSystem.from_uri(folder)
         # Names sort as the files follow each other.
         attempt, number = f"{TaskContext.get().partitionId():07d}", 0
@@ -179,8 +163,8 @@ def write_records(docs: DataFrame, shared: Broadcast, folder: str, doc_id: str =
             for batch in batches:
                 for first in range(0, len(batch), ROWS):
                     part = batch.slice(first, ROWS)
-                    records = [ids + end for ids in encode(
-                        ["" if t is None else t for t in part.column(1).to_pylist()])]
+                    records = [coder.encode_to_numpy(text or "", allowed_special="all").astype(
+                        kind).tobytes() + end for text in part.column(1).to_pylist()]
                     if out is not None and place >= file_bytes:
                         out.close()
                         out = None
@@ -191,10 +175,10 @@ def write_records(docs: DataFrame, shared: Broadcast, folder: str, doc_id: str =
                     framed = frames(records)
                     out.write(b"".join(framed))
                     sizes = np.array([len(f) for f in framed])
-                    tokens = np.array([len(r) // 4 for r in records])
+                    tokens = np.array([len(r) // len(end) for r in records])
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0), pa.array([name] * len(part)),
-                         pa.array(place + np.cumsum(sizes) - sizes), pa.array(tokens),
+                         pa.array(place + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(tokens),
                          pa.array(before + np.cumsum(tokens) - tokens)], schema=to_arrow_schema(index))
                     place, before = place + int(sizes.sum()), before + int(tokens.sum())
         finally:
@@ -215,18 +199,17 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("earlier"))
     return index.join(starts, "file").select(
-        "doc_id", "file", "place", "n_tokens", (F.col("earlier") + F.col("before")).alias("start"))
+        "doc_id", "file", "place", "n_bytes", "n_tokens", (F.col("earlier") + F.col("before")).alias("start"))
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``index``, or any rows of it in any order, with the ``data`` of each record.
+    """``index``, or any rows of it in any order, with the token ids of each record as ``ids``.
 
-    The data are token ids as little-endian unsigned 32-bit integers. Rows that stand together in
-    their file are fetched together. A record that fails its checksums stops the job.
+    These are little-endian unsigned 32-bit integers, however the file holds them. Rows that stand
+    together in their file are fetched together. A record that fails its checksums stops the job.
     """
-    schema = StructType([*index.schema.fields]).add("data", "binary")
-    at, length = index.columns.index("place"), index.columns.index("n_tokens")
-    file = index.columns.index("file")
+    schema = StructType([*index.schema.fields]).add("ids", "binary")
+    file, at, length, count = map(index.columns.index, ["file", "place", "n_bytes", "n_tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(folder)
@@ -236,7 +219,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 part = batch.slice(first, ROWS)
                 names = part.column(file).to_pylist()
                 places = part.column(at).to_numpy()
-                ends = places + HEAD + TAIL + 4 * part.column(length).to_numpy()
+                ends = places + part.column(length).to_numpy()
                 framed, start = [], 0
                 for row in range(1, len(part) + 1):
                     if row < len(part) and names[row] == names[start] and places[row] == ends[row - 1]:
@@ -251,7 +234,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 data = [f[HEAD:-TAIL] for f in framed]
                 if frames(data) != framed:
                     raise ValueError(f"damaged record in {name}")
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())],
+                ids = [np.frombuffer(d, f"<u{len(d) // n}").astype("<u4").tobytes()
+                       for d, n in zip(data, part.column(count).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())],
                                                  schema=to_arrow_schema(schema))
 
     return index.mapInArrow(run, schema)
@@ -271,5 +256,5 @@ def run_token_files(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/token-records-{uuid.uuid4().hex}"
     index = write_records(read_table(spark, root, "documents"), share_tokenizer(spark), folder)
     return read_records(in_file_order(index), folder).select(
-        "doc_id", "start", (F.length("data") / 4).cast("long").alias("n_tokens"),
-        F.crc32("data").alias("ids_crc32"))
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

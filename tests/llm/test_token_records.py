@@ -27,7 +27,7 @@ def slow_checksum(data: bytes) -> int:
 
 def test_frames_hold_length_data_and_masked_checksums():
     rng = random.Random(1)
-    records = [rng.randbytes(4 * n) for n in [1, 2, 3, 1, 7, 64, 65, 200]]
+    records = [rng.randbytes(2 * n) for n in [1, 2, 3, 1, 7, 64, 65, 200]]
     for record, framed in zip(records, R.frames(records), strict=True):
         head = struct.pack("<Q", len(record))
         assert framed == (head + struct.pack("<I", slow_checksum(head)) + record
@@ -60,14 +60,35 @@ def test_files_hold_all_documents_in_order(spark, scratch, library):
         expected.append((doc_id, start, ids))
         start += len(ids)
     in_order = R.read_records(R.in_file_order(index), folder).collect()
-    got = sorted(((r.doc_id, r.start, np.frombuffer(r.data, "<u4").tolist()) for r in in_order),
+    got = sorted(((r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in in_order),
                  key=lambda r: r[1])
     assert got == expected
     shuffled = R.read_records(index.orderBy("n_tokens", "place"), folder).collect()
-    assert {(r.start, zlib.crc32(r.data)) for r in shuffled} == {
+    assert {(r.start, zlib.crc32(r.ids)) for r in shuffled} == {
         (s, zlib.crc32(np.array(ids, "<u4").tobytes())) for _, s, ids in expected}
 
 
+def test_the_encoder_gives_the_library_s_ids(library):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as f:
+        encoder = R.open_encoder(f.read())
+    rng = random.Random(4)
+    for letters in ("etaoin shrdlu", "abc  \n\t'sé.0", "<|endoftext|> x", "中文é²½🙂 \x85\x1c", "#$=-_/\\ A1"):
+        for _ in range(300):
+            text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) + "<|endoftext|>" * rng.randint(0, 1)
+            assert (encoder.encode(text, allowed_special="all")
+                    == library.encode(text, add_special_tokens=False).ids)
+    long = "a" * 100_000 + " " * 100_000
+    assert encoder.encode(long) == library.encode(long, add_special_tokens=False).ids
+
+
+def test_large_ids_take_four_bytes(spark, scratch):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    index = R.write_records(docs, share_tokenizer(spark), f"{scratch}/records", end_id=70_000)
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in R.read_records(index, f"{scratch}/records").collect()}
+    assert got[2] == [70_000] and len(got[1]) == 3
+    assert {r.n_bytes for r in index.collect()} == {16 + 4, 16 + 12}
+
+
 def test_damage_stops_the_reader(spark, scratch):
     folder = f"{scratch}/records"
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
