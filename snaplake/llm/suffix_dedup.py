@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
+from snaplake.llm.shared_tables import settle
 from snaplake.sources.files import cut_lineage
 from snaplake.sources.tables import read_table
 
@@ -310,13 +311,16 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH,
     that agree in both are copies.
     """
     cut = segments(texts, length)
-    common = cut.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Joined as written tables: small ones go to every task, and else Spark splits a common key's rows.
+    common = settle(cut.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"),
+                    "common-pivots")
     cut = cut_lineage(cut.join(common, "key", "left_semi"))
 
     names = SEGMENT.names
     distinct = cut.groupBy("key", "seg_a", "seg_b").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "tag", *names[3:])).alias("s"))
-    around = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    around = settle(distinct.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+                    "contested-pivots")
     contested = distinct.join(around, "key").select(
         "s.doc_id", "s.tag", "key", "seg_a", "seg_b", *[f"s.{c}" for c in names[3:]], "n")
 
@@ -336,8 +340,8 @@ def repeated_passages(texts: DataFrame, length: int = LENGTH,
     copied = distinct.where("copies > 1").select(
         "seg_a", "seg_b", F.lit(0).alias("start"), F.col("s.starts").alias("end"))
 
-    found = (sorted_hits.union(hashed_hits).union(copied).groupBy("seg_a", "seg_b")
-             .agg(F.collect_list(F.struct("start", "end")).alias("hits")))
+    found = settle(sorted_hits.union(hashed_hits).union(copied).groupBy("seg_a", "seg_b")
+                   .agg(F.collect_list(F.struct("start", "end")).alias("hits")), "repeats")
     return (cut.join(found, ["seg_a", "seg_b"])
             .select("doc_id", "tag", F.explode(F.transform("hits", lambda h: F.struct(
                 (h["start"] + F.col("first")).alias("start"), (h["end"] + F.col("first")).alias("end"))))
