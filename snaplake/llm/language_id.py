@@ -11,7 +11,6 @@ text takes two look-ups per byte, whatever the number of languages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ FOLDS = 5
 # What stands before the first byte of a text.
 START = b"\n" * ORDER
 CHUNK = 1_000_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel:
@@ -103,7 +101,7 @@ class LanguageModel:
 
         A text that is null or has no letter has the language ``und`` and score 0.
         """
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
@@ -114,17 +112,19 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
         lang: str = "lang") -> LanguageModel:
     """Fit a model to a bounded sample of labelled texts, the same in every run.
 
-    Up to ``SAMPLE_TEXTS`` texts per language take part, none longer than ``SAMPLE_CHARS``.
+    Up to ``SAMPLE_TEXTS`` texts per language take part; of one longer than ``SAMPLE_CHARS``, so many
+    characters from its middle do.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()
-                            & (F.char_length(text) <= SAMPLE_CHARS)).select(
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).alias("__id"), F.col(lang).alias("__lang"), F.xxhash64(doc_id).alias("__order"))
     order = Window.partitionBy("__lang").orderBy("__order", "__id")
     picked = usable.withColumn("__n", F.row_number().over(order)).where(
         F.col("__n") <= SAMPLE_TEXTS).select("__id").distinct()
+    middle = F.greatest(F.lit(1), F.floor((F.char_length(text) - SAMPLE_CHARS) / 2)).cast("int")
     rows = (labelled.join(F.broadcast(picked), F.col(doc_id) == F.col("__id"))
-            .where(F.col(lang).isNotNull() & (F.char_length(text) <= SAMPLE_CHARS))
-            .select(F.col(lang).alias("lang"), F.col(text).alias("text")).collect())
+            .where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+            .select(F.col(lang).alias("lang"),
+                    F.substring(F.col(text), middle, F.lit(SAMPLE_CHARS)).alias("text")).collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
         samples.setdefault(row.lang, []).append(row.text)
@@ -154,8 +154,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def run_language_id(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted language of every document; a fifth is held out from training to measure by."""
+    """Predicted language of every document; a fifth is held out from training to measure by.
+
+    A document without doc_id isn't held out.
+    """
     docs = read_table(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
     model = fit(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
