@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snaplake.llm import exact_search as X
@@ -57,14 +59,50 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
         rows.append((i, " ".join(words), lang))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = L.fit(docs.where("doc_id % 5 <> 0"))
-    odd = spark.createDataFrame([(1000, None, "xa"), (1001, "12 34!", None), (1002, "", None)], docs.schema)
+    odd = spark.createDataFrame([(1000, None, "xa"), (1001, "12 34!", None), (1002, "", None),
+                                 (1003, "² ½ 3 _", None)], docs.schema)
     got = {r.doc_id: r for r in L.identify_languages(docs.union(odd), model).collect()}
     held = [r for r in rows if r[0] % 5 == 0]
     assert sum(got[i].lang_pred == lang for i, _, lang in held) >= 0.97 * len(held)
-    assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (1000, 1001, 1002))
+    assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (1000, 1001, 1002, 1003))
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def slow_code_length(samples: list[str], text: str) -> float:
+    """Code length worked out byte by byte from counts of what followed each context."""
+    followers: dict[bytes, Counter] = {}
+    for order in range(L.ORDER + 1):
+        corpus = b"".join(L.START + t.encode() for t in samples)
+        for i in range(order, len(corpus)):
+            followers.setdefault(corpus[i - order:i], Counter())[corpus[i]] += 1
+
+    def cost(context: bytes, byte: int) -> float:
+        met = followers.get(context, Counter())
+        if sum(met.values()) < L.MIN_CONTEXT:
+            return cost(context[1:], byte) if context else 8.0
+        total = sum(met.values()) + len(met)
+        if byte in met:
+            return math.log2(total / met[byte])
+        return math.log2(total / len(met)) + (cost(context[1:], byte) if context else 8.0)
+
+    data = L.START + text.encode()
+    return sum(cost(data[i - L.ORDER:i], data[i]) for i in range(L.ORDER, len(data)))
+
+
+def test_code_lengths_equal_counting_followers():
+    rng = random.Random(8)
+    samples = ["".join(rng.choice("abc d") for _ in range(rng.randint(3, 90))) for _ in range(12)]
+    model = L.LanguageModel({"x": samples})
+    for text in ["abc", "a", "dddd aaaa", "abcd" * 9, "zab?", *samples[:3]]:
+        assert math.isclose(model.code_lengths(text)[0], slow_code_length(samples, text), rel_tol=1e-5)
+
+
+def test_long_texts_teach_their_language(spark):
+    docs = spark.createDataFrame([(1, "lorem ipsum " * 3000, "xa"), (2, "kato mira " * 30, "xb")],
+                                 "doc_id long, text string, lang string")
+    assert [r.lang_pred for r in L.identify_languages(docs, L.fit(docs)).collect()] == ["xa", "xb"]
+
+
 def test_code_lengths_are_those_of_the_context_tree():
     model = L.LanguageModel({"x": ["abab" * 50], "y": ["abcb" * 50]})
     whole = model.code_lengths("abab" * 10)
@@ -100,10 +138,17 @@ def test_the_pipeline_keeps_columns_and_survives_odd_rows(spark):
     odd = spark.createDataFrame([(None,) * 5, (None, "a b " * 60, None, None, 3), (7, "", "en", "s", 0)],
                                 docs.schema)
     docs = docs.union(odd).union(odd)
+    # Columns that have the names of what the stages work out come through as they are.
+    clashing = ["n_words", "kept", "base_failed", "host_rate", "host_failed", "secret_spans", "mix_shard",
+                "component_id", "simhash", "size", "rows", "copies", "shards", "host"]
+    for c in clashing:
+        docs = docs.withColumn(c, F.concat(F.lit(f"{c} of "), F.coalesce("doc_id", F.lit(-1))))
     for name, stage in corpus_pipeline.STAGES:
         after = stage(spark, docs, "")
         if name != "tokens":
             assert after.columns == docs.columns
+            assert after.where(" OR ".join(
+                f"{c} <> concat('{c} of ', coalesce(doc_id, -1)) OR {c} IS NULL" for c in clashing)).count() == 0
         docs = spark.createDataFrame(after.collect(), after.schema)
         assert docs.count() > 100
     assert all(r.token_ids for r in docs.collect())
