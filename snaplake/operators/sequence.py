@@ -9,7 +9,7 @@ that task holds it all. This operator computes the same result with bounded grou
    starting offsets on that small per-block table, then joined back on ``(key, block)``, giving
    each row its 0-based position in its key's series.
 2. **Chunks with a halo.** Positions are cut into chunks of ``chunk_rows`` rows. The last ``h``
-   rows of every chunk (``h`` = largest offset) are copied into the next chunk as read-only
+   rows of every chunk (``h`` = largest offset) are dealt to the next chunk as well, as read-only
    context, so each ``(key, chunk)`` window sees every row it needs.
 3. **Lag.** ``lag`` runs over ``(key, chunk)`` windows ordered by position; halo rows are dropped.
 
@@ -55,14 +55,11 @@ def row_offset_differences(df: DataFrame, key: str, order: str, value: str,
         raise ValueError("offsets must be positive")
     halo_rows = max(offsets.values())
     chunk = max(int(chunk_rows), halo_rows)
-    positioned = (series_positions(df, key, order, block)
-                  .withColumn("__chunk", F.floor(F.col("__pos") / chunk))
-                  .withColumn("__halo", F.lit(False)))
-    halo = (positioned.where(F.col("__pos") % chunk >= chunk - halo_rows)
-            .select(key, "__pos", value, (F.col("__chunk") + 1).alias("__chunk"),
-                    F.lit(True).alias("__halo")))
-    both = positioned.unionByName(halo, allowMissingColumns=True)
+    own = F.floor(F.col("__pos") / chunk)
+    near_end = F.col("__pos") % chunk >= chunk - halo_rows
+    dealt = series_positions(df, key, order, block).withColumn(
+        "__chunk", F.explode(F.when(near_end, F.array(own, own + 1)).otherwise(F.array(own))))
     w = Window.partitionBy(key, "__chunk").orderBy("__pos")
     diffs = [(F.col(value) - F.lag(value, n).over(w)).alias(name) for name, n in offsets.items()]
-    return (both.select(*df.columns, "__halo", *diffs)
-            .where(~F.col("__halo")).drop("__halo"))
+    return (dealt.select(*df.columns, (F.col("__chunk") == own).alias("__own"), *diffs)
+            .where("__own").drop("__own"))

@@ -78,4 +78,6 @@ def test_latest_load_filter_prunes_lake_partitions(spark, scratch):
 
 def test_nine_lags_share_one_window(spark):
     text = plan(M.run_price_change_series(spark, data_dir("sf0.01")))
-    assert text.count("+- Window [") + text.startswith("Window [") == 1, text
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    # The others number the rows: one within an hour, one that adds up the hours before.
+    assert len(windows) == 3 and sum("lag(" in w for w in windows) == 1, text
