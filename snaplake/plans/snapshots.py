@@ -66,10 +66,15 @@ def is_complete_object(body: Column) -> Column:
                       & whole["doc"].startswith("{"), F.lit(False))
 
 
+def parse_responses(marked: DataFrame) -> DataFrame:
+    """Responses with ``parsed`` (whether the body is one complete object) and its document ``env``."""
+    return (marked.withColumn("env", parse_envelope(F.col("body")))
+            .withColumn("parsed", is_complete_object(F.col("body"))))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every landed response with ``superseded``, ``parsed`` (complete object) and ``env``."""
-    return (mark_superseded(responses).withColumn("env", parse_envelope(F.col("body")))
-            .withColumn("parsed", is_complete_object(F.col("body"))))
+    return parse_responses(mark_superseded(responses))
 
 
 def accepted_documents(responses: DataFrame) -> DataFrame:
@@ -286,23 +291,26 @@ def snapshot_head(docs: DataFrame) -> DataFrame:
         usd["last_updated"].alias("usd_last_updated"))
 
 
-FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+# The last date in a file's path: that of its name, else of its folder.
+FILE_DATE_PATTERN = r".*(\d{4}-\d{2}-\d{2})"
 
 
 def read_snapshot_files(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read landed JSON documents from files with the explicit envelope schema.
+    """JSON documents in files, as landed responses that are parsed and sorted out like any others.
 
-    ``multiline`` reads one (possibly pretty-printed) document per file; without it every line is
-    a document (JSON Lines). A document that does not parse fails the read instead of becoming a
-    row of NULLs. The listing day is taken from the date in the file name.
+    ``multiline`` takes each file as one (possibly pretty-printed) document; without it every line is a
+    document (JSON Lines). Each counts, also if another is the same. The result has the columns of
+    ``classify_responses``: ``accepted_from_classified`` gives the documents to load, and
+    ``quarantine_from_classified`` those that don't parse. A path without files gives no rows.
     """
-    df = (spark.read.schema(ENVELOPE_SCHEMA).option("multiLine", str(multiline).lower())
-          .option("mode", "FAILFAST").json(path))
-    name = F.col("_metadata.file_name")
-    return df.select(
-        name.alias("source_file"),
-        F.to_date(F.regexp_extract(name, FILE_DATE_PATTERN, 1)).alias("ins_date"),
-        "status", "data")
+    text = spark.read.schema("value string").text(
+        path, wholetext=multiline, lineSep=None if multiline else "\n", recursiveFileLookup=True)
+    file, day = F.col("_metadata.file_path"), F.regexp_extract("_metadata.file_path", FILE_DATE_PATTERN, 1)
+    return parse_responses(text.select(
+        F.xxhash64(file, "value").alias("response_id"), F.col("_metadata.file_name").alias("source_file"),
+        F.try_to_date(day).alias("ins_date"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body"),
+        F.lit(False).alias("superseded")))
 
 
 # --------------------------------------------------------------------------------------------

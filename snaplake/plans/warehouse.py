@@ -11,7 +11,7 @@ Locations under an output root::
     quarantine/responses/       responses not loaded in full (with raw body)
     quarantine/records/         records lacking a required field
     lake/<table>/ins_date=.../  accumulated history
-    warehouse/{lake,facts,marts}.db  catalog namespaces
+    warehouse/{lake,staging,facts,marts}.db  catalog namespaces
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from snaplake.plans.dimensions import (
     merge_load,
 )
 from snaplake.plans.quotes import quote_series
+from snaplake.plans.staging_views import publish_staging_views
 from snaplake.schemas import BASE_TABLES, QUOTE_COLUMNS
 from snaplake.session import output_root
 from snaplake.sources import catalog
@@ -136,49 +137,73 @@ def append_history(spark: SparkSession, responses: DataFrame, lake: str, run_dat
         docs.unpersist()
 
 
-def register_lake_tables(spark: SparkSession, lake: str, namespace: str = "lake",
-                         location: str | None = None) -> DataFrame:
-    """Create the namespace and declare the four lake tables; return rows read through each."""
+def declare_lake_tables(spark: SparkSession, lake: str, namespace: str, location: str | None) -> None:
     catalog.create_namespace(spark, namespace, location)
-    rows = []
     for name in TABLE_ORDER:
-        schema = BASE_TABLES[name][0]
-        catalog.register_external(spark, f"{namespace}.{name}", schema, f"{lake}/{name}",
+        catalog.register_external(spark, f"{namespace}.{name}", BASE_TABLES[name][0], f"{lake}/{name}",
                                   ["ins_date"])
-        rows.append((name, spark.table(f"{namespace}.{name}").count()))
-    return _counts(spark, rows)
 
 
-def build_models(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
-                 run_ts: dt.datetime, with_history_mart: bool = False) -> dict[str, int]:
-    """Publish staging views, rebuild fact tables and marts in their namespaces; return counts."""
+def register_lake_tables(spark: SparkSession, lake: str, namespace: str = "lake",
+                         location: str | None = None) -> DataFrame:
+    """Create the namespace and declare the four lake tables; return rows read through each."""
+    declare_lake_tables(spark, lake, namespace, location)
+    return _counts(spark, [(t, spark.table(f"{namespace}.{t}").count()) for t in TABLE_ORDER])
+
+
+def publish_models(spark: SparkSession, views: list[str], quotes: DataFrame, warehouse: str,
+                   run_ts: dt.datetime, with_history_mart: bool) -> list[str]:
+    """Rebuild fact tables and marts from the four staging views; returns the names of all of them."""
     catalog.create_namespace(spark, "facts", f"{warehouse}/facts.db")
     catalog.create_namespace(spark, "marts", f"{warehouse}/marts.db")
-    staged = {
-        "general_data": M.stage_general(tables["general"]),
-        "platform_data": M.stage_platform(tables["platform"]),
-        "quote_data": M.stage_quote(tables["quote"]),
-        "statuslog_data": M.stage_status(tables["statuslog"]),
-    }
-    counts = {}
-    for name, df in staged.items():
-        catalog.publish_view(df, name)
-    for view, fact in zip(STAGING_MODELS, FACT_MODELS):
+    for view, fact in zip(views, FACT_MODELS, strict=True):
         catalog.publish_table(M.stamp_fact_time(spark.table(view), run_ts), f"facts.{fact}",
                               f"{warehouse}/facts/{fact}")
     fg, fq = spark.table("facts.gen_data_h"), spark.table("facts.quotes_data_h")
     catalog.publish_table(M.mart_nominal(fg, fq), "marts.nominal_info",
                           f"{warehouse}/marts/nominal_info")
     catalog.publish_table(M.mart_detail(fg, fq), "marts.det_info", f"{warehouse}/marts/det_info")
-    names = STAGING_MODELS + [f"facts.{f}" for f in FACT_MODELS] + [
-        f"marts.{m}" for m in MART_MODELS]
+    names = views + [f"facts.{f}" for f in FACT_MODELS] + [f"marts.{m}" for m in MART_MODELS]
     if with_history_mart:
-        catalog.publish_table(M.mart_detail_history(fg, tables["quote"]), "marts.det_info_history",
+        catalog.publish_table(M.mart_detail_history(fg, quotes), "marts.det_info_history",
                               f"{warehouse}/marts/det_info_history")
         names.append("marts.det_info_history")
-    for name in names:
-        counts[name.split(".")[-1]] = spark.table(name).count()
-    return counts
+    return names
+
+
+def build_models(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
+                 run_ts: dt.datetime, with_history_mart: bool = False) -> dict[str, int]:
+    """Publish staging views, rebuild fact tables and marts in their namespaces; return counts.
+
+    ``tables`` can be any DataFrames, so the staging views last as long as the session.
+    """
+    staged = {
+        "general_data": M.stage_general(tables["general"]),
+        "platform_data": M.stage_platform(tables["platform"]),
+        "quote_data": M.stage_quote(tables["quote"]),
+        "statuslog_data": M.stage_status(tables["statuslog"]),
+    }
+    for name, df in staged.items():
+        catalog.publish_view(df, name)
+    names = publish_models(spark, STAGING_MODELS, tables["quote"], warehouse, run_ts, with_history_mart)
+    return {name.split(".")[-1]: spark.table(name).count() for name in names}
+
+
+def publish_warehouse(spark: SparkSession, lake: str, warehouse: str,
+                      run_ts: dt.datetime | None = None) -> list[str]:
+    """Declare the lake's tables and build all models over them, for any session to read.
+
+    Returns the fifteen names: lake tables, staging views, facts and marts. ``run_ts`` defaults to the
+    start of the newest load's day.
+    """
+    declare_lake_tables(spark, lake, "lake", f"{warehouse}/lake.db")
+    quotes = spark.table("lake.quote")
+    if run_ts is None:
+        newest = spark.table("lake.general").agg(F.max("ins_date")).first()[0]
+        run_ts = M.default_run_ts(newest or dt.date.today())
+    views = publish_staging_views(spark, "lake", "staging", f"{warehouse}/staging.db")
+    models = publish_models(spark, list(views.values()), quotes, warehouse, run_ts, True)
+    return [f"lake.{t}" for t in TABLE_ORDER] + models
 
 
 def refresh_lake(spark: SparkSession, responses: DataFrame, lake: str, out: str,
@@ -194,9 +219,18 @@ def refresh_lake(spark: SparkSession, responses: DataFrame, lake: str, out: str,
         classified.unpersist()
 
 
-def lake_tables(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
-    return {t: files.read_partitioned(spark, f"{lake}/{t}", {"ins_date": "date"})
-            .select(*[f.name for f in BASE_TABLES[t][0].fields]) for t in TABLE_ORDER}
+def fill_lake(spark: SparkSession, snapshots: str, lake: str, out: str,
+              currency: str = S.DEFAULT_CURRENCY) -> None:
+    """Fill a new lake from snapshot files (JSON Lines); an older lake in that place is replaced."""
+    classified = S.read_snapshot_files(spark, snapshots, multiline=False).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    docs = S.accepted_from_classified(classified)
+    try:
+        write_quarantine(classified, docs, out)
+        for name, df in base_tables(docs, currency).items():
+            files.rebuild_partitions(df, f"{lake}/{name}", "ins_date")
+    finally:
+        classified.unpersist()
 
 
 # --------------------------------------------------------------------------------------------
@@ -271,11 +305,8 @@ def run_refresh_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime |
     lake = f"{out}/lake"
     seed_lake(spark, root, lake)
     refresh_lake(spark, read_responses(spark, root), lake, out)
-    tables = lake_tables(spark, lake)
-    run_ts = run_ts or M.default_run_ts(tables["general"].agg(F.max("ins_date")).first()[0])
-    rows = [(t, tables[t].count()) for t in TABLE_ORDER]
-    counts = build_models(spark, tables, f"{out}/warehouse", run_ts, with_history_mart=True)
-    return _counts(spark, rows + list(counts.items()), "name")
+    names = publish_warehouse(spark, lake, f"{out}/warehouse", run_ts)
+    return _counts(spark, [(n.split(".")[-1], spark.table(n).count()) for n in names], "name")
 
 
 def run_deduplicate_quote_history(spark: SparkSession, root: str,

@@ -60,6 +60,11 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
+def publish_catalog_view(spark: SparkSession, name: str, query: str) -> None:
+    """Store a query over catalog tables as a view that other sessions can read too."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_ident(name)} AS {query}")
+
+
 def publish_table(df: DataFrame, name: str, location: str) -> None:
     """Fully rebuild table ``name`` at ``location`` (overwrite)."""
     df.write.mode("overwrite").option("path", location).saveAsTable(name)

@@ -94,6 +94,16 @@ def read_raw_zone(spark: SparkSession, raw_path: str) -> DataFrame:
     return df.select("ins_date", "source_file", "document")
 
 
+def write_documents(pages: DataFrame, path: str) -> None:
+    """Save JSON documents (ins_date, body) as JSON Lines in a folder per day, replacing all of ``path``.
+
+    A line break can only stand between the values of a document, where a space serves as well.
+    """
+    lines = pages.select("ins_date", F.translate("body", "\n", " ").alias("value"))
+    (lines.hint("rebalance", "ins_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").option("lineSep", "\n").partitionBy("ins_date").text(path))
+
+
 # --------------------------------------------------------------------------------------------
 # Lake history
 # --------------------------------------------------------------------------------------------

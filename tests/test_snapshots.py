@@ -145,17 +145,25 @@ def test_reading_snapshot_files(spark, scratch):
     with open(f"{scratch}/crypto_data_2024-01-05.json", "w") as fh:
         fh.write(json.dumps(doc))
     rows = S.read_snapshot_files(spark, scratch).orderBy("ins_date").collect()
-    assert [str(r.ins_date) for r in rows] == ["2024-01-04", "2024-01-05"]
-    docs = S.read_snapshot_files(spark, scratch).withColumn("response_id", F.lit(1))
-    general = S.normalize_general(docs)
+    assert [(str(r.ins_date), r.source_file) for r in rows] == [
+        (f"2024-01-0{d}", f"crypto_data_2024-01-0{d}.json") for d in (4, 5)]
+    general = S.normalize_general(S.accepted_from_classified(S.read_snapshot_files(spark, scratch)))
     got = general.select("max_supply", "circulating_supply", "platform_id").distinct().collect()
     assert [tuple(r) for r in got] == [("21000000", 1e10, None)]
-    truncated = f"{scratch}/broken"
-    os.makedirs(truncated)
-    with open(f"{truncated}/crypto_data_2024-01-06.json", "w") as fh:
-        fh.write(json.dumps(doc)[:40])
-    with pytest.raises(Exception):
-        S.read_snapshot_files(spark, truncated).collect()
+
+
+def test_a_broken_file_is_quarantined_and_a_bad_field_costs_no_page(spark, scratch):
+    # Documents made up for the test, three of them as lines of one dated folder.
+    doc = {"status": {"timestamp": "2024-01-04T00:05:00Z", "credit_count": 1, "total_count": 1},
+           "data": [{"id": 7, "name": "Made", "symbol": "MD", "slug": "made", "cmc_rank": "first"}]}
+    os.makedirs(f"{scratch}/ins_date=2024-01-06")
+    with open(f"{scratch}/ins_date=2024-01-06/part-0", "w") as fh:
+        fh.write("\n".join([json.dumps(doc), json.dumps(doc), json.dumps(doc)[:40]]))
+    classified = S.read_snapshot_files(spark, scratch, multiline=False)
+    general = S.normalize_general(S.accepted_from_classified(classified)).collect()
+    assert [(r.id, r.cmc_rank, str(r.ins_date)) for r in general] == [(7, None, "2024-01-06")] * 2
+    assert [(r.issue, str(r.ins_date)) for r in S.quarantine_from_classified(classified).collect()] == [
+        ("unparseable", "2024-01-06")]
 
 
 # Bodies made up for the test, and whether each is one complete JSON object.
