@@ -23,7 +23,7 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def normalized_name(c: Column) -> Column:
-    return F.trim(c)
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalized_symbol(c: Column) -> Column:
@@ -85,7 +85,8 @@ def asset_renames(general: DataFrame) -> DataFrame:
                     F.col("symbol").alias("new_symbol")))
 
 
-DIMENSION_COLUMNS = ["id", "name", "symbol", "platform_id", "first_seen", "last_seen", "action"]
+DIMENSION_SCHEMA = ("id int, name string, symbol string, platform_id int, first_seen date, last_seen date, "
+                    "action string")
 
 
 def current_state(rows: DataFrame) -> DataFrame:

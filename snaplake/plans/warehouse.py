@@ -27,7 +27,7 @@ from snaplake.operators.nested import conform_schema
 from snaplake.plans import models as M
 from snaplake.plans import snapshots as S
 from snaplake.plans.dimensions import (
-    DIMENSION_COLUMNS,
+    DIMENSION_SCHEMA,
     asset_versions,
     current_state,
     load_rows,
@@ -41,11 +41,13 @@ from snaplake.sources import catalog
 from snaplake.sources import files
 from snaplake.sources import jdbc
 from snaplake.sources.tables import read_history, read_responses
+from snaplake.sources.versioned import VersionedTable, label
 
 TABLE_ORDER = ["general", "platform", "quote", "statuslog"]
 STAGING_MODELS = ["general_data", "platform_data", "quote_data", "statuslog_data"]
 FACT_MODELS = ["gen_data_h", "pltf_data_h", "quotes_data_h", "stlog_data_h"]
 MART_MODELS = ["nominal_info", "det_info"]
+DIMENSION_BUCKETS = 64
 
 
 # Columns that must never be NULL in a written base table.
@@ -339,32 +341,23 @@ def run_asset_dimension_upsert(spark: SparkSession, root: str,
     loads = sorted(r.ins_date for r in rows.select("ins_date").distinct().collect())
     if not loads:
         return current_state(rows).withColumn("action", F.lit(None).cast("string"))
-    buckets = 64
-    if not files.path_exists(spark, f"{path}/_SUCCESS"):
+    table = VersionedTable(spark, path, DIMENSION_SCHEMA)
+    part = label(files.key_bucket(["id"], DIMENSION_BUCKETS))
+    if not table.exists():
         prior = current_state(rows.where(F.col("ins_date") < F.lit(loads[-1]))).withColumn(
-            "action", F.lit(None).cast("string")).withColumn("__part", files.key_bucket(["id"], buckets))
-        prior.hint("rebalance", "__part").write.mode("overwrite").partitionBy("__part").parquet(path)
+            "action", F.lit(None).cast("string"))
+        table.replace(prior, part, [str(i) for i in range(DIMENSION_BUCKETS)])
         pending = loads[-1:]
     else:
-        merged = files.read_keyed(spark, path, DIMENSION_COLUMNS).agg(F.max("last_seen")).first()[0]
+        merged = table.read().agg(F.max("last_seen")).first()[0]
         pending = [d for d in loads if merged is None or d > merged] or loads[-1:]
     for load_date in pending:
-        merge_dimension(spark, path, rows.where(F.col("ins_date") == F.lit(load_date)), buckets)
+        load = rows.where(F.col("ins_date") == F.lit(load_date))
+        touched = [r[0] for r in load.select(part).distinct().collect()]
+        table.replace(merge_load(table.read(touched), load), part, touched)
     # Buckets without an asset of the latest load were left alone: theirs are absent from it.
     gone = F.col("last_seen") < F.lit(loads[-1])
-    return files.read_keyed(spark, path, DIMENSION_COLUMNS).withColumn(
-        "action", F.when(gone, "absent").otherwise(F.col("action")))
-
-
-def merge_dimension(spark: SparkSession, path: str, load: DataFrame, buckets: int = 64) -> None:
-    """Apply one load to the stored dimension, rewriting only the touched key buckets."""
-    part = files.key_bucket(["id"], buckets)
-    touched = load.select(part.alias("__part")).distinct()
-    stored = (spark.read.option("basePath", path).parquet(path)
-              .join(F.broadcast(touched), "__part", "left_semi").select(*DIMENSION_COLUMNS))
-    merged = merge_load(stored, load).withColumn("__part", part)
-    merged = files.cut_lineage(merged)
-    files.write_partitions(merged, path, "__part")
+    return table.read().withColumn("action", F.when(gone, "absent").otherwise(F.col("action")))
 
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"

@@ -142,40 +142,9 @@ def lake_row_counts(spark: SparkSession, lake_root: str, tables: list[str]) -> D
 
 
 # --------------------------------------------------------------------------------------------
-# Keyed tables (upsert by key)
+# Keyed tables
 # --------------------------------------------------------------------------------------------
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
     """Stable bucket of a key, used as the partition of a keyed table."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str],
-           partition: Column, partition_name: str = "__part") -> DataFrame:
-    """Merge ``batch`` into the keyed table at ``path``: per key, keep the row greatest by
-    ``order`` (then by the other columns) among the stored and the new rows.
-
-    Only partitions touched by the batch are read and rewritten. ``partition`` must be a function
-    of the key alone, so all versions of a key share a partition. Returns the rewritten rows.
-    """
-    spark = batch.sparkSession
-    cols = batch.columns
-    staged = batch.withColumn(partition_name, partition)
-    if path_exists(spark, path):
-        touched = staged.select(partition_name).distinct()
-        stored = (spark.read.option("basePath", path).parquet(path)
-                  .join(F.broadcast(touched), partition_name, "left_semi"))
-        staged = staged.unionByName(stored.select(*cols, partition_name))
-    rest = [c for c in cols if c not in keys and c not in order]
-    merged = (staged.groupBy(*keys, partition_name)
-              .agg(F.max(F.struct(*order, *rest)).alias("__r"))
-              .select(*keys, *[F.col(f"__r.{c}").alias(c) for c in order + rest], partition_name)
-              .select(*cols, partition_name))
-    # The stored rows are read by this job, so materialize before overwriting them.
-    merged = cut_lineage(merged)
-    write_partitions(merged, path, partition_name)
-    return merged
-
-
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*columns)

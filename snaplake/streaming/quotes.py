@@ -2,9 +2,10 @@
 
 Quote rows arrive in any order and may repeat (reruns) or come late (a quote loaded days after
 its time). Each job keeps a keyed Parquet table and merges every micro-batch into it with
-``foreachBatch``: only the partitions the batch touches are read, reduced per key and rewritten.
-Because a merge keeps the greatest row per key, replaying a batch after a failure gives the same
-table, and the checkpoint makes a restart skip files already processed.
+``foreachBatch``: only the partitions the batch touches are read, reduced per key and written anew.
+A change takes effect at once or not at all, and a merge keeps the greatest row per key, so a batch
+replayed after a failure gives the same table. The checkpoint makes a restart skip files already
+processed.
 
 * latest quotes  - key quote_id; newest quote time, then load date, then price.
 * deduplicated   - key (quote_id, last_updated); greatest load date, then price.
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.timestamps import utc_date
 from snaplake.plans.market import hourly_bars, market_totals_daily
-from snaplake.schemas import QUOTE_COLUMNS, QUOTE_SCHEMA
+from snaplake.schemas import QUOTE_SCHEMA
 from snaplake.session import output_root
 from snaplake.sources import files
+from snaplake.sources.versioned import VersionedTable, label, upsert
 
 LATEST_BUCKETS = 32
 ALERT_THRESHOLD = 5.0
@@ -43,47 +45,65 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-def merge_latest_quotes(batch: DataFrame, path: str) -> None:
-    rows = batch.where(F.col("last_updated").isNotNull())
-    files.upsert(rows, path, ["quote_id"], ["last_updated", "ins_date", "price"],
-                 files.key_bucket(["quote_id"], LATEST_BUCKETS))
+def latest_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Each asset's newest quote."""
+    return VersionedTable(spark, path, QUOTE_SCHEMA)
 
 
-def merge_series(batch: DataFrame, path: str) -> DataFrame:
-    """Merge quotes into the deduplicated series table, partitioned by quote day."""
-    rows = batch.where(F.col("last_updated").isNotNull())
-    return files.upsert(rows, path, ["quote_id", "last_updated"], ["ins_date", "price"],
-                        utc_date("last_updated"), "__day")
+def series_table(spark: SparkSession, path: str) -> VersionedTable:
+    """One quote per asset and quote time, or per asset and load date."""
+    return VersionedTable(spark, path, QUOTE_SCHEMA)
+
+
+def bars_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, "quote_id int, hour_start timestamp, open double, high double, "
+                          "low double, close double, n_quotes bigint, avg_volume_24h double")
 
 
-def _stored_days(merged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """The days that a merge touched, and all rows the merged table now holds for them.
+def alerts_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, "quote_id int, last_updated timestamp, price double, "
+                          "percent_change_1h double, direction string")
 
-    The days of a micro-batch are few; named in the filter, they keep the scan to their partitions.
-    """
-    days = [r[0] for r in merged.select("__day").distinct().collect() if r[0] is not None]
-    spark = merged.sparkSession
-    stored = spark.read.option("basePath", path).parquet(path).where(F.col("__day").isin(days))
-    return spark.createDataFrame([(d,) for d in days], "__day date"), stored.select(*QUOTE_COLUMNS)
+
+def totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, "ins_date date, n_assets bigint, total_market_cap double, "
+                          "total_volume_24h double, top_id int, top_share double")
+
+
+def merge_latest_quotes(batch: DataFrame, latest: VersionedTable) -> None:
+    rows = batch.where(F.col("last_updated").isNotNull())
+    upsert(latest, rows, ["quote_id"], ["last_updated", "ins_date", "price"],
+           files.key_bucket(["quote_id"], LATEST_BUCKETS))
+
+
+def merge_series(batch: DataFrame, series: VersionedTable) -> list[str]:
+    """Merge quotes into the deduplicated series, held by quote day; returns the days touched."""
+    rows = batch.where(F.col("last_updated").isNotNull())
+    return upsert(series, rows, ["quote_id", "last_updated"], ["ins_date", "price"],
+                  utc_date("last_updated"))
 
 
 def stream_latest_quotes(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
+    latest = latest_table(spark, path)
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")),
-                  lambda b, e: merge_latest_quotes(b, path), checkpoint)
+                  lambda b, e: merge_latest_quotes(b, latest), checkpoint)
 
 
 def stream_dedup_quotes(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
-    return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")),
-                  lambda b, e: merge_series(b, path), checkpoint)
+    series = series_table(spark, path)
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        merge_series(batch, series)
+
+    return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process, checkpoint)
 
 
 def stream_hourly_bars(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
-    series_path = f"{path}_series"
+    series, bars = series_table(spark, f"{path}_series"), bars_table(spark, path)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        days, stored = _stored_days(merge_series(batch, series_path), series_path)
-        bars = hourly_bars(stored).withColumn("__day", utc_date("hour_start"))
-        files.replace_days(bars, days, path, "__day")
+        days = merge_series(batch, series)
+        bars.replace(hourly_bars(series.read(days)), label(utc_date("hour_start")), days)
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
@@ -98,12 +118,11 @@ def price_alerts(series: DataFrame) -> DataFrame:
 
 
 def stream_price_alerts(spark: SparkSession, source: str, path: str, checkpoint: str, **kw):
-    series_path = f"{path}_series"
+    series, alerts = series_table(spark, f"{path}_series"), alerts_table(spark, path)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        days, stored = _stored_days(merge_series(batch, series_path), series_path)
-        alerts = price_alerts(stored).withColumn("__day", utc_date("last_updated"))
-        files.replace_days(alerts, days, path, "__day")
+        days = merge_series(batch, series)
+        alerts.replace(price_alerts(series.read(days)), label(utc_date("last_updated")), days)
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
@@ -111,14 +130,11 @@ def stream_price_alerts(spark: SparkSession, source: str, path: str, checkpoint:
 
 def stream_daily_market_totals(spark: SparkSession, source: str, path: str, checkpoint: str,
                                **kw):
-    loads_path = f"{path}_load_quotes"
+    loads, totals = series_table(spark, f"{path}_load_quotes"), totals_table(spark, path)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        merged = files.upsert(batch, loads_path, ["quote_id", "ins_date"],
-                              ["last_updated", "price"], F.col("ins_date"), "__day")
-        days, stored = _stored_days(merged, loads_path)
-        totals = market_totals_daily(stored).withColumn("__day", F.col("ins_date"))
-        files.replace_days(totals, days, path, "__day")
+        days = upsert(loads, batch, ["quote_id", "ins_date"], ["last_updated", "price"], F.col("ins_date"))
+        totals.replace(market_totals_daily(loads.read(days)), label(F.col("ins_date")), days)
 
     return _start(quote_stream(spark, source, kw.get("max_files_per_trigger")), process,
                   checkpoint)
@@ -146,35 +162,32 @@ def run_stream_latest_quotes(spark, root, out_root=None, max_files_per_trigger=N
     """Run the latest-quote stream over ``root`` to the end of its files; return the table."""
     path = _run(spark, root, "stream_latest_quotes", stream_latest_quotes, out_root,
                 max_files_per_trigger)
-    return files.read_keyed(spark, path, QUOTE_COLUMNS)
+    return latest_table(spark, path).read()
 
 
 def run_stream_dedup_quotes(spark, root, out_root=None, max_files_per_trigger=None):
     """Run the deduplicating stream over ``root``; return (quote_id, last_updated, price, ins_date)."""
     path = _run(spark, root, "stream_dedup_quotes", stream_dedup_quotes, out_root,
                 max_files_per_trigger)
-    return files.read_keyed(spark, path, ["quote_id", "last_updated", "price", "ins_date"])
+    return series_table(spark, path).read().select("quote_id", "last_updated", "price", "ins_date")
 
 
 def run_stream_hourly_bars(spark, root, out_root=None, max_files_per_trigger=None):
     """Run the hourly-bar stream over ``root``; return the bars table."""
     path = _run(spark, root, "stream_hourly_bars", stream_hourly_bars, out_root,
                 max_files_per_trigger)
-    return files.read_days(spark, path).select("quote_id", "hour_start", "open", "high", "low",
-                                               "close", "n_quotes", "avg_volume_24h")
+    return bars_table(spark, path).read()
 
 
 def run_stream_price_alerts(spark, root, out_root=None, max_files_per_trigger=None):
     """Run the price-alert stream over ``root``; return the alerts that stand."""
     path = _run(spark, root, "stream_price_alerts", stream_price_alerts, out_root,
                 max_files_per_trigger)
-    return files.read_days(spark, path).select("quote_id", "last_updated", "price",
-                                               "percent_change_1h", "direction")
+    return alerts_table(spark, path).read()
 
 
 def run_stream_daily_market_totals(spark, root, out_root=None, max_files_per_trigger=None):
     """Run the market-totals stream over ``root``; return the per-day totals."""
     path = _run(spark, root, "stream_daily_market_totals", stream_daily_market_totals, out_root,
                 max_files_per_trigger)
-    return files.read_days(spark, path).select("ins_date", "n_assets", "total_market_cap",
-                                               "total_volume_24h", "top_id", "top_share")
+    return totals_table(spark, path).read()

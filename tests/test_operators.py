@@ -15,6 +15,7 @@ from snaplake.operators.sequence import row_offset_differences
 from snaplake.operators.topk import positions
 from snaplake.sources import files
 from snaplake.sources.jdbc import assign_serial_ids
+from snaplake.sources.versioned import VersionedTable, upsert
 from tests.support import assert_same_rows
 
 OFFSETS = {"d1": 1, "d3": 3, "d7": 7, "d30": 30}
@@ -93,15 +94,14 @@ def test_serial_ids_are_consecutive_after_the_stored_maximum(spark):
 
 
 def test_upsert_keeps_greatest_and_is_idempotent(spark, scratch):
-    path = f"{scratch}/keyed"
+    table = VersionedTable(spark, f"{scratch}/keyed", "k int, o int, x string")
     part = files.key_bucket(["k"], 4)
     first = spark.createDataFrame([(1, 10, "a"), (2, 5, "b"), (2, 7, "c")], "k int, o int, x string")
-    files.upsert(first, path, ["k"], ["o"], part)
+    upsert(table, first, ["k"], ["o"], part)
     second = spark.createDataFrame([(1, 3, "old"), (3, 1, "new")], "k int, o int, x string")
-    files.upsert(second, path, ["k"], ["o"], part)
-    files.upsert(second, path, ["k"], ["o"], part)
-    got = files.read_keyed(spark, path, ["k", "o", "x"])
-    assert sorted(tuple(r) for r in got.collect()) == [(1, 10, "a"), (2, 7, "c"), (3, 1, "new")]
+    upsert(table, second, ["k"], ["o"], part)
+    upsert(table, second, ["k"], ["o"], part)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, "a"), (2, 7, "c"), (3, 1, "new")]
 
 
 def test_conform_schema_binds_by_name_and_fails_on_required_nulls(spark):
