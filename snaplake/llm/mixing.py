@@ -7,14 +7,14 @@ draws from a multivariate hypergeometric distribution how many blocks of each so
 hands the rest right. Every shard is then a fair sample of the whole mix, no block is dealt twice,
 and documents only need shuffling inside their shard.
 
-What is gathered on the driver is one row per source; what it hands back is one row per source and
-shard. Documents stay in Spark, and one source may hold most of them: its blocks are numbered by
-ranges of the random order, not in one task.
+The driver gathers one row per source and splits the top of the tree; tasks split the rest. Documents
+stay in Spark, and one source may hold most of them: its blocks are numbered by ranges of the random
+order, not in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,11 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 50_000
 SHARD_BLOCKS = 200
 SEED = 7
+# Numbers that the driver works out at most for the top of the splitting tree, and subtrees below it.
+TOP_NUMBERS = 1_000_000
+SUBTREES = 1024
+# Ranges of a source's random order that are added up together.
+BAND = 4096
 
 
 def fill_targets(sizes: Sequence[int], weights: Sequence[float],
@@ -53,16 +58,17 @@ def fill_targets(sizes: Sequence[int], weights: Sequence[float],
     return targets
 
 
-def split_blocks(blocks: Sequence[int], shards: int, seed: int = SEED) -> np.ndarray:
+def split_blocks(blocks: Sequence[int], shards: int, seed: int | Sequence[int] = SEED,
+                 edges: Sequence[int] | None = None) -> np.ndarray:
     """Blocks of each source per shard, an array of shape (shards, sources).
 
-    Columns sum to ``blocks`` and the shards' totals differ by one at most.
+    Columns sum to ``blocks``. Shard i gets ``edges[i + 1] - edges[i]`` blocks; by default the shards'
+    totals differ by one at most.
     """
     rng = np.random.default_rng(seed)
     dealt = np.zeros((shards, len(blocks)), dtype=np.int64)
-    total = int(sum(blocks))
-    # Shard i gets the slots from edges[i] to edges[i + 1].
-    edges = [total * i // shards for i in range(shards + 1)]
+    if edges is None:
+        edges = [int(sum(blocks)) * i // shards for i in range(shards + 1)]
     nodes = [(0, shards, np.asarray(blocks, dtype=np.int64))]
     while nodes:
         low, high, quota = nodes.pop()
@@ -76,6 +82,33 @@ def split_blocks(blocks: Sequence[int], shards: int, seed: int = SEED) -> np.nda
     return dealt
 
 
+def deal_shards(spark: SparkSession, blocks: Sequence[int], shards: int, seed: int = SEED) -> DataFrame:
+    """The splitting tree over all shards: source_no, shard, first and n.
+
+    A shard gets the ``n`` blocks of a source from number ``first`` on. Sources that give it none have no
+    row.
+    """
+    total, subtrees = int(sum(blocks)), max(1, min(shards, SUBTREES, TOP_NUMBERS // max(1, len(blocks))))
+    lows = [shards * i // subtrees for i in range(subtrees + 1)]
+    top = split_blocks(blocks, subtrees, seed, [total * low // shards for low in lows])
+    firsts = np.cumsum(top, axis=0) - top
+    nodes = spark.createDataFrame(
+        [(low, high, q.tolist(), f.tolist()) for low, high, q, f in zip(lows, lows[1:], top, firsts, strict=False)],
+        "low long, high long, quota array<long>, firsts array<long>").repartition(min(subtrees, 64))
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for low, high, quota, first in part.itertuples(index=False):
+                edges = [total * i // shards - total * low // shards for i in range(low, high + 1)]
+                dealt = split_blocks(quota, high - low, [seed, low], edges)
+                starts = np.cumsum(dealt, axis=0) - dealt + first
+                shard, source = np.nonzero(dealt)
+                yield pd.DataFrame({"source_no": source, "shard": shard + low, "first": starts[shard, source],
+                                    "n": dealt[shard, source]})
+
+    return nodes.mapInPandas(run, "source_no int, shard int, first long, n long")
+
+
 def source_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
                 max_repeats: int = MAX_REPEATS) -> list[dict]:
     """One entry per source: source, total words, target words.
@@ -121,6 +154,19 @@ def _read_range(units: pd.DataFrame) -> pd.DataFrame:
     return units
 
 
+def _range_starts(sizes: DataFrame) -> DataFrame:
+    """Words of a source before each range: source_no, range, at. Added up by bands of ranges, then within."""
+    def before(*groups: str, order: str) -> Window:
+        return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    sizes = sizes.withColumn("band", F.floor(F.col("range") / BAND))
+    bands = sizes.groupBy("source_no", "band").agg(F.sum("n").alias("n")).select(
+        "source_no", "band", F.coalesce(F.sum("n").over(before("source_no", order="band")), F.lit(0)).alias("start"))
+    within = F.coalesce(F.sum("n").over(before("source_no", "band", order="range")), F.lit(0))
+    return sizes.withColumn("within", within).join(bands, ["source_no", "band"]).select(
+        "source_no", "range", (F.col("start") + F.col("within")).alias("at"))
+
+
 def draw(sized: DataFrame, plan: list[dict], seed: int = SEED, block_words: int = BLOCK_WORDS,
          shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
     """How often each document is taken and where its copies go.
@@ -132,18 +178,12 @@ def draw(sized: DataFrame, plan: list[dict], seed: int = SEED, block_words: int
     spark = sized.sparkSession
     blocks = [int(-(-p["target"] // block_words)) for p in plan]
     shards = max(1, -(-sum(blocks) // shard_blocks))
-    dealt = split_blocks(blocks, shards, seed)
-    firsts = np.cumsum(dealt, axis=0) - dealt
-
     sources = spark.createDataFrame(
         [(i, p["source"], int(p["total"]), float(p["target"]), b,
           max(1, p["total"] // block_words))
          for i, (p, b) in enumerate(zip(plan, blocks, strict=True))],
         "source_no int, name string, source_size long, target double, blocks long, ranges long")
-    owners = spark.createDataFrame(
-        [(int(s), int(k), int(firsts[k, s]), int(dealt[k, s]))
-         for k, s in zip(*np.nonzero(dealt), strict=True)],
-        "source_no int, shard int, first long, n long").select(
+    owners = deal_shards(spark, blocks, shards, seed).select(
         "source_no", "shard", F.explode(F.expr("sequence(first, first + n - 1)")).alias("block"))
 
     units = (sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
@@ -153,11 +193,10 @@ def draw(sized: DataFrame, plan: list[dict], seed: int = SEED, block_words: int
     # task, and few enough to sum up per source.
     share = (F.col("order") / F.lit(2.0 ** 64) + 0.5) * F.col("ranges")
     units = units.withColumn("range", F.least(F.floor(share), F.col("ranges") - 1))
-    before = Window.partitionBy("source_no").orderBy("range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranges = (units.groupBy("source_no", "range").agg(F.sum(F.col("size") * F.col("rows")).alias("n"))
-              .select("source_no", "range", F.coalesce(F.sum("n").over(before), F.lit(0))
-                      .alias("at")))
+    # Documents without words add nothing wherever they stand.
+    wordless, units = units.where("size = 0"), units.where("size > 0")
+    ranges = _range_starts(units.groupBy("source_no", "range").agg(
+        F.sum(F.col("size") * F.col("rows")).alias("n")))
     # Whole readings of the source, then a last one that ends where the target is met.
     readings = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     placed = (units.join(ranges, ["source_no", "range"]).withColumn("copies", readings)
@@ -170,9 +209,13 @@ def draw(sized: DataFrame, plan: list[dict], seed: int = SEED, block_words: int
              .withColumn("block", block).join(owners, ["source_no", "block"])
              .groupBy("doc_id", "source_no", "size").agg(F.sort_array(F.collect_list("shard"))
                                                          .alias("shards")))
-    return taken.join(where, ["doc_id", "source_no", "size"], "left").select(
-        "doc_id", "source", "size", "rows", "source_size", "target", "copies",
-        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
+    drawn = ["doc_id", "source", "size", "rows", "source_size", "target", "copies"]
+    none = F.array().cast("array<int>")
+    # Joined null-safe by id, since a document may lack one.
+    found = taken.alias("t").join(where.alias("w"), F.expr(
+        "t.doc_id <=> w.doc_id AND t.source_no = w.source_no AND t.size = w.size"), "left")
+    return found.select(*[f"t.{c}" for c in drawn], F.coalesce("w.shards", none).alias("shards")).union(
+        wordless.withColumn("copies", F.lit(0).cast("long")).select(*drawn, none.alias("shards")))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,

@@ -31,6 +31,51 @@ def test_the_splitting_tree_deals_every_block_once():
     assert (dealt == M.split_blocks([1000, 30, 0, 7], 9)).all()
 
 
+@pytest.mark.parametrize("subtrees", [1, 4, 1024])
+def test_tasks_deal_every_block_once(spark, monkeypatch, subtrees):
+    monkeypatch.setattr(M, "SUBTREES", subtrees)
+    blocks = [1000, 30, 0, 7, 463]
+    rows = M.deal_shards(spark, blocks, 13).collect()
+    numbers = sorted((r.source_no, b) for r in rows for b in range(r.first, r.first + r.n))
+    assert numbers == [(s, b) for s, n in enumerate(blocks) for b in range(n)]
+    totals = [sum(r.n for r in rows if r.shard == k) for k in range(13)]
+    assert sum(totals) == 1500 and max(totals) - min(totals) <= 1
+    assert all(50 < r.n < 105 for r in rows if r.source_no == 0)
+
+
+def test_draws_equal_reading_the_random_order(spark):
+    # One source, read in its random order one and a half times.
+    sizes = [random.Random(i).randint(0, 9) for i in range(80)]
+    total = sum(sizes)
+    sized = spark.createDataFrame([(i, "a", n) for i, n in enumerate(sizes)], "doc_id long, source string, size long")
+    plan = [{"source": "a", "total": total, "target": 1.5 * total}]
+    got = {r.doc_id: r for r in M.draw(sized, plan, block_words=10, shard_blocks=3).collect()}
+    order = sized.where("size > 0").select("doc_id", F.xxhash64("doc_id", F.lit(M.SEED)).alias("o")).orderBy("o").collect()
+    at, expected = 0, {}
+    for r in order:
+        expected[r.doc_id] = 1 + (at + sizes[r.doc_id] <= total / 2)
+        at += sizes[r.doc_id]
+    different = [i for i, n in expected.items() if got[i].copies != n]
+    assert len(different) <= 3  # around the place where the second reading ends
+    assert abs(sum(sizes[i] * r.copies for i, r in got.items()) - 1.5 * total) <= 5
+    blocks = -(-3 * total // 20)
+    shards = {b: s.shard for s in M.deal_shards(spark, [blocks], -(-blocks // 3)).collect()
+              for b in range(s.first, s.first + s.n)}
+    at = 0
+    for r in order:
+        assert shards[at // 10] in got[r.doc_id].shards
+        at += sizes[r.doc_id]
+
+
+def test_a_source_without_words_is_drawn_apart(spark):
+    sized = spark.createDataFrame([(i, "empty", 0) for i in range(500)] + [(900, "b", 40), (None, "b", 7)],
+                                  "doc_id long, source string, size long")
+    drawn = M.draw(sized, M.source_plan(sized))
+    got = drawn.collect()
+    assert len(got) == 502 and all(r.copies == 0 and r.shards == [] for r in got if r.size == 0)
+    assert all(len(r.shards) == r.copies > 0 for r in got if r.size)
+
+
 def test_a_mix_meets_its_targets_and_repeats_itself(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randint(0, 60)) for i in range(600)]
