@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaplake.plans.models import (
@@ -158,39 +158,54 @@ QUALITY_RULES = {
 }
 
 
-def _table_rules(table: str, models: dict[str, DataFrame], run_date) -> DataFrame:
-    """All rules of one table from one aggregation pass, one output row per rule.
+def _table_rules(tables: list[str], models: dict[str, DataFrame], run_date) -> DataFrame:
+    """All rules of tables with the same rows, from one aggregation pass; a row per table and rule.
 
-    Uniqueness and relationship failures are scalar subqueries (a grouped count, an anti join)
-    evaluated alongside that pass.
+    The rows are those of the first table. Uniqueness and relationship failures are scalar subqueries
+    (a grouped count, an anti join) evaluated alongside that pass.
     """
-    not_null, unique, today, rel = QUALITY_RULES[table]
-    df = models[table]
-    rules = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in not_null]
-    dup = (df.where(F.col(unique).isNotNull()).groupBy(unique).count()
-           .where(F.col("count") > 1).select(F.count(F.lit(1))).scalar())
-    rules.append((unique, "unique", F.first(dup)))
-    if today:
-        stale = F.count_if(F.col(today).isNotNull() & (F.col(today) != F.lit(run_date)))
-        rules.append((today, "is_today", stale))
-    if rel:
-        child_col, parent_table, parent_col = rel
-        missing = (child_counts(df, child_col)
-                   .join(parent_values(models[parent_table], parent_col), "child_value",
-                         "left_anti")
-                   .select(F.sum("rows")).scalar())
-        rules.append((child_col, "relationship", F.first(missing)))
-    counts = df.agg(*[agg.alias(f"__r{i}") for i, (_, _, agg) in enumerate(rules)])
-    stacked = F.inline(F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.lit(check).alias("check"),
-                 F.coalesce(F.col(f"__r{i}"), F.lit(0)).cast("long").alias("failures"))
-        for i, (col, check, _) in enumerate(rules)]))
-    return counts.select(F.lit(table).alias("table_name"), stacked)
+    df = models[tables[0]]
+    counts: dict[tuple[str, str], Column] = {}
+    reported = []
+    for table in tables:
+        not_null, unique, today, rel = QUALITY_RULES[table]
+        rules = [(c, "not_null") for c in not_null] + [(unique, "unique")]
+        rules += [(today, "is_today")] if today else []
+        rules += [(rel[0], "relationship")] if rel else []
+        reported += [(table, *rule) for rule in rules]
+        for c in not_null:
+            counts[c, "not_null"] = F.count_if(F.col(c).isNull())
+        if (unique, "unique") not in counts:
+            counts[unique, "unique"] = F.first(
+                df.where(F.col(unique).isNotNull()).groupBy(unique).count()
+                .where(F.col("count") > 1).select(F.count(F.lit(1))).scalar())
+        if today:
+            counts[today, "is_today"] = F.count_if(F.col(today).isNotNull()
+                                                   & (F.col(today) != F.lit(run_date)))
+        if rel and (rel[0], "relationship") not in counts:
+            child_col, parent_table, parent_col = rel
+            counts[child_col, "relationship"] = F.first(
+                child_counts(df, child_col)
+                .join(parent_values(models[parent_table], parent_col), "child_value", "left_anti")
+                .select(F.sum("rows")).scalar())
+    number = {rule: f"__r{i}" for i, rule in enumerate(counts)}
+    return df.agg(*[c.alias(number[rule]) for rule, c in counts.items()]).select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                 F.lit(check).alias("check"),
+                 F.coalesce(F.col(number[column, check]), F.lit(0)).cast("long").alias("failures"))
+        for table, column, check in reported])))
 
 
 def quality_report(models: dict[str, DataFrame], run_date) -> DataFrame:
-    """Every declared rule with its failure count and pass flag (40 rules)."""
-    parts = [_table_rules(table, models, run_date) for table in QUALITY_RULES]
+    """Every declared rule with its failure count and pass flag (40 rules).
+
+    Fact tables hold the rows of their staging model. One that isn't among ``models`` is reported from
+    that model, whose rules are then computed once for both.
+    """
+    parts = []
+    for staged, fact in FACT_OF.items():
+        layers = [[staged], [fact]] if fact in models else [[staged, fact]]
+        parts += [_table_rules(tables, models, run_date) for tables in layers]
     return _union(parts).withColumn("passed", F.col("failures") == 0)
 
 
@@ -299,10 +314,9 @@ def run_check_relationship(spark, root):
 
 
 def run_quality_report(spark, root, run_date=None):
-    """Check staging and facts. Each staged model is computed once and serves both layers."""
+    """Check staging and facts. Each staged model and its rules are computed once for both layers."""
     run_date = run_date or default_run_date(spark, root)
-    staged = {m: cut_lineage(df) for m, df in staged_models(spark, root).items()}
-    return quality_report({**staged, **fact_frames(staged, default_run_ts(run_date))}, run_date)
+    return quality_report({m: cut_lineage(df) for m, df in staged_models(spark, root).items()}, run_date)
 
 
 def run_duplicate_loads(spark, root):

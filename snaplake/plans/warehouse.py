@@ -365,7 +365,7 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 def load_relational_copy(spark: SparkSession, responses: DataFrame, run_date, url: str,
                          props: dict[str, str], existing_max: dict[str, int] | None = None,
-                         table_prefix: str = "listing_") -> DataFrame:
+                         table_prefix: str = "listing_", connections: int = 8) -> DataFrame:
     """Append the day's four base tables to ``<prefix><table>`` with continuing serial ids.
 
     ``existing_max`` gives the stored maximum row id per table; when omitted it is read from the
@@ -381,7 +381,7 @@ def load_relational_copy(spark: SparkSession, responses: DataFrame, run_date, ur
             start = (existing_max or {}).get(name)
             if start is None:
                 start = jdbc.max_row_id(spark, url, table, props)
-            n = jdbc.jdbc_append(df, url, table, props, start).count()
+            n = jdbc.jdbc_append(df, url, table, props, start, connections=connections).count()
             rows.append((name, n, start + 1 if n else None, start + n if n else None))
     finally:
         docs.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from snaplake.plans import models as M
 from snaplake.plans import warehouse as W
-from snaplake.sources import files
+from snaplake.sources import files, jdbc
 from snaplake.sources.tables import read_responses
 from tests import listing_reference as R
 from tests.support import data_dir
@@ -159,6 +159,22 @@ def test_relational_copy_continues_serial_ids(spark):
         assert ids == list(range(1, 2 * a.appended_rows + 1))
 
 
+def test_a_repeated_task_appends_nothing_twice(spark, monkeypatch):
+    url, props = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": W.DERBY_DRIVER}
+    df = spark.createDataFrame([(i, f"n{i}", [str(i)]) for i in range(50)], "id int, name string, tags array<string>")
+    number = jdbc.assign_serial_ids
+    # Every row arrives twice, as after tasks that were lost once they had committed.
+    monkeypatch.setattr(jdbc, "assign_serial_ids", lambda *a: (lambda r: r.union(r))(number(*a)))
+    jdbc.jdbc_append(df, url, "assets", props, 0, connections=3)
+    monkeypatch.undo()
+    jdbc.jdbc_append(df.limit(5), url, "assets", props, 50)
+    rows = spark.read.jdbc(url, "assets", properties=props).collect()
+    assert sorted(r.row_id for r in rows) == list(range(1, 56))
+    assert {(r.id, r.name, r.tags) for r in rows} == {(i, f"n{i}", f'["{i}"]') for i in range(50)}
+    left = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=props)
+    assert [r[0].lower() for r in left.collect()] == ["assets"]
+
+
 def test_a_day_landed_again_without_faults_leaves_quarantine(spark, scratch):
     schema = ("response_id bigint, source_file string, ins_date date, landed_at timestamp, "
               "body string")
