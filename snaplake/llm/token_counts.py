@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from snaplake.llm.bpe import (BytePairCoder, PieceMemory, coder, map_rows, piece
 from snaplake.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
+# Words of one kind of character, apart from a space in front.
+UNIFORM = regex.compile(r" ?(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)")
 
 
 class TokenCounter:
@@ -67,10 +70,23 @@ class PrefixCounts:
         i = bisect_right(self.counts, budget) - 1
         if i == len(self.counts) - 1:
             return len(self.text)
-        for chars in range(self.starts[i + 1], self.starts[i], -1):
-            if self.upto(chars) <= budget:
-                return chars
-        return self.starts[i]
+        tokenizer, start, count = self.counter.tokenizer, self.starts[i], self.counts[i]
+        piece = self.text[start:self.starts[i + 1]]
+        words = [piece] if piece in tokenizer.added else tokenizer.words(piece)
+        ends = [start + n for n in accumulate(map(len, words))]
+        before = accumulate(map(self.counter.count, words), initial=count)
+        for word, end, held in reversed(list(zip(words, ends, before, strict=False))):
+            whole = UNIFORM.fullmatch(word)
+            # Cut anywhere after its first letter, such a word stays one word: its own table tells.
+            table = tokenizer.prefixes(word)[2] if whole else []
+            size = len(word.encode())
+            for chars in range(end, end - len(word), -1):
+                place = chars - end + len(word)
+                inside = whole and place > word.startswith(" ")
+                if (held + table[size] if inside else self.upto(chars)) <= budget:
+                    return chars
+                size -= len(word[place - 1].encode())
+        return start
 
 
 def counter(shared: Broadcast) -> TokenCounter:

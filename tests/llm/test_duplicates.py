@@ -63,6 +63,24 @@ def test_every_close_pair_of_fingerprints_is_found(spark, distance):
         frozenset((signed[a], signed[b])) for a, b in close if a != b}
 
 
+def test_components_follow_links_between_fingerprints(spark):
+    rng = random.Random(6)
+    base = [[f"w{rng.randint(0, 999)}" for _ in range(150)] for _ in range(6)]
+    texts = [None, "", " \n", "one", "One"]
+    for words in base:
+        for _ in range(7):
+            words = list(words)
+            for _ in range(rng.choice([0, 1, 2])):
+                words[rng.randrange(len(words))] = "changed"
+            texts.append(" ".join(words))
+    ids = rng.sample(range(1000), len(texts))
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    prints = {i: N.fingerprint(t) % 2 ** 64 for i, t in zip(ids, texts, strict=True)}
+    expected = groups(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= N.MAX_DISTANCE)
+    assert {r.doc_id: r.component_id for r in N.near_duplicates(docs).collect()} == expected
+    assert len(set(expected.values())) < len(texts) - 10
+
+
 def test_one_document_of_each_group_stays(spark):
     base = " ".join(f"word{i}" for i in range(300))
     rows = [(3, base, "x"), (1, base + " end", "x"), (9, "another text altogether", None), (None, base, "y"),

@@ -55,6 +55,17 @@ def test_counts_of_every_prefix(coder, library):
             assert prefixes.fit(budget) == max(i for i, n in enumerate(exact) if n <= budget)
 
 
+def test_one_endless_word_is_cut_in_linear_time(coder, library):
+    counter = C.TokenCounter(coder)
+    for text in ("abcde" * 40_000, "x " + "é" * 60_000 + "!", "=" * 90_000):
+        prefixes = C.PrefixCounts(counter, text)
+        for budget in (2, 500, 9_000):
+            cut = prefixes.fit(budget)
+            assert len(library.encode(text[:cut], add_special_tokens=False).ids) <= budget
+            assert cut == len(text) or len(
+                library.encode(text[:cut + 1], add_special_tokens=False).ids) > budget
+
+
 def test_columns_are_replaced_and_others_carried(spark, library):
     rows = [(i, t, "kept") for i, t in enumerate([None, *texts(20)])]
     docs = spark.createDataFrame(rows, "n_tokens long, text string, other string")
