@@ -77,10 +77,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(mark_superseded(responses))
 
 
+def accepted_bodies(responses: DataFrame) -> DataFrame:
+    """The responses whose documents are accepted, with their bodies as landed."""
+    return mark_superseded(responses).where(~F.col("superseded")).where(is_complete_object(F.col("body")))
+
+
 def accepted_documents(responses: DataFrame) -> DataFrame:
     """Counted, parseable documents: response_id, source_file, ins_date, status, data."""
-    marked = mark_superseded(responses).where(~F.col("superseded"))
-    return (marked.where(is_complete_object(F.col("body")))
+    return (accepted_bodies(responses)
             .select("response_id", "source_file", "ins_date",
                     parse_envelope(F.col("body")).alias("env"))
             .select("response_id", "source_file", "ins_date",
