@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from snaplake.plans.warehouse import TABLE_ORDER, declare_lake_tables
 from snaplake.schemas import BASE_TABLES
-from snaplake.sources import files
 
 # The load date at the end of a flat file's name.
 NAME_DATE = r"_(\d{4}-\d{2}-\d{2})(?:\.parquet)?$"
@@ -44,8 +43,11 @@ def migrate_flat_lake(spark: SparkSession, uploads: str, lake: str, namespace: s
     Every row comes along, repeated ones too, and the old files stay as they are. A second run rebuilds the
     new tables. Returns rows and non-null values per table and load date, read through the catalog, to be
     compared with the old lake before it is given up.
+
+    A flat file holds a single day, so tasks write the days they read and nothing is shuffled.
     """
     for name in TABLE_ORDER:
-        files.rebuild_partitions(read_flat_table(spark, f"{uploads}/{name}", name), f"{lake}/{name}", "ins_date")
+        read_flat_table(spark, f"{uploads}/{name}", name).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("ins_date").parquet(f"{lake}/{name}")
     declare_lake_tables(spark, lake, namespace, location)
     return filled_values(spark, {name: f"{namespace}.{name}" for name in TABLE_ORDER})
