@@ -183,12 +183,17 @@ def span_list(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
         ":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def span_count(spans: Column, kind: str, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Number of spans of one kind."""
+    number = [r.kind for r in rules].index(kind)
+    return F.size(F.filter(spans, lambda s: s["kind"] == number)).cast("long")
+
+
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: doc_id, counts and digest of the base kinds, all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     found = find_secrets(docs, new_ledger(spark))
-    count = [F.size(F.filter("secret_spans", lambda s, i=i: s["kind"] == i)).cast("long")
-             .alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
+    count = [span_count(F.col("secret_spans"), kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("secret_spans", lambda s: s["kind"] < len(BASE_KINDS))
     return found.select("doc_id", *count, F.sha2(span_list(base).cast("binary"), 256)
                         .alias("base_sha256"), span_list(F.col("secret_spans")).alias("spans"))
