@@ -34,7 +34,8 @@ from snaplake.sources.tables import read_table
 # How byte-level tokenizers split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words and pieces of text a worker remembers, each: some 150 MB in all.
+# Results a worker remembers for each use, by word or piece; twice as many where one memory serves both.
+# Some 150 MB in all.
 REMEMBERED = 300_000
 NEVER = 1 << 60
 # Rows computed before their results are handed on.
@@ -81,10 +82,12 @@ class BytePairCoder:
         token_bytes = {i: bytes(byte_of[c] for c in t) for t, i in ids.items()}
         token_bytes |= {i: t.encode() for t, i in added.items()}
         self.token_bytes = [token_bytes.get(i, b"") for i in range(max(token_bytes) + 1)]
+        self.sizes = list(map(len, self.token_bytes))
+        self.decimals = list(map(str, range(len(self.token_bytes))))
         self.specials = regex.compile("(" + "|".join(
             regex.escape(t) for t in sorted(added, key=len, reverse=True)) + ")") if added else None
-        self.ids_by_word = PieceMemory(self.encode_word)
-        self.ids_by_piece = PieceMemory(self.encode_piece)
+        # Holds words too, each being a piece of its own.
+        self.ids_by_piece = PieceMemory(self.encode_piece, 2 * REMEMBERED)
         self.edges: dict[tuple[int, bool], list[tuple[int, int]]] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
 
@@ -154,16 +157,38 @@ class BytePairCoder:
         return last, length, count
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        last, length, _ = self.prefixes(word)
-        ids, end = [], len(last) - 1
-        while end:
-            ids.append(last[end])
-            end -= length[end]
-        return tuple(ids[::-1])
+        """Ids of one pre-split word, from the last tokens of its prefixes as in ``prefixes``."""
+        text = word.encode("utf-8").decode("latin-1").translate(self.to_letters)
+        last = [-1] * len(text)
+        neighbours = self.neighbours
+        for end, (token, n) in self.automaton.iter(text):
+            if last[end] >= 0:
+                continue
+            if n <= end:
+                before = last[end - n]
+                fits = neighbours.get((before, token))
+                if fits is None:
+                    fits = self.may_follow(before, token)
+                if not fits:
+                    continue
+            last[end] = token
+        ids, end, sizes = [], len(text) - 1, self.sizes
+        while end >= 0:
+            token = last[end]
+            ids.append(token)
+            end -= sizes[token]
+        ids.reverse()
+        return tuple(ids)
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Ids of a piece as ``pieces`` cuts them."""
-        return tuple(chain.from_iterable(map(self.ids_by_word.__getitem__, self.words(piece))))
+        # Letters, with or without a space in front, are one word. Most pieces are.
+        if piece.removeprefix(" ").isalpha():
+            return self.encode_word(piece)
+        words = self.words(piece)
+        if len(words) == 1:
+            return self.encode_word(piece)
+        return tuple(chain.from_iterable(map(self.ids_by_piece.__getitem__, words)))
 
     def sections(self, text: str) -> list[str]:
         """The text cut at added tokens, which stand at the odd places."""
@@ -207,16 +232,17 @@ def pieces(text: str) -> list[str]:
 class PieceMemory(dict):
     """Results by piece of text. When full, forgets what was not asked for lately."""
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], room: int = REMEMBERED):
         super().__init__()
         self.compute = compute
+        self.room = room
         self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str) -> object:
         result = self.older.get(piece)
         if result is None:
             result = self.compute(piece)
-        if len(self) >= REMEMBERED // 2:
+        if len(self) >= self.room // 2:
             self.older = dict(self)
             self.clear()
         if len(piece) < 200:
@@ -281,7 +307,7 @@ def decode_texts(encoded: DataFrame, shared: Broadcast, text: str = "text") -> D
 def _digests(tokenizer: BytePairCoder, text: str | None) -> tuple[int, str, str]:
     ids = tokenizer.encode(text or "")
     back = tokenizer.decode(ids)
-    return (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+    return (len(ids), sha256(",".join(map(tokenizer.decimals.__getitem__, ids)).encode()).hexdigest(),
             sha256(back.encode()).hexdigest())
 
 

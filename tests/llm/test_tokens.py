@@ -44,6 +44,12 @@ def test_ids_and_decoded_text_are_the_library_s(coder, library):
         assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_plain_words_are_encoded_without_the_split_pattern(coder, library, monkeypatch):
+    text = "plain wörter ænd слова 中文字符"
+    monkeypatch.setattr(coder, "words", None)
+    assert coder.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_of_every_prefix(coder, library):
     counter = C.TokenCounter(coder)
     for text in [t for t in texts(80) if len(t) < 100]:
