exact_search: score a few queries at a time

Symptom: Scoring took most of the search's CPU time, nearly all of it in Python.
Evidence: Each term's products were added to an array of all scores of two blocks, 32 MB in 64-bit integers, so every term went through main memory several times. Over 0.02 GB of embeddings the search took 1465 task seconds a GB, 1173 of them Python CPU.
Fix: Score 64 queries at a time, so that their scores stay in the processor's cache, and use 32-bit integers where no sum can exceed them. Scores and ranks are the same.
Effect: at 0.6 GB of input CPU 186 -> 161 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6542 -> 1070 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 70 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 176 -> 136 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,8 +2,9 @@
 
 Every query is scored against every vector. Both sides are packed into blocks; a pair of blocks is
 scored term by term: a term's weights in the query rows, times its weights in all vectors of the
-block, are added to a dense array of scores. Each query then keeps its best few of the block, and
-the blocks' lists are merged. Work is spread over pairs of blocks, and no block outgrows a task.
+block, are added to a dense array of scores. This is done for a few queries at a time, so that their
+scores stay in the processor's cache. Each query then keeps its best few of the block, and the
+blocks' lists are merged. Work is spread over pairs of blocks, and no block outgrows a task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ TOP = 5
 SCALE = 256
 QUERY_STEP = 50
 BLOCK_ROWS = 2048
+SCORED_ROWS = 64  # queries scored at a time
 HITS = "query_id long, vec_id long, score long"
 BLOCK = "ids binary, weights binary"
 
@@ -67,27 +69,41 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.arange(len(scores))
 
 
+def _score_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The narrowest integer type that no sum of products can exceed."""
+    sizes = [max(int(w.max(initial=0)), -int(w.min(initial=0))) for w in (queries, vectors)]
+    most = sizes[0] * sizes[1] * min(len(queries), len(vectors))
+    return np.int32 if most <= np.iinfo(np.int32).max else np.int64
+
+
 def score_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best vectors of a block for each query: query ids, vector ids and scores.
 
     ``queries`` and ``vectors`` have a row per term. A query's own id is no candidate.
     """
-    scores = np.zeros((len(query_ids), len(ids)), dtype=np.int64)
-    for wanted, weights in zip(queries, vectors, strict=False):
-        rows = np.flatnonzero(wanted)
-        scores[rows] += wanted[rows, None] * weights
+    kind = _score_type(queries, vectors)
+    queries, vectors = queries.astype(kind, copy=False), vectors.astype(kind, copy=False)
     found = []
-    for query, row in zip(query_ids, scores, strict=True):
-        others = ids != query
-        if others.all():
-            best = _best(ids, row, k)
-            found.append((np.full(len(best), query), ids[best], row[best]))
-        else:
-            own, left = ids[others], row[others]
-            best = _best(own, left, k)
-            found.append((np.full(len(best), query), own[best], left[best]))
-    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+    for start in range(0, len(query_ids), SCORED_ROWS):
+        some = slice(start, start + SCORED_ROWS)
+        scores = np.zeros((len(query_ids[some]), len(ids)), dtype=kind)
+        for wanted, weights in zip(queries[:, some], vectors, strict=False):
+            rows = np.flatnonzero(wanted)
+            if 2 * len(rows) > len(wanted):  # adding some zeros costs less than picking rows
+                scores += wanted[:, None] * weights
+            else:
+                scores[rows] += wanted[rows, None] * weights
+        for query, row in zip(query_ids[some], scores, strict=True):
+            others = ids != query
+            if others.all():
+                best = _best(ids, row, k)
+                found.append((np.full(len(best), query), ids[best], row[best]))
+            else:
+                own, left = ids[others], row[others]
+                best = _best(own, left, k)
+                found.append((np.full(len(best), query), own[best], left[best]))
+    return tuple(np.concatenate(part).astype(np.int64) for part in zip(*found, strict=True))
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int = TOP) -> DataFrame:

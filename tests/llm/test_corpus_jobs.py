@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -197,3 +198,29 @@ def test_the_pipeline_keeps_columns_and_survives_odd_rows(spark):
         docs = spark.createDataFrame(after.collect(), after.schema)
         assert docs.count() > 100
     assert all(r.token_ids for r in docs.collect())
+
+
+@pytest.mark.parametrize("most", [1, 300, 2**24])
+def test_blocks_are_scored_exactly_whatever_the_weights(most):
+    rng = np.random.default_rng(most)
+    vectors = rng.integers(-most, most + 1, (7, 90))
+    queries = rng.integers(-most, most + 1, (9, 150)) * (rng.random((9, 150)) < 0.5)
+    queries[:, 3], vectors[:, 5] = 0, 0
+    query_ids, ids = np.arange(0, 300, 2), np.arange(90)
+    scores = queries[:7].T @ vectors
+    expected = [(q, i, s) for q, row in zip(query_ids, scores, strict=True)
+                for s, i in sorted(((s, i) for i, s in zip(ids, row, strict=True) if i != q),
+                                   key=lambda hit: (-hit[0], hit[1]))[:4]]
+    found = X.score_block(query_ids, queries, ids, vectors, 4)
+    assert all(part.dtype == np.int64 for part in found)
+    assert sorted(zip(*found, strict=True)) == sorted(expected)
+
+
+def test_scoring_holds_few_queries_scores_at_a_time():
+    weights = np.random.default_rng(0).integers(-256, 257, (8, X.BLOCK_ROWS))
+    ids = np.arange(X.BLOCK_ROWS)
+    tracemalloc.start()
+    X.score_block(ids, weights, ids, weights, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < X.BLOCK_ROWS * X.BLOCK_ROWS * 2  # all pairs at once take 8 bytes each
