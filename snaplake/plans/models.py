@@ -22,7 +22,7 @@ from snaplake.operators.joins import join_asset_quotes, join_latest
 from snaplake.operators.latest import latest_batch, latest_per_key
 from snaplake.operators.sequence import row_offset_differences
 from snaplake.operators.topk import positions
-from snaplake.plans.quotes import quote_series
+from snaplake.plans.quotes import chosen_quotes, quote_series
 from snaplake.session import output_root
 from snaplake.sources import catalog
 from snaplake.sources.tables import read_history
@@ -144,7 +144,7 @@ def mart_detail(assets: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def newest_price_changes(prices: DataFrame) -> DataFrame:
-    """Per asset, the nine row-offset price changes at its newest series row.
+    """Per asset, its newest series row's time and nine row-offset price changes.
 
     Only the newest row's changes are needed, so instead of a window over the whole history this
     keeps the 366 newest rows of each asset (``row_number`` with a limit becomes a per-task
@@ -158,22 +158,22 @@ def newest_price_changes(prices: DataFrame) -> DataFrame:
     newest_price = F.max(F.when(F.col("__rn") == 1, F.col("price")))
     changes = [(newest_price - F.max(F.when(F.col("__rn") == n + 1, F.col("price")))).alias(name)
                for name, n in PRICE_CHANGE_COLUMNS.items()]
-    return recent.groupBy("quote_id").agg(*changes)
+    return recent.groupBy("quote_id").agg(F.max("last_updated").alias("last_updated"), *changes)
 
 
-def newest_quotes(quote_history: DataFrame) -> DataFrame:
+def newest_quotes(quote_history: DataFrame, newest: DataFrame) -> DataFrame:
     """Each asset's newest series row with all its columns.
 
-    The newest quote time per asset is aggregated, matching rows are kept by a semi join (the
-    small per-asset side is broadcast), and only those rows go through the series choice.
+    ``newest`` has one row per asset: quote_id, its newest quote time as last_updated, and columns to
+    add to the result. Only rows of these times go through the series choice.
     """
-    return quote_series(latest_per_key(quote_history, ["quote_id"], "last_updated"))
+    return chosen_quotes(quote_history.join(newest, ["quote_id", "last_updated"]))
 
 
 def mart_detail_history(assets: DataFrame, quote_history: DataFrame) -> DataFrame:
     """Price changes over each asset's whole quote history, newest row joined to newest asset."""
     changes = newest_price_changes(quote_series(quote_history, []))
-    q = newest_quotes(quote_history).join(changes, "quote_id")
+    q = newest_quotes(quote_history, changes)
     a = latest_per_key(assets, ["gen_id"], "last_updated")
     joined = join_asset_quotes(a, q)
     return joined.select(*_detail_columns(joined, [f"q.{c}" for c in PRICE_CHANGE_COLUMNS]))

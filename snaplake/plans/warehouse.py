@@ -173,6 +173,18 @@ def publish_models(spark: SparkSession, views: list[str], quotes: DataFrame, war
     return names
 
 
+def row_counts(spark: SparkSession, names: list[str]) -> dict[str, int]:
+    """Rows of each published table and view, by its name without the namespace.
+
+    A fact table is its staging view stamped with a time, so a view that was just built into one has as
+    many rows, and its query over the whole history isn't run again.
+    """
+    built = dict(zip(STAGING_MODELS, FACT_MODELS, strict=True))
+    short = {name.split(".")[-1]: name for name in names}
+    counts = {s: spark.table(name).count() for s, name in short.items() if s not in built}
+    return {s: counts[built.get(s, s)] for s in short}
+
+
 def build_models(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str,
                  run_ts: dt.datetime, with_history_mart: bool = False) -> dict[str, int]:
     """Publish staging views, rebuild fact tables and marts in their namespaces; return counts.
@@ -188,7 +200,7 @@ def build_models(spark: SparkSession, tables: dict[str, DataFrame], warehouse: s
     for name, df in staged.items():
         catalog.publish_view(df, name)
     names = publish_models(spark, STAGING_MODELS, tables["quote"], warehouse, run_ts, with_history_mart)
-    return {name.split(".")[-1]: spark.table(name).count() for name in names}
+    return row_counts(spark, names)
 
 
 def publish_warehouse(spark: SparkSession, lake: str, warehouse: str,
@@ -308,7 +320,7 @@ def run_refresh_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime |
     seed_lake(spark, root, lake)
     refresh_lake(spark, read_responses(spark, root), lake, out)
     names = publish_warehouse(spark, lake, f"{out}/warehouse", run_ts)
-    return _counts(spark, [(n.split(".")[-1], spark.table(n).count()) for n in names], "name")
+    return _counts(spark, list(row_counts(spark, names).items()), "name")
 
 
 def run_deduplicate_quote_history(spark: SparkSession, root: str,

@@ -45,6 +45,14 @@ def test_newest_rows_use_a_group_limit_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_the_history_mart_reads_the_quote_history_twice(spark):
+    folder = data_dir("sf0.01")
+    quotes = spark.read.parquet(f"{folder}/quote_history.parquet")
+    mart = M.mart_detail_history(M.run_stage_general(spark, folder), quotes)
+    # Once for the prices of all rows, once for the other columns of the newest.
+    assert sum("quote_history" in line for line in scans(mart)) == 2
+
+
 def test_latest_per_key_is_an_aggregate_and_semi_join(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/quote_history.parquet")
     text = plan(latest_per_key(df, ["quote_id"], "last_updated"))

@@ -132,6 +132,17 @@ def test_refresh_warehouse_replaces_landed_days_and_is_repeatable(spark, scratch
     assert first == second
 
 
+def test_staging_views_are_counted_by_their_fact_tables(spark):
+    for fact, rows in zip(W.FACT_MODELS, (3, 0, 5, 1), strict=True):
+        spark.range(rows).createOrReplaceTempView(fact)
+    # Views of these names that can't be read show that none is.
+    views = [f"nowhere.{view}" for view in W.STAGING_MODELS]
+    got = W.row_counts(spark, views + W.FACT_MODELS)
+    for fact in W.FACT_MODELS:
+        spark.catalog.dropTempView(fact)
+    assert list(got.items()) == list(zip(W.STAGING_MODELS + W.FACT_MODELS, (3, 0, 5, 1) * 2, strict=True))
+
+
 def test_build_models_counts_match_model_functions(spark, scratch):
     folder = data_dir("sf0.01")
     got = {r.model: r.row_count for r in W.run_build_models(spark, folder, out_root=scratch).collect()}
